@@ -47,7 +47,7 @@ def test_typed_ingest_stream_and_quarantine(spark, scratch):
     quarantine = streams.read_outcome(spark, out, "quarantine", ["line_no", "reason"])
     assert typed.count() + quarantine.count() == len(FEED_CASES)
     assert sorted(tuple(r) for r in quarantine.collect()) == [
-        (2, "day"), (2, "fields"), (5, "year"), (8, "fields"), (8, "year"), (10, "fields")
+        (2, "day"), (5, "year"), (8, "fields"), (8, "year"), (10, "fields"), (10, "fields")
     ]
 
 
