@@ -18,6 +18,7 @@ from feedtally.sources.tables import (
     TEXT_LINES,
     read_line_table,
     read_table,
+    spread_thin_input,
 )
 
 
@@ -138,7 +139,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies over the document corpus, same tokenizer as the free text."""
-    docs = read_table(spark, data_dir, DOCUMENTS).select(F.col("text"))
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    docs = spread_thin_input(docs, ["doc_id"])
     return words.word_counts(docs, "text")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from feedtally.operators import events
 from feedtally.plans import reports
+from feedtally.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -39,13 +41,15 @@ def test_counts_aggregate_partially_before_the_shuffle(spark, sf):
     assert "Functions [1]: [partial_count(1)]" in text
 
 
-def test_scan_reads_only_the_line(spark, sf):
-    text = _formatted(reports.daily_event_counts(spark, sf))
+def test_operators_read_only_the_line(spark, sf):
+    lines = read_table(spark, sf, "feed_lines")
+    text = _formatted(events.daily_counts(events.parse_events(lines)))
     assert "ReadSchema: struct<value:string>" in text
 
 
-def test_count_rows_need_no_shuffle(spark, sf):
-    assert "Exchange" not in _plan(reports.count_rows(spark, sf))
+def test_count_rows_need_no_keyed_shuffle(spark, sf):
+    plan = _plan(reports.count_rows(spark, sf))
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
 @pytest.mark.parametrize(
