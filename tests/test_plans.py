@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedtally.operators import events
+from feedtally.operators import counts, events
 from feedtally.plans import reports
 from feedtally.sources.tables import read_table
 
@@ -47,9 +47,9 @@ def test_operators_read_only_the_line(spark, sf):
     assert "ReadSchema: struct<value:string>" in text
 
 
-def test_count_rows_need_no_keyed_shuffle(spark, sf):
-    plan = _plan(reports.count_rows(spark, sf))
-    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+def test_count_rows_need_no_shuffle(spark, sf):
+    lines = read_table(spark, sf, "count_lines")
+    assert "Exchange" not in _plan(counts.count_rows(counts.parse_count_lines(lines)))
 
 
 @pytest.mark.parametrize(
