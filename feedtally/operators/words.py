@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from feedtally.functions.text import tokens
 
 DEFAULT_TOP_K = 100
-# Relative standard error of the distinct-token estimate. Three standard errors
-# stay within a 3% relative error.
-DISTINCT_WORDS_RSD = 0.01
+# Log2 of the number of HyperLogLog buckets for the distinct-token estimate: 2^16
+# buckets give about 0.4% relative standard error, so a 3% error is over seven
+# standard errors away, for a sketch of 32 KB per task.
+DISTINCT_WORDS_LG_K = 16
 PROVENANCE = ["file_name", "arrived_at", "line_no"]
 
 
@@ -57,10 +58,17 @@ def top_words(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     )
 
 
-def approx_distinct_words(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Estimated number of distinct tokens, from a mergeable HyperLogLog++ sketch."""
+def approx_distinct_words(
+    lines: DataFrame, text_col: str = "value", lg_k: int = DISTINCT_WORDS_LG_K
+) -> DataFrame:
+    """Estimated number of distinct tokens, from a mergeable HyperLogLog sketch.
+
+    Each task folds its tokens into a fixed-size sketch; only the sketches are
+    merged, so no token is shuffled and memory does not grow with the data.
+    """
+    sketch = F.hll_sketch_agg("word", lg_k)
     return words(lines, text_col).agg(
-        F.approx_count_distinct("word", rsd=DISTINCT_WORDS_RSD).cast("long").alias("distinct_words")
+        F.round(F.hll_sketch_estimate(sketch)).cast("long").alias("distinct_words")
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.text import render_donation, render_dump_line
-from feedtally.operators.donations import donation_records, parse_donations
-from feedtally.sinks.archive import write_archive
+from feedtally.operators.donations import parse_donations
+from feedtally.sinks.archive import write_archive_counting
 from feedtally.sinks.files import write_text
 from feedtally.sources.archive import archive_compression, read_archive
 
@@ -21,16 +21,10 @@ def archive_donations_job(
 
     ``processed`` counts every line, ``errors`` the lines without three fields
     and ``written`` the archived entries, so written = processed - errors. The
-    counts come from one aggregate over the same parsed lines as the archive.
+    lines are read once; the counts are taken while the archive is written.
     """
-    parsed = parse_donations(lines)
-    write_archive(donation_records(parsed), archive_path, compression_type)
-    totals = parsed.agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(~F.col("valid")).alias("errors"),
-        F.count_if(F.col("valid")).alias("written"),
-    ).first()
-    return spark.createDataFrame([tuple(totals)], SUMMARY_SCHEMA)
+    processed, errors = write_archive_counting(parse_donations(lines), archive_path, compression_type)
+    return spark.createDataFrame([(processed, errors, processed - errors)], SUMMARY_SCHEMA)
 
 
 def archive_dump_lines(archive: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import events
+from feedtally.session import checkpoint_root
 from feedtally.sinks.count_table import applied_batches, merge_counts
 
 MICROS_PER_DAY = 86_400_000_000
@@ -51,17 +52,32 @@ def merge_deliveries_by_day(
     table: str,
     years: Iterable[int] = events.DEFAULT_YEARS,
 ) -> list[str]:
-    """Apply every arrival day of ``lines`` in day order; return the days applied now.
+    """Catch up on every arrival day of ``lines`` in day order; return the days applied now.
 
-    Days already in the table's commit log are skipped, so re-running after a
-    failure finishes the remaining days without counting any day twice.
+    The raw lines are scanned once: a single aggregate counts the kept events
+    per arrival day, country and dashed day, and that small result is
+    checkpointed to the shared checkpoint folder. Each pending day is then merged
+    from it as its own batch, so the table's commit log still holds one entry per
+    day. Days already applied are skipped, so re-running after a failure
+    finishes the remaining days without counting any day twice.
     """
     years = tuple(years)
+    checkpoint_root(spark)
     done = applied_batches(spark, table)
+    days = [day for day in arrival_days(lines) if day.isoformat() not in done]
+    if not days:
+        return []
+    kept = events.parse_events(lines).filter(
+        F.col("reason").isNull() & F.col("year").isin(list(years))
+    )
+    per_day = (
+        kept.groupBy(arrival_day(F.col("arrived_at")).alias("arrival_day"), "country", "date")
+        .agg(F.count(F.lit(1)).cast("int").alias("count"))
+        .checkpoint(eager=True)
+    )
     applied = []
-    for day in arrival_days(lines):
-        if day.isoformat() in done:
-            continue
-        if merge_delivery_day(spark, lines, table, day, years):
+    for day in days:
+        day_counts = per_day.filter(F.col("arrival_day") == F.lit(day)).select("country", "date", "count")
+        if merge_counts(spark, table, day.isoformat(), day_counts, ["country", "date"]):
             applied.append(day.isoformat())
     return applied

@@ -12,7 +12,7 @@ RDD Hadoop output API, one part file per task, compressed with Hadoop's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions.text import tab_join
@@ -24,20 +24,24 @@ COMPRESSION_TYPES = ("BLOCK", "RECORD", "NONE")
 ARCHIVED_FIELDS = ["donation_id", "project_id", "donor_city"]
 
 
-def archive_entries(records: DataFrame) -> DataFrame:
-    """``key, value`` pairs for ``donation_id, project_id, donor_city`` rows.
+def _entry_value() -> Column:
+    """Tab-joined fields; a NULL or a tab inside a field fails the job.
 
-    A NULL or a tab inside a field could not be restored from the joined value,
-    so such a row fails the job instead of being archived wrongly.
+    Such a field could not be restored from the joined value, so it is refused
+    instead of being archived wrongly.
     """
     unsafe = None
     for name in ARCHIVED_FIELDS:
         bad = F.col(name).isNull() | F.col(name).contains("\t")
         unsafe = bad if unsafe is None else unsafe | bad
-    value = F.when(
+    return F.when(
         unsafe, F.raise_error(F.lit("donation fields must be non-null and free of tabs"))
     ).otherwise(tab_join(*ARCHIVED_FIELDS))
-    return records.select(F.col("donation_id").alias("key"), value.alias("value"))
+
+
+def archive_entries(records: DataFrame) -> DataFrame:
+    """``key, value`` pairs for ``donation_id, project_id, donor_city`` rows."""
+    return records.select(F.col("donation_id").alias("key"), _entry_value().alias("value"))
 
 
 def hadoop_compression_conf(compression_type: str = "BLOCK", codec: str = DEFAULT_CODEC) -> dict[str, str]:
@@ -62,3 +66,49 @@ def write_archive(records: DataFrame, path: str, compression_type: str = "BLOCK"
         valueClass=TEXT_WRITABLE,
         conf=hadoop_compression_conf(compression_type),
     )
+
+
+def _keep_valid_and_count(processed, errors):
+    """Partition function: yield the pairs of valid rows, count every row and the invalid ones."""
+
+    def run(rows):
+        seen = rejected = 0
+        for ok, key, value in rows:
+            seen += 1
+            if ok:
+                yield key, value
+            else:
+                rejected += 1
+        processed.add(seen)
+        errors.add(rejected)
+
+    return run
+
+
+def write_archive_counting(
+    parsed: DataFrame, path: str, compression_type: str = "BLOCK", valid_col: str = "valid"
+) -> tuple[int, int]:
+    """Archive the rows where ``valid_col`` holds and return (lines processed, lines rejected).
+
+    One pass over the input: the counts are taken by accumulators inside the
+    tasks that write the archive. Those tasks belong to the save action itself,
+    so Spark applies each partition's counts once even when a task is retried.
+    Invalid rows cross into Python as a flag only.
+    """
+    sc = parsed.sparkSession.sparkContext
+    processed, errors = sc.accumulator(0), sc.accumulator(0)
+    valid = F.col(valid_col)
+    rows = parsed.select(
+        valid.alias("ok"),
+        F.when(valid, F.col("donation_id")).alias("key"),
+        F.when(valid, _entry_value()).alias("value"),
+    )
+    pairs = rows.rdd.mapPartitions(_keep_valid_and_count(processed, errors))
+    pairs.saveAsNewAPIHadoopFile(
+        path,
+        SEQUENCE_OUTPUT_FORMAT,
+        keyClass=TEXT_WRITABLE,
+        valueClass=TEXT_WRITABLE,
+        conf=hadoop_compression_conf(compression_type),
+    )
+    return processed.value, errors.value

@@ -74,9 +74,12 @@ def merge_counts(
     are summed as 64-bit values and stored in the type of ``batch_counts``; a
     total beyond that type fails the merge instead of wrapping.
     """
-    if batch_id in applied_batches(spark, table):
+    log = _commits(spark, table)
+    entries = [] if log is None else log.collect()
+    if any(row["batch_id"] == batch_id for row in entries):
         return False
-    seq, snapshot = _latest(spark, table)
+    latest = max(entries, key=lambda row: row["seq"], default=None)
+    seq, snapshot = (0, None) if latest is None else (int(latest["seq"]), latest["snapshot"])
     count_type = batch_counts.schema[count_col].dataType
     merged = batch_counts.select(*keys, count_col)
     if snapshot is not None:

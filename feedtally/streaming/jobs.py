@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.operators import counts, donations, events, words
 from feedtally.plans.jobs import OUTCOME, QUARANTINE, TYPED
-from feedtally.sinks.archive import write_archive
+from feedtally.sinks.archive import write_archive_counting
 from feedtally.sinks.count_table import merge_counts, read_count_table
 from feedtally.sources.archive import read_archive
 from feedtally.sources.landing import stream_landed_records, stream_landed_text
@@ -190,19 +190,10 @@ def donation_ingest_stream(
         log = _archive_commits(session, root)
         if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
             return
-        parsed = donations.parse_donations(batch).persist()
-        try:
-            target = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-            write_archive(donations.donation_records(parsed), target)
-            totals = parsed.agg(
-                F.count(F.lit(1)).alias("processed"),
-                F.count_if(~F.col("valid")).alias("errors"),
-                F.count_if(F.col("valid")).alias("written"),
-            ).first()
-        finally:
-            parsed.unpersist()
+        target = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        processed, errors = write_archive_counting(donations.parse_donations(batch), target)
         commit = session.createDataFrame(
-            [(batch_id, target, totals["processed"], totals["errors"], totals["written"])],
+            [(batch_id, target, processed, errors, processed - errors)],
             ARCHIVE_COMMIT_SCHEMA,
         )
         commit.coalesce(1).write.mode("append").parquet(f"{root}/{ARCHIVE_COMMITS}")
