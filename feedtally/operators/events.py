@@ -82,14 +82,17 @@ def _in_years(years: Iterable[int]) -> Column:
     return F.col("year").isin(list(years))
 
 
-def _count_by_day(events: DataFrame, date_col: str) -> DataFrame:
-    """One row per (country, date) with the number of events, as a 32-bit count.
-
-    Spark aggregates partially before the shuffle, so a hot country such as
-    ``US`` is reduced to one row per task and day before it moves.
+def _count_by_day(events: DataFrame, date_col: str, count_type: str = "int") -> DataFrame:
+    """One row per (country, date) with the number of events.
+
+    Events are counted as 64-bit values and cast to ``count_type``; the default
+    32-bit output fails on a count beyond 32 bits rather than wrapping, and
+    ``count_type="bigint"`` keeps the full count. Spark aggregates partially
+    before the shuffle, so a hot country such as ``US`` is reduced to one row per
+    task and day before it moves.
     """
     return events.groupBy("country", F.col(date_col).alias("date")).agg(
-        F.count(F.lit(1)).cast("int").alias("count")
+        F.count(F.lit(1)).cast(count_type).alias("count")
     )
 
 
@@ -113,23 +116,27 @@ def lenient_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("lenient")).select(*PROVENANCE, "value")
 
 
-def daily_counts(parsed: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+def daily_counts(
+    parsed: DataFrame, years: Iterable[int] = DEFAULT_YEARS, count_type: str = "int"
+) -> DataFrame:
     """Strictly valid events of the given years, counted per country and dashed day."""
-    return _count_by_day(_valid(parsed).filter(_in_years(years)), "date")
+    return _count_by_day(_valid(parsed).filter(_in_years(years)), "date", count_type)
 
 
-def raw_daily_counts(parsed: DataFrame) -> DataFrame:
+def raw_daily_counts(parsed: DataFrame, count_type: str = "int") -> DataFrame:
     """Leniently accepted lines of all years, counted per country and day as written."""
-    return _count_by_day(parsed.filter("lenient"), "day")
+    return _count_by_day(parsed.filter("lenient"), "day", count_type)
 
 
-def one_year_daily_counts(parsed: DataFrame, year_text: str = DEFAULT_ONE_YEAR) -> DataFrame:
+def one_year_daily_counts(
+    parsed: DataFrame, year_text: str = DEFAULT_ONE_YEAR, count_type: str = "int"
+) -> DataFrame:
     """Lenient daily counts of lines whose trimmed year text equals ``year_text``.
 
     The comparison is on text, so ``+2014``, ``02014`` and ``2014.0`` do not match.
     """
     kept = parsed.filter(F.col("lenient") & (F.col("year_text") == F.lit(year_text)))
-    return _count_by_day(kept, "day")
+    return _count_by_day(kept, "day", count_type)
 
 
 def event_fingerprints(parsed: DataFrame) -> DataFrame:

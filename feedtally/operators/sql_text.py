@@ -1,6 +1,6 @@
 """Shared fragments for the DuckDB statements that state what a query returns.
 
-The statements are kept beside each query as reference SQL; tests run them over
+The statements are kept beside each query as its result SQL; tests run them over
 the same tables and compare. They spell the parsing rules out independently of
 the Spark expressions.
 """

@@ -28,16 +28,17 @@ def words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return lines.select(F.explode(tokens(F.col(text_col))).alias("word"))
 
 
-def word_counts(lines: DataFrame, text_col: str = "value") -> DataFrame:
+def word_counts(lines: DataFrame, text_col: str = "value", count_type: str = "int") -> DataFrame:
     """Occurrences per distinct token.
 
     The aggregate is partial before the shuffle, so the most frequent tokens are
-    combined inside each task and move as one row per task.
+    combined inside each task and move as one row per task. Counts are 64-bit
+    inside and cast to ``count_type``; a 32-bit overflow fails instead of wrapping.
     """
     return (
         words(lines, text_col)
         .groupBy("word")
-        .agg(F.count(F.lit(1)).cast("int").alias("count"))
+        .agg(F.count(F.lit(1)).cast(count_type).alias("count"))
     )
 
 

@@ -42,6 +42,15 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def read_typed_events(spark: SparkSession, feed_path: str) -> DataFrame:
+    """Typed events ``country, date, year`` of the feed text files under ``feed_path``.
+
+    Lines the strict parser rejects are skipped silently.
+    """
+    parsed = events.parse_events(read_text_lines(spark, feed_path))
+    return parsed.filter(F.col("reason").isNull()).select("country", "date", "year")
+
+
 def write_daily_counts_parquet(
     counts_df: DataFrame, out_path: str, n_files: int = DEFAULT_OUTPUT_FILES
 ) -> None:

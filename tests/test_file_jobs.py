@@ -125,3 +125,10 @@ def test_text_source_edge_cases(spark, scratch):
 
     got = sorted(r[0] for r in read_text_lines(spark, folder).collect())
     assert "hidden" not in got and "zipped" in got and {"b", "c", "", "d"} <= set(got)
+
+
+def test_typed_event_source(spark, scratch):
+    feed = _write_files(f"{scratch}/feed", {"a.tsv": FEED_CASES}, True)
+    typed = jobs.read_typed_events(spark, feed)
+    assert typed.columns == ["country", "date", "year"]
+    assert typed.count() == 14

@@ -161,3 +161,9 @@ def test_donations(spark):
     ordered = donations.donations_by_id(parsed).orderBy("pos").collect()
     assert [r["pos"] for r in ordered] == [1, 2, 3, 4, 5]
     assert [r["donation_id"] for r in ordered] == ["", "d1", "d1", "d10", "d2"]
+
+
+def test_counts_can_be_64_bit(spark):
+    parsed = events.parse_events(_lines(spark, FEED_CASES))
+    assert events.daily_counts(parsed, count_type="bigint").schema["count"].dataType.typeName() == "long"
+    assert words.word_counts(_lines(spark, ["a a"]), count_type="bigint").first()["count"] == 2

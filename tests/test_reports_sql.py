@@ -1,4 +1,4 @@
-"""Each table report equals its reference SQL run by DuckDB over the same tables."""
+"""Each table report equals its result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, data_root, folder, report, sql):
+def test_report_matches_result_sql(spark, data_root, folder, report, sql):
     data_dir = f"{data_root}/{folder}"
     df = report(spark, data_dir)
     names, expected = duckdb_rows(sql, data_dir)
