@@ -74,3 +74,39 @@ def test_incremental_merge_by_arrival_day(spark, scratch):
     assert merge_deliveries_by_day(spark, lines, table) == []
     got = read_count_table(spark, table, "country STRING, date STRING, count INT").collect()
     assert [tuple(r) for r in got] == [("US", "2015-01-01", 9)]
+
+
+def test_donation_ingest_stream_restarts(spark, scratch):
+    landing, root, ck = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/ck"
+    # Made-up donation export lines, including rejects.
+    _land(landing, 1, "d.tsv", ["d1\tp1\tOslo", "d4,p4,Bern", "", "d2\t\tRome\textra"])
+    streams.donation_ingest_stream(spark, landing, root, ck).awaitTermination()
+    _land(landing, 2, "d.tsv", ["d1\tp1\tOslo", "d3\tp3\t"])
+    streams.donation_ingest_stream(spark, landing, root, ck).awaitTermination()
+    streams.donation_ingest_stream(spark, landing, root, ck).awaitTermination()
+    rows = sorted(tuple(r) for r in streams.read_ingested_donations(spark, root).collect())
+    assert rows == [("d1", "d1", "p1", "Oslo"), ("d1", "d1", "p1", "Oslo"), ("d2", "d2", "", "Rome")]
+    assert tuple(streams.donation_ingest_totals(spark, root).first()) == (6, 3, 3)
+
+
+def test_daily_counts_and_count_rows_streams(spark, scratch):
+    landing, table, ck = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ck"
+    _land(landing, 1, "e.tsv", FEED_CASES[:7])
+    streams.daily_event_counts_stream(spark, landing, table, ck).awaitTermination()
+    _land(landing, 2, "e.tsv", FEED_CASES[7:])
+    streams.daily_event_counts_stream(spark, landing, table, ck).awaitTermination()
+    got = sorted(tuple(r) for r in streams.read_daily_counts(spark, table).collect())
+    assert got == [
+        ("", "2015-01-01", 2), ("CH", "2016-02-29", 1), ("FR", "2014-05-05", 1),
+        ("UK", "2015-01-02", 1), ("US", "2015-01-01", 5), ("US", "2015-13-99", 1),
+        ("us", "2015-01-01", 1),
+    ]
+    counts_landing, out, ck2 = f"{scratch}/counts", f"{scratch}/rows", f"{scratch}/ck2"
+    _land(counts_landing, 1, "c.tsv", ["US\t20150101\t3", "country\tdate\tcount"])
+    streams.counts_text_to_parquet_stream(spark, counts_landing, out, ck2).awaitTermination()
+    _land(counts_landing, 2, "c.tsv", ["US\t20150101\t3"])
+    streams.counts_text_to_parquet_stream(spark, counts_landing, out, ck2).awaitTermination()
+    rows = streams.read_outcome(spark, out, streams.ROWS, ["country", "date", "count"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("US", "20150101", 3), ("US", "20150101", 3)]
+    bad = streams.read_outcome(spark, out, "quarantine", ["reason", "value"]).collect()
+    assert [tuple(r) for r in bad] == [("count", "country\tdate\tcount")]
