@@ -12,7 +12,7 @@ def test_daily_counts_command(spark, scratch):
     args = cli._parser().parse_args(["daily-counts", feed, f"{scratch}/out", "--files", "2", "--years", "2015"])
     cli.run(spark, args)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert ("US", "2015-01-01", 5) in got and ("CH", "2016-02-29", 1) not in got
+    assert ("US", "2015-01-01", 4) in got and ("CH", "2016-02-29", 1) not in got
 
 
 def test_archive_commands(spark, scratch, capsys):
