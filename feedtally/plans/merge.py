@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import events
 from feedtally.session import checkpoint_root
-from feedtally.sinks.count_table import applied_batches, merge_counts
+from feedtally.sinks.count_table import merge_counts, pending_batches
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -20,10 +20,10 @@ def arrival_day(arrived_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(arrived_at) / MICROS_PER_DAY).cast("int"))
 
 
-def arrival_days(lines: DataFrame) -> list[dt.date]:
-    """The UTC arrival days present in ``lines``, in order (one small row per day)."""
-    days = lines.select(arrival_day(F.col("arrived_at")).alias("day")).distinct().orderBy("day")
-    return [row["day"] for row in days.collect()]
+def arrival_days(lines: DataFrame) -> DataFrame:
+    """The UTC arrival days present in ``lines``: ``day`` and its ISO form ``batch_id``."""
+    days = lines.select(arrival_day(F.col("arrived_at")).alias("day")).distinct()
+    return days.select("day", F.date_format("day", "yyyy-MM-dd").alias("batch_id"))
 
 
 def merge_delivery_day(
@@ -63,8 +63,9 @@ def merge_deliveries_by_day(
     """
     years = tuple(years)
     checkpoint_root(spark)
-    done = applied_batches(spark, table)
-    days = [day for day in arrival_days(lines) if day.isoformat() not in done]
+    # One small row per pending arrival day: the loop below runs once per day.
+    pending = pending_batches(spark, table, arrival_days(lines)).orderBy("day")
+    days = [row["day"] for row in pending.select("day").collect()]
     if not days:
         return []
     kept = events.parse_events(lines).filter(

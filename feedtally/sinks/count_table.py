@@ -36,12 +36,22 @@ def _commits(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
-def applied_batches(spark: SparkSession, table: str) -> set[str]:
-    """Ids of the batches already merged into the table."""
+def is_applied(spark: SparkSession, table: str, batch_id: str) -> bool:
+    """Whether batch ``batch_id`` is already merged into the table."""
+    log = _commits(spark, table)
+    return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def pending_batches(spark: SparkSession, table: str, batch_ids: DataFrame) -> DataFrame:
+    """The rows of ``batch_ids`` (a ``batch_id`` column) not yet merged into the table.
+
+    An anti-join against the commit log, so the log is never gathered on the
+    driver however many batches it holds.
+    """
     log = _commits(spark, table)
     if log is None:
-        return set()
-    return {row["batch_id"] for row in log.select("batch_id").collect()}
+        return batch_ids
+    return batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
 
 
 def _latest(spark: SparkSession, table: str) -> tuple[int, str | None]:
@@ -74,12 +84,9 @@ def merge_counts(
     are summed as 64-bit values and stored in the type of ``batch_counts``; a
     total beyond that type fails the merge instead of wrapping.
     """
-    log = _commits(spark, table)
-    entries = [] if log is None else log.collect()
-    if any(row["batch_id"] == batch_id for row in entries):
+    if is_applied(spark, table, str(batch_id)):
         return False
-    latest = max(entries, key=lambda row: row["seq"], default=None)
-    seq, snapshot = (0, None) if latest is None else (int(latest["seq"]), latest["snapshot"])
+    seq, snapshot = _latest(spark, table)
     count_type = batch_counts.schema[count_col].dataType
     merged = batch_counts.select(*keys, count_col)
     if snapshot is not None:

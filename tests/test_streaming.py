@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedtally.plans.merge import merge_deliveries_by_day
-from feedtally.sinks.count_table import applied_batches, merge_counts, read_count_table
+from feedtally.sinks.count_table import is_applied, merge_counts, pending_batches, read_count_table
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
@@ -57,7 +57,10 @@ def test_merge_skips_applied_batches(spark, scratch):
     assert merge_counts(spark, table, "b1", batch, ["country", "date"])
     assert not merge_counts(spark, table, "b1", batch, ["country", "date"])
     assert merge_counts(spark, table, "b2", batch, ["country", "date"])
-    assert applied_batches(spark, table) == {"b1", "b2"}
+    assert is_applied(spark, table, "b1") and is_applied(spark, table, "b2")
+    assert not is_applied(spark, table, "b3")
+    candidates = spark.createDataFrame([("b1",), ("b3",)], "batch_id STRING")
+    assert [r["batch_id"] for r in pending_batches(spark, table, candidates).collect()] == ["b3"]
     got = read_count_table(spark, table, "country STRING, date STRING, count INT").collect()
     assert [tuple(r) for r in got] == [("US", "2015-01-01", 4)]
 
