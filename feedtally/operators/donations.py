@@ -49,6 +49,27 @@ def donation_load_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+def donation_id_collisions(parsed: DataFrame) -> DataFrame:
+    """Donation ids that recur with a different project or city.
+
+    One row per id whose valid lines carry more than one distinct
+    (project_id, donor_city) pair: ``lines`` is how many valid lines hold the id
+    and ``versions`` how many distinct pairs they carry. Exact repeats of one
+    line are one version. Spark aggregates the (id, project, city) triples
+    partially before each shuffle, so an id repeated on a large share of the
+    lines moves as one row per task and version, never as its raw lines.
+    """
+    per_id = (
+        parsed.filter("valid")
+        .groupBy("donation_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_distinct("project_id", "donor_city").alias("versions"),
+        )
+    )
+    return per_id.filter(F.col("versions") > 1)
+
+
 def donations_by_id(parsed: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Valid donations with ``pos``, their 1-based place in donation id order.
 
@@ -121,3 +142,11 @@ SELECT count(*) AS processed, count(*) FILTER (WHERE NOT valid) AS errors,
        count(*) FILTER (WHERE valid) AS written
 FROM parsed
 """
+
+DONATION_ID_COLLISIONS_SQL = _PARSED_DONATIONS_SQL + """
+SELECT donation_id, count(*) AS lines,
+       count(DISTINCT (project_id, donor_city)) AS versions
+FROM parsed WHERE valid
+GROUP BY donation_id
+HAVING count(DISTINCT (project_id, donor_city)) > 1
+"""

@@ -28,6 +28,7 @@ from feedtally.operators.sql_text import fields, integer, trimmed
 DAY_POS = 1
 YEAR_POS = 3
 COUNTRY_POS = 51
+PUBLICATION_POS = 56
 MIN_EVENT_FIELDS = COUNTRY_POS + 1
 DEFAULT_YEARS = (2015, 2016)
 DEFAULT_ONE_YEAR = "2014"
@@ -39,26 +40,31 @@ REJECT_DAY = "day"
 REJECT_YEAR = "year"
 
 
-def parse_events(lines: DataFrame, line_col: str = "value") -> DataFrame:
+def parse_events(lines: DataFrame, line_col: str = "value", publication: bool = False) -> DataFrame:
     """Add the parsed parts of each feed line, keeping every input column.
 
     Added columns: ``lenient`` (the line has 52 fields), ``country`` and ``day``
     (trimmed, as written), ``year_text`` (trimmed field 3), ``year`` (its integer
     value or NULL), ``date`` (the dashed day) and ``reason`` (NULL for a line the
     strict parser accepts). The line is split once; only the first 53 pieces are
-    cut, so the long tail of a line (URLs) stays in one piece.
+    cut, so the long tail of a line (URLs) stays in one piece. With
+    ``publication`` the split reaches one piece further than field 56 and
+    ``published`` (trimmed field 56, NULL when the line is shorter) is added.
     """
-    split = with_fields(lines, line_col, MIN_EVENT_FIELDS + 1)
+    last = PUBLICATION_POS if publication else COUNTRY_POS
+    split = with_fields(lines, line_col, last + 2)
     enough = F.size("_fields") >= MIN_EVENT_FIELDS
     day = trim_field(F.get("_fields", DAY_POS))
     year_text = trim_field(F.get("_fields", YEAR_POS))
     country = trim_field(F.get("_fields", COUNTRY_POS))
+    extra = [trim_field(F.get("_fields", PUBLICATION_POS)).alias("published")] if publication else []
     parsed = split.select(
         "*",
         enough.alias("lenient"),
         country.alias("country"),
         day.alias("day"),
         year_text.alias("year_text"),
+        *extra,
     ).drop("_fields")
     year = parse_int(F.col("year_text"))
     reason = (
@@ -146,6 +152,38 @@ def event_fingerprints(parsed: DataFrame) -> DataFrame:
     )
 
 
+# A dashed day that can name a calendar day: four digits without a leading zero,
+# two, two. The calendar itself (month 13, February 30) is checked by the parse.
+CALENDAR_DAY_PATTERN = r"^[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}$"
+
+
+def calendar_day(dashed: Column) -> Column:
+    """The date a dashed day names, or NULL when it names none."""
+    return F.when(dashed.rlike(CALENDAR_DAY_PATTERN), F.try_to_date(dashed, "yyyy-MM-dd"))
+
+
+def publication_lag_counts(parsed: DataFrame) -> DataFrame:
+    """Valid events of every year per country and days from event day to publication day.
+
+    ``parsed`` comes from ``parse_events(..., publication=True)``. The
+    publication day is field 56, read like the event day: trimmed, 8 or more
+    characters, first eight dashed. ``lag_days`` is NULL when either day names
+    no calendar day or the publication day is missing, so the counts still sum
+    to the valid lines. A negative lag is an event reported before it happened.
+    The groups are few (countries times lags), and the partial aggregate runs in
+    the scan tasks, so even a country holding a large share of the feed moves as
+    one row per task and lag.
+    """
+    published = F.col("published")
+    pub_date = F.when(F.length(published) >= 8, calendar_day(dash_day(published)))
+    lag = F.datediff(pub_date, calendar_day(F.col("date")))
+    return (
+        _valid(parsed)
+        .groupBy("country", lag.cast("int").alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
+
 def load_summary(parsed: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """One row: lines, lenient_accepted, valid, rejected and in_years.
 
@@ -185,6 +223,33 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
     )
 
 
+EVENT_COUNTS_BY_PUBLICATION_LAG_SQL = f"""
+WITH split AS (
+  SELECT value, {fields('value')} AS f FROM feed_lines
+), parts AS (
+  SELECT {trimmed('f[2]')} AS day, {trimmed('f[4]')} AS year_text, {trimmed('f[52]')} AS country,
+         {trimmed('f[57]')} AS published, len(f) AS n
+  FROM split
+), dashed AS (
+  SELECT country,
+         substring(day, 1, 4) || '-' || substring(day, 5, 2) || '-' || substring(day, 7, 2) AS event_day,
+         CASE WHEN length(published) >= 8 THEN
+           substring(published, 1, 4) || '-' || substring(published, 5, 2) || '-' || substring(published, 7, 2)
+         END AS pub_day
+  FROM parts
+  WHERE n >= 52 AND length(day) >= 8 AND {integer('year_text')} IS NOT NULL
+), dated AS (
+  SELECT country,
+         CASE WHEN regexp_full_match(event_day, '[1-9][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(event_day, '%Y-%m-%d') AS DATE) END AS event_date,
+         CASE WHEN regexp_full_match(pub_day, '[1-9][0-9]{{3}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(pub_day, '%Y-%m-%d') AS DATE) END AS pub_date
+  FROM dashed
+)
+SELECT country, CAST(pub_date - event_date AS INTEGER) AS lag_days, count(*) AS events
+FROM dated GROUP BY ALL
+"""
+
 _PARSED_FEED_SQL = f"""
 WITH split AS (
   SELECT file_name, arrived_at, line_no, value, {fields('value')} AS f

@@ -6,15 +6,18 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.operators import counts, donations, events, words
+from feedtally.operators import counts, deliveries, donations, events, words
 from feedtally.sources.tables import (
     COUNT_LINES,
     DOCUMENTS,
     DONATION_LINES,
     FEED_LINES,
+    LINE_COLUMNS,
     TEXT_LINES,
     read_line_table,
     read_table,
@@ -96,6 +99,28 @@ def event_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.reject_summary(_feed(spark, data_dir))
 
 
+def event_counts_by_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events per country and days between event day and publication day."""
+    parsed = events.parse_events(read_line_table(spark, data_dir, FEED_LINES), publication=True)
+    return events.publication_lag_counts(parsed)
+
+
+# Deliveries
+
+
+def delivery_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of any line table delivered more than once, and whether the deliveries agree.
+
+    The audit is all aggregates that combine rows inside the scan tasks, so the
+    tables are read as they lie, without first spreading thin scans.
+    """
+    tables = [
+        read_table(spark, data_dir, name).select(F.lit(name).alias("source"), *LINE_COLUMNS)
+        for name in deliveries.LINE_TABLES
+    ]
+    return deliveries.redeliveries(reduce(DataFrame.unionByName, tables))
+
+
 # Count tables
 
 
@@ -165,3 +190,8 @@ def donation_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def donations_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid donations numbered in donation id order."""
     return donations.donations_by_id(_donations(spark, data_dir), spark)
+
+
+def donation_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donation ids whose valid lines carry more than one (project, city) version."""
+    return donations.donation_id_collisions(_donations(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedtally.operators import counts, donations, events, words
+from feedtally.operators import counts, deliveries, donations, events, words
 from feedtally.plans import reports
 from tests.helpers import assert_same_bag, duckdb_rows, spark_rows
 
@@ -20,6 +20,8 @@ CASES = [
     (reports.event_load_summary, events.EVENT_LOAD_SUMMARY_SQL),
     (reports.delivery_load_summary, events.DELIVERY_LOAD_SUMMARY_SQL),
     (reports.event_reject_summary, events.EVENT_REJECT_SUMMARY_SQL),
+    (reports.event_counts_by_publication_lag, events.EVENT_COUNTS_BY_PUBLICATION_LAG_SQL),
+    (reports.delivery_redeliveries, deliveries.DELIVERY_REDELIVERIES_SQL),
     (reports.count_rows, counts.COUNTS_TEXT_TO_PARQUET_SQL),
     (reports.count_line_rejects, counts.COUNT_LINE_REJECTS_SQL),
     (reports.count_table_totals, counts.COUNT_TABLE_TOTALS_SQL),
@@ -30,6 +32,7 @@ CASES = [
     (reports.donation_records, donations.DONATION_RECORDS_SQL),
     (reports.donation_load_summary, donations.DONATION_LOAD_SUMMARY_SQL),
     (reports.donation_line_rejects, donations.DONATION_LINE_REJECTS_SQL),
+    (reports.donation_id_collisions, donations.DONATION_ID_COLLISIONS_SQL),
 ]
 
 
