@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally.functions.text import tab_join
 from feedtally.operators import counts, events, words
 from feedtally.sinks.files import as_tab_lines, laid_out, write_parquet, write_text
 from feedtally.sources.landing import read_landed_records, read_text_lines
@@ -113,14 +115,37 @@ def raw_daily_event_counts_text_job(
 
     Each output line is country, tab, day as written, tab, count. Rows are spread
     over ``n_files`` files by (country, date) and sorted within each file. Lines
-    with fewer than 52 fields are not counted; with ``rejects_path`` they are
-    written there as text, one rejected line per output line.
+    with fewer than 52 fields are not counted; with ``rejects_path`` each of them
+    is logged there as its error, tab, the line unchanged.
+
+    With a reject log the feed is still read and split once. The parse keeps
+    only what the two outputs need (country and day of an accepted line, the
+    text of a rejected one) in Spark's columnar cache; the count and the log
+    are both written from it. A lost executor's cached blocks are recomputed
+    from the input for its partitions alone.
     """
     parsed = events.parse_events(read_text_lines(spark, feed_path))
-    layout = laid_out(events.raw_daily_counts(parsed), n_files, ["country", "date"], ["country", "date"])
+    if not rejects_path:
+        _write_raw_counts(events.raw_daily_counts(parsed), out_path, n_files)
+        return
+    lenient = F.col("lenient")
+    narrow = parsed.select(
+        "lenient",
+        F.when(lenient, F.col("country")).alias("country"),
+        F.when(lenient, F.col("day")).alias("day"),
+        F.when(~lenient, F.col("value")).alias("value"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_raw_counts(events.raw_daily_counts(narrow), out_path, n_files)
+        rejected = narrow.filter(~lenient).select(tab_join(F.lit(events.REJECT_FIELDS), "value").alias("value"))
+        write_text(rejected, rejects_path)
+    finally:
+        narrow.unpersist()
+
+
+def _write_raw_counts(counted: DataFrame, out_path: str, n_files: int) -> None:
+    layout = laid_out(counted, n_files, ["country", "date"], ["country", "date"])
     write_text(as_tab_lines(layout, ["country", "date", "count"]), out_path)
-    if rejects_path:
-        write_text(parsed.filter(~F.col("lenient")).select("value"), rejects_path)
 
 
 def counts_text_to_parquet_job(

@@ -83,7 +83,9 @@ def test_raw_counts_text_and_chain(spark, scratch):
         with open(path, encoding="utf-8") as handle:
             keys = [tuple(line.rstrip("\n").split("\t")[:2]) for line in handle]
         assert keys == sorted(keys)
-    assert spark.read.text(f"{scratch}/rejects").count() == 3
+    logged = sorted(r[0] for r in spark.read.text(f"{scratch}/rejects").collect())
+    short = [v for v in FEED_CASES if len(v.rstrip("\t").split("\t")) < 52]
+    assert logged == sorted(f"fields\t{v}" for v in short) and len(logged) == 3
     jobs.counts_text_to_parquet_job(spark, f"{scratch}/text", f"{scratch}/parquet", f"{scratch}/bad")
     parquet = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/parquet").collect())
     assert parquet == sorted(tuple([*line.split("\t")[:2], int(line.split("\t")[2])]) for line in lines)
