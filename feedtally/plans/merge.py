@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import events
 from feedtally.session import checkpoint_root
-from feedtally.sinks.count_table import merge_counts, pending_batches
+from feedtally.sinks.count_table import merge_batches, merge_counts
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -20,12 +20,6 @@ def arrival_day(arrived_at: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(arrived_at) / MICROS_PER_DAY).cast("int"))
 
 
-def arrival_days(lines: DataFrame) -> DataFrame:
-    """The UTC arrival days present in ``lines``: ``day`` and its ISO form ``batch_id``."""
-    days = lines.select(arrival_day(F.col("arrived_at")).alias("day")).distinct()
-    return days.select("day", F.date_format("day", "yyyy-MM-dd").alias("batch_id"))
-
-
 def merge_delivery_day(
     spark: SparkSession,
     lines: DataFrame,
@@ -54,31 +48,25 @@ def merge_deliveries_by_day(
 ) -> list[str]:
     """Catch up on every arrival day of ``lines`` in day order; return the days applied now.
 
-    The raw lines are scanned once: a single aggregate counts the kept events
-    per arrival day, country and dashed day, and that small result is
-    checkpointed to the shared checkpoint folder. Each pending day is then merged
-    from it as its own batch, so the table's commit log still holds one entry per
-    day. Days already applied are skipped, so re-running after a failure
-    finishes the remaining days without counting any day twice.
+    Each UTC arrival day is one batch, identified by its ISO day. The raw lines
+    are scanned once: one aggregate counts the kept events per arrival day,
+    country and dashed day, with its partial step in the scan tasks. The pending
+    days are then added to the table together, and the commit log records each
+    of them as its own batch in day order. Days already applied are skipped, so
+    re-running after a failure applies only the days still missing. The
+    per-day counts (one row per arrival day and key) are checkpointed to the
+    shared checkpoint folder, because the merge reads them twice.
     """
     years = tuple(years)
     checkpoint_root(spark)
-    # One small row per pending arrival day: the loop below runs once per day.
-    pending = pending_batches(spark, table, arrival_days(lines)).orderBy("day")
-    days = [row["day"] for row in pending.select("day").collect()]
-    if not days:
-        return []
     kept = events.parse_events(lines).filter(
         F.col("reason").isNull() & F.col("year").isin(list(years))
     )
     per_day = (
-        kept.groupBy(arrival_day(F.col("arrived_at")).alias("arrival_day"), "country", "date")
+        kept.groupBy(
+            F.date_format(arrival_day(F.col("arrived_at")), "yyyy-MM-dd").alias("batch_id"), "country", "date"
+        )
         .agg(F.count(F.lit(1)).cast("int").alias("count"))
         .checkpoint(eager=True)
     )
-    applied = []
-    for day in days:
-        day_counts = per_day.filter(F.col("arrival_day") == F.lit(day)).select("country", "date", "count")
-        if merge_counts(spark, table, day.isoformat(), day_counts, ["country", "date"]):
-            applied.append(day.isoformat())
-    return applied
+    return merge_batches(spark, table, per_day, ["country", "date"])

@@ -13,6 +13,11 @@ in the log is skipped, so re-running a batch after a failure (or replaying a
 stream micro-batch after a restart) applies it once. A snapshot written by a
 failed attempt is never committed and never read. The table holds one row per
 key, so a snapshot grows with the number of keys, not with the input.
+
+Several pending batches can be merged in one pass (``merge_batches``): their
+counts are added to the snapshot together, and one commit file records each
+batch under its own, consecutive sequence number in batch order. Because the
+merge only adds, the table equals the one that merging them one by one gives.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -97,3 +102,45 @@ def merge_counts(
     commit = spark.createDataFrame([(str(batch_id), seq + 1, target)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
     return True
+
+
+def merge_batches(
+    spark: SparkSession,
+    table: str,
+    batches: DataFrame,
+    keys: Sequence[str],
+    batch_col: str = "batch_id",
+    count_col: str = "count",
+) -> list[str]:
+    """Add every batch of ``batches`` not yet applied; return the ids applied now, in order.
+
+    ``batches`` holds ``batch_col`` (a string id whose order is the order of
+    application), the keys and ``count_col``. Applied batches are dropped by an
+    anti-join against the commit log; the rest are summed into the latest
+    snapshot by one aggregate and written as one new snapshot. The commit rows,
+    one per batch, are then appended as a single file, so after a failure either
+    every one of these batches is recorded or none is, and a re-run applies
+    exactly the missing ones. ``batches`` is read twice (its ids, then its
+    counts), so an expensive one should be checkpointed first.
+    """
+    pending = pending_batches(spark, table, batches.withColumnRenamed(batch_col, "batch_id"))
+    # One row per pending batch: the number of batches, not the data, bounds it.
+    ids = sorted(row["batch_id"] for row in pending.select("batch_id").distinct().collect())
+    if not ids:
+        return []
+    seq, snapshot = _latest(spark, table)
+    count_type = batches.schema[count_col].dataType
+    merged = pending.select(*keys, count_col)
+    if snapshot is not None:
+        merged = merged.unionByName(spark.read.parquet(snapshot).select(*keys, count_col))
+    totals = merged.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
+    target = f"{table}/{SNAPSHOTS}/{seq + len(ids):012d}-{uuid.uuid4().hex}"
+    totals.write.mode("errorifexists").parquet(target)
+    order = Window.orderBy("batch_id")
+    commits = spark.createDataFrame([(b,) for b in ids], "batch_id STRING").select(
+        "batch_id",
+        (F.lit(seq) + F.row_number().over(order)).cast("long").alias("seq"),
+        F.lit(target).alias("snapshot"),
+    )
+    commits.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
+    return ids

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 import gzip
 import json
 import os
 
 from pyspark.sql import functions as F
 
-from feedtally.plans.merge import merge_deliveries_by_day
+from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day
 from feedtally.sinks.count_table import is_applied, merge_counts, pending_batches, read_count_table
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
@@ -73,10 +74,15 @@ def test_incremental_merge_by_arrival_day(spark, scratch):
         "file_name", F.timestamp_micros("arrived_us").alias("arrived_at"), "line_no", "value"
     )
     table = f"{scratch}/table"
-    assert merge_deliveries_by_day(spark, lines, table) == ["2015-01-01", "2015-01-02", "2015-01-03"]
+    first = datetime.date(2015, 1, 2)
+    assert merge_delivery_day(spark, lines, table, first)
+    assert merge_deliveries_by_day(spark, lines, table) == ["2015-01-01", "2015-01-03"]
     assert merge_deliveries_by_day(spark, lines, table) == []
+    assert not merge_delivery_day(spark, lines, table, first)
     got = read_count_table(spark, table, "country STRING, date STRING, count INT").collect()
     assert [tuple(r) for r in got] == [("US", "2015-01-01", 9)]
+    log = sorted((r["seq"], r["batch_id"]) for r in spark.read.parquet(f"{table}/_commits").collect())
+    assert log == [(1, "2015-01-02"), (2, "2015-01-01"), (3, "2015-01-03")]
 
 
 def test_donation_ingest_stream_restarts(spark, scratch):
