@@ -27,7 +27,8 @@ def sf(data_root):
 @pytest.mark.parametrize(
     "report",
     [reports.daily_event_counts, reports.typed_events, reports.event_load_summary, reports.count_table_totals,
-     reports.donation_records, reports.raw_daily_event_counts],
+     reports.donation_records, reports.raw_daily_event_counts, reports.event_counts_by_publication_lag,
+     reports.donation_id_collisions],
 )
 def test_each_line_is_split_once(spark, sf, report):
     assert _plan(report(spark, sf)).count("split(") == 1
@@ -55,7 +56,8 @@ def test_count_rows_need_no_shuffle(spark, sf):
 @pytest.mark.parametrize(
     "report",
     [reports.daily_event_counts, reports.raw_daily_event_counts, reports.typed_events,
-     reports.count_table_totals, reports.word_counts, reports.top_words, reports.donation_records],
+     reports.count_table_totals, reports.word_counts, reports.top_words, reports.donation_records,
+     reports.event_counts_by_publication_lag, reports.donation_id_collisions, reports.delivery_redeliveries],
 )
 def test_no_python_evaluation(spark, sf, report):
     plan = _plan(report(spark, sf))
@@ -65,3 +67,14 @@ def test_no_python_evaluation(spark, sf, report):
 def test_top_words_limits_before_ranking(spark, sf):
     text = _plan(reports.top_words(spark, sf))
     assert "TakeOrderedAndProject" in text
+
+
+def test_redeliveries_shuffle_digests_not_lines(spark, sf):
+    text = _formatted(reports.delivery_redeliveries(spark, sf))
+    inputs = [
+        block.splitlines()[1]
+        for block in text.split("\n\n")
+        if block.startswith("(") and block.splitlines()[0].endswith(" Exchange")
+    ]
+    assert len(inputs) >= 3
+    assert all(line.startswith("Input") and "value#" not in line for line in inputs)
