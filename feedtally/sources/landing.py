@@ -14,7 +14,7 @@ carry the delivery identity. Two file formats are read:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Declared schemas of the two landing formats, folder levels included.
@@ -22,6 +22,16 @@ TEXT_LANDING_SCHEMA = "value STRING, arrived_us BIGINT, file_name STRING"
 RECORD_LANDING_SCHEMA = "line_no INT, value STRING, arrived_us BIGINT, file_name STRING"
 
 
+def decoded(value: Column) -> Column:
+    """A text line with each invalid UTF-8 sequence replaced by U+FFFD.
+
+    The text reader hands over a line's bytes as they are; decoding them here
+    makes a damaged byte one replacement character, as a UTF-8 decoder would,
+    instead of bytes that no string function treats as a character.
+    """
+    return F.make_valid_utf8(value)
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path``, as ``value``.
 
@@ -29,10 +39,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Hadoop codecs are decompressed by extension. Many small files are packed
     into one read task, up to ``spark.sql.files.maxPartitionBytes``.
     """
-    return spark.read.text(path).select("value")
+    return spark.read.text(path).select(decoded(F.col("value")).alias("value"))
 
 
-def _with_delivery(landed: DataFrame, *columns: str) -> DataFrame:
+def _with_delivery(landed: DataFrame, *columns: str | Column) -> DataFrame:
     return landed.select(
         "file_name", F.timestamp_micros("arrived_us").alias("arrived_at"), *columns
     )
@@ -40,7 +50,8 @@ def _with_delivery(landed: DataFrame, *columns: str) -> DataFrame:
 
 def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a text landing folder with their delivery: ``file_name, arrived_at, value``."""
-    return _with_delivery(spark.read.schema(TEXT_LANDING_SCHEMA).text(root), "value")
+    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
+    return _with_delivery(landed, decoded(F.col("value")).alias("value"))
 
 
 def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +67,7 @@ def stream_landed_text(
     reader = spark.readStream.schema(TEXT_LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_delivery(reader.text(root), "value")
+    return _with_delivery(reader.text(root), decoded(F.col("value")).alias("value"))
 
 
 def stream_landed_records(

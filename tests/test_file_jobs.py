@@ -129,6 +129,17 @@ def test_text_source_edge_cases(spark, scratch):
     assert "hidden" not in got and "zipped" in got and {"b", "c", "", "d"} <= set(got)
 
 
+def test_invalid_utf8_becomes_replacement_characters(spark, scratch):
+    folder = f"{scratch}/bytes"
+    os.makedirs(folder)
+    # Made-up text with damaged bytes: a lone Latin-1 byte and a cut three-byte sequence.
+    with open(f"{folder}/t.txt", "wb") as out:
+        out.write(b"caf\xe9 ok\nx\xe2\x82 ok\n")
+    jobs.word_counts_text_job(spark, folder, f"{scratch}/out", n_files=1)
+    got = sorted(tuple(r) for r in jobs.read_word_counts_text(spark, f"{scratch}/out").collect())
+    assert got == [("caf\ufffd", 1), ("ok", 2), ("x\ufffd", 1)]
+
+
 def test_typed_event_source(spark, scratch):
     feed = _write_files(f"{scratch}/feed", {"a.tsv": FEED_CASES}, True)
     typed = jobs.read_typed_events(spark, feed)
