@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from feedtally.plans import archive_jobs, jobs, merge
+from feedtally.plans import archive_jobs, jobs, merge, reports
 from feedtally.sources.archive import archive_compression
 from feedtally.sources.landing import read_landed_text, read_text_lines
 from feedtally.streaming import jobs as streams
@@ -79,6 +79,11 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("landing")
     cmd.add_argument("table")
 
+    cmd = commands.add_parser("report", help="table report over a folder of line tables -> Parquet")
+    cmd.add_argument("name", choices=sorted(REPORTS))
+    cmd.add_argument("data_dir", help="folder holding <table>.parquet line tables")
+    cmd.add_argument("output")
+
     for name, help_text in [
         ("stream-daily-counts", "text landing -> daily count table"),
         ("stream-word-counts", "text landing -> word count table"),
@@ -96,6 +101,36 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+# Table reports over a folder of line tables, by command-line name.
+REPORTS = {
+    "daily-event-counts": reports.daily_event_counts,
+    "raw-daily-event-counts": reports.raw_daily_event_counts,
+    "daily-event-counts-one-year": reports.daily_event_counts_one_year,
+    "typed-events": reports.typed_events,
+    "lenient-events": reports.lenient_events,
+    "event-line-rejects": reports.event_line_rejects,
+    "lenient-event-rejects": reports.lenient_event_rejects,
+    "event-fingerprints": reports.event_fingerprints,
+    "event-load-summary": reports.event_load_summary,
+    "delivery-load-summary": reports.delivery_load_summary,
+    "event-reject-summary": reports.event_reject_summary,
+    "event-counts-by-publication-lag": reports.event_counts_by_publication_lag,
+    "delivery-redeliveries": reports.delivery_redeliveries,
+    "count-line-rejects": reports.count_line_rejects,
+    "count-table-totals": reports.count_table_totals,
+    "count-rows": reports.count_rows,
+    "word-counts": reports.word_counts,
+    "word-tokens": reports.word_tokens,
+    "top-words": reports.top_words,
+    "approx-distinct-words": reports.approx_distinct_words,
+    "document-word-counts": reports.document_word_counts,
+    "donation-records": reports.donation_records,
+    "donation-load-summary": reports.donation_load_summary,
+    "donation-line-rejects": reports.donation_line_rejects,
+    "donation-id-collisions": reports.donation_id_collisions,
+    "donations-by-id": reports.donations_by_id,
+}
+
 _STREAMS = {
     "stream-daily-counts": streams.daily_event_counts_stream,
     "stream-word-counts": streams.word_counts_stream,
@@ -132,6 +167,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif command == "audit-archives":
         for row in archive_compression(spark, args.archives).collect():
             print(json.dumps(row.asDict()))
+    elif command == "report":
+        REPORTS[args.name](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     elif command == "merge-daily":
         applied = merge.merge_deliveries_by_day(spark, read_landed_text(spark, args.landing), args.table)
         print(json.dumps({"applied": applied}))

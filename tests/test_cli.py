@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedtally.plans import cli
+from feedtally.plans import cli, reports
 from tests.test_file_jobs import _write_files
 from tests.test_parsing_rows import FEED_CASES
 
@@ -22,3 +22,10 @@ def test_archive_commands(spark, scratch, capsys):
     cli.run(spark, cli._parser().parse_args(["audit-archives", f"{scratch}/arch"]))
     out = capsys.readouterr().out
     assert '"processed": 2' in out and '"compression": "BLOCK"' in out
+
+
+def test_report_command(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    cli.run(spark, cli._parser().parse_args(["report", "donation-id-collisions", data_dir, f"{scratch}/out"]))
+    written = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert written == sorted(tuple(r) for r in reports.donation_id_collisions(spark, data_dir).collect())
