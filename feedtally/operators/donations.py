@@ -76,8 +76,9 @@ def donations_by_id(parsed: DataFrame, spark: SparkSession | None = None) -> Dat
     Ids compare as strings, character by character, so ``d10`` precedes ``d2``
     and ``''`` comes first. The work is distributed:
 
-    1. A range-partitioned sort on the id, with the line's provenance as a
-       tie-break so that one very frequent id can still spread over tasks.
+    1. A range-partitioned sort on the id, with the line's provenance and then
+       its position in the scan as tie-breaks, so that one very frequent id, or
+       one line captured very many times, still spreads over tasks.
     2. The sorted rows are checkpointed to the cluster's checkpoint folder, so the
        partition layout the positions are computed from cannot change when a
        task is re-run.
@@ -86,9 +87,11 @@ def donations_by_id(parsed: DataFrame, spark: SparkSession | None = None) -> Dat
     """
     spark = spark or parsed.sparkSession
     checkpoint_root(spark)
-    valid = parsed.filter("valid").select(*DONATION_COLUMNS, *PROVENANCE)
+    valid = parsed.filter("valid").select(
+        *DONATION_COLUMNS, *PROVENANCE, F.monotonically_increasing_id().alias("_scan_pos")
+    )
     ordered = (
-        valid.orderBy("donation_id", *PROVENANCE)
+        valid.orderBy("donation_id", *PROVENANCE, "_scan_pos")
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint(eager=True)
