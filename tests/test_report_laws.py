@@ -25,7 +25,7 @@ def test_donations_by_id_positions(spark, data_root, folder):
 
 def test_donations_by_id_with_one_line_copied_many_times(spark):
     # Made-up donation lines: one line captured 3,000 times beside a few others.
-    rows = [("f", None, 1, "d5\tp\tOslo")] * 3000 + [("f", None, n, f"d{n}\tp\tRome") for n in range(2, 12)]
+    rows = [("f", None, 1, "d5\tp\tOslo")] * 3000 + [("f", None, n, f"e{n}\tp\tRome") for n in range(2, 12)]
     df = spark.createDataFrame(rows, "file_name STRING, arrived_at TIMESTAMP, line_no INT, value STRING")
     ordered = donations.donations_by_id(donations.parse_donations(df.repartition(4))).orderBy("pos").collect()
     assert [r["pos"] for r in ordered] == list(range(1, 3011))
