@@ -165,7 +165,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token frequencies over the document corpus, same tokenizer as the free text."""
     docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    docs = spread_thin_input(docs, ["doc_id"])
+    docs = spread_thin_input(docs)
     return words.word_counts(docs, "text")
 
 

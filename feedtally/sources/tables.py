@@ -8,6 +8,7 @@ line without its terminator). A file delivered twice appears twice, with a later
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_LINES = "feed_lines"
 COUNT_LINES = "count_lines"
@@ -27,24 +28,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_thin_input(df: DataFrame, keys: list[str]) -> DataFrame:
+def spread_thin_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
     One large file with a single row group (or a single gzip file) is read by
     one task, and every line would then be parsed by that task alone. In that
-    case only, the rows are hash-partitioned on ``keys`` across the cores before
-    parsing. Hashing on a line's identity (file, arrival, line number) spreads
-    even the largest file evenly, and unlike round-robin it places rows the same
-    way when a task is re-run without sorting the input first. A scan that
-    already yields enough tasks, as any large input does, is left alone.
+    case only, the rows are hash-partitioned across the cores by their position
+    in the scan before parsing. The position is unique, so even a line captured
+    very many times spreads evenly, and it is the same when a task is re-run
+    over the same file split, so a retry places every row where the first
+    attempt did. A scan that already yields enough tasks, as any large input
+    does, is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *keys)
+    positioned = df.withColumn("_scan_pos", F.monotonically_increasing_id())
+    return positioned.repartition(cores, "_scan_pos").drop("_scan_pos")
 
 
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A line table with its four columns in a fixed order, spread over the cores."""
     lines = read_table(spark, data_dir, name).select(*LINE_COLUMNS)
-    return spread_thin_input(lines, ["file_name", "arrived_at", "line_no"])
+    return spread_thin_input(lines)
