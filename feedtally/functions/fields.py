@@ -62,6 +62,36 @@ def with_fields(df: DataFrame, line_col: str, limit: int, name: str = "_fields")
     return df.select("*", F.explode(F.array(split_fields(F.col(line_col), limit))).alias(name))
 
 
+def with_line(df: DataFrame, line_col: str, name: str = "_line") -> DataFrame:
+    """Add ``line_col`` without its trailing tabs as column ``name``, computed once per line.
+
+    The trimmed line feeds ``has_fields`` and ``field_at``. Like ``with_fields``
+    it is produced through a one-element ``explode``, so Catalyst does not copy
+    the trim into every expression and predicate that reads a field.
+    """
+    return df.select("*", F.explode(F.array(F.rtrim(F.col(line_col), F.lit(TAB)))).alias(name))
+
+
+def has_fields(line: Column, count: int) -> Column:
+    """Whether a line without trailing tabs has at least ``count`` fields (``count`` >= 2).
+
+    True exactly when the line holds ``count - 1`` tabs: the part before the
+    ``count - 1``-th tab is then shorter than the line. Only bytes are compared.
+    """
+    return F.octet_length(F.substring_index(line, TAB, count - 1)) < F.octet_length(line)
+
+
+def field_at(line: Column, pos: int) -> Column:
+    """Field ``pos`` of a line without trailing tabs, found by searching bytes for tabs.
+
+    Only the part of the line up to the field is scanned; nothing is decoded and
+    no other field is cut out, so a long tail such as a URL costs nothing. The
+    line must have more than ``pos`` fields (see ``has_fields``); on a shorter
+    line the result is its last field.
+    """
+    return F.substring_index(F.substring_index(line, TAB, pos + 1), TAB, -1)
+
+
 def field_count(fields: Column) -> Column:
     """Number of fields of a split line (capped by the split limit)."""
     return F.size(fields)

@@ -22,7 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.fields import dash_day, parse_int, trim_field, with_fields
+from feedtally.functions.fields import dash_day, field_at, has_fields, parse_int, trim_field, with_line
 from feedtally.operators.sql_text import fields, integer, trimmed
 
 DAY_POS = 1
@@ -46,26 +46,35 @@ def parse_events(lines: DataFrame, line_col: str = "value", publication: bool =
     Added columns: ``lenient`` (the line has 52 fields), ``country`` and ``day``
     (trimmed, as written), ``year_text`` (trimmed field 3), ``year`` (its integer
     value or NULL), ``date`` (the dashed day) and ``reason`` (NULL for a line the
-    strict parser accepts). The line is split once; only the first 53 pieces are
-    cut, so the long tail of a line (URLs) stays in one piece. With
-    ``publication`` the split reaches one piece further than field 56 and
-    ``published`` (trimmed field 56, NULL when the line is shorter) is added.
+    strict parser accepts). Field values are NULL on a line without 52 fields.
+    With ``publication``, ``published`` (trimmed field 56, NULL when the line is
+    shorter) is added too.
+
+    Only three fields of some sixty are read, so the fields are found by
+    searching the line's bytes for tabs instead of splitting it: nothing past
+    field 51 (or 56) is scanned, decoded or copied, and the URL tail of a line
+    is never touched. The trailing tabs are trimmed once per line.
     """
-    last = PUBLICATION_POS if publication else COUNTRY_POS
-    split = with_fields(lines, line_col, last + 2)
-    enough = F.size("_fields") >= MIN_EVENT_FIELDS
-    day = trim_field(F.get("_fields", DAY_POS))
-    year_text = trim_field(F.get("_fields", YEAR_POS))
-    country = trim_field(F.get("_fields", COUNTRY_POS))
-    extra = [trim_field(F.get("_fields", PUBLICATION_POS)).alias("published")] if publication else []
-    parsed = split.select(
-        "*",
-        enough.alias("lenient"),
-        country.alias("country"),
-        day.alias("day"),
-        year_text.alias("year_text"),
-        *extra,
-    ).drop("_fields")
+    line = F.col("_line")
+    positions = {"country": COUNTRY_POS, "day": DAY_POS, "year_text": YEAR_POS}
+    if publication:
+        positions["published"] = PUBLICATION_POS
+    # The checks and fields are computed once per line, inside one generated
+    # struct, so that predicates pushed below later projections reuse them.
+    parts = F.struct(
+        has_fields(line, MIN_EVENT_FIELDS).alias("lenient"),
+        *[trim_field(field_at(line, pos)).alias(name) for name, pos in positions.items()],
+        *([has_fields(line, PUBLICATION_POS + 1).alias("_has_published")] if publication else []),
+    )
+    split = with_line(lines, line_col).select("*", F.explode(F.array(parts)).alias("_parts")).drop("_line")
+    lenient = F.col("_parts.lenient")
+    columns = [lenient.alias("lenient")]
+    for name in positions:
+        present = lenient
+        if name == "published":
+            present = F.col("_parts._has_published")
+        columns.append(F.when(present, F.col(f"_parts.{name}")).alias(name))
+    parsed = split.select(*[c for c in split.columns if c != "_parts"], *columns)
     year = parse_int(F.col("year_text"))
     reason = (
         F.when(~F.col("lenient"), F.lit(REJECT_FIELDS))

@@ -26,11 +26,19 @@ def sf(data_root):
 
 @pytest.mark.parametrize(
     "report",
-    [reports.daily_event_counts, reports.typed_events, reports.event_load_summary, reports.count_table_totals,
-     reports.donation_records, reports.raw_daily_event_counts, reports.event_counts_by_publication_lag,
-     reports.donation_id_collisions],
+    [reports.daily_event_counts, reports.typed_events, reports.event_load_summary, reports.raw_daily_event_counts,
+     reports.event_counts_by_publication_lag],
 )
-def test_each_line_is_split_once(spark, sf, report):
+def test_feed_lines_are_trimmed_once_and_never_split(spark, sf, report):
+    plan = _plan(report(spark, sf))
+    assert "split(" not in plan
+    assert plan.count("rtrim(") == 1
+
+
+@pytest.mark.parametrize(
+    "report", [reports.count_table_totals, reports.donation_records, reports.donation_id_collisions]
+)
+def test_short_lines_are_split_once(spark, sf, report):
     assert _plan(report(spark, sf)).count("split(") == 1
 
 
