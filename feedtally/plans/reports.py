@@ -29,12 +29,16 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.parse_events(read_line_table(spark, data_dir, FEED_LINES))
 
 
+# Count and donation lines are short and are cut into at most four pieces; that
+# work does not repay a shuffle, so a thin scan of them is parsed where it is read.
+
+
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counts.parse_count_lines(read_line_table(spark, data_dir, COUNT_LINES))
+    return counts.parse_count_lines(read_line_table(spark, data_dir, COUNT_LINES, spread=False))
 
 
 def _donations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return donations.parse_donations(read_line_table(spark, data_dir, DONATION_LINES))
+    return donations.parse_donations(read_line_table(spark, data_dir, DONATION_LINES, spread=False))
 
 
 def _text(spark: SparkSession, data_dir: str) -> DataFrame:

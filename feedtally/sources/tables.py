@@ -47,7 +47,12 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return positioned.repartition(cores, "_scan_pos").drop("_scan_pos")
 
 
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A line table with its four columns in a fixed order, spread over the cores."""
+def read_line_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """A line table with its four columns in a fixed order.
+
+    With ``spread`` a thin scan is spread over the cores first (see
+    ``spread_thin_input``); that pays when each line takes real work, such as
+    searching a feed line's fields or tokenizing prose.
+    """
     lines = read_table(spark, data_dir, name).select(*LINE_COLUMNS)
-    return spread_thin_input(lines)
+    return spread_thin_input(lines) if spread else lines
