@@ -56,37 +56,38 @@ def parse_events(lines: DataFrame, line_col: str = "value", publication: bool =
     is never touched. The trailing tabs are trimmed once per line.
     """
     line = F.col("_line")
-    positions = {"country": COUNTRY_POS, "day": DAY_POS, "year_text": YEAR_POS}
-    if publication:
-        positions["published"] = PUBLICATION_POS
-    # The checks and fields are computed once per line, inside one generated
-    # struct, so that predicates pushed below later projections reuse them.
-    parts = F.struct(
+    year_text = trim_field(field_at(line, YEAR_POS))
+    # The checks, the fields and the year's value are computed once per line in
+    # one generated struct, so predicates pushed below later projections reuse
+    # them instead of searching the line again.
+    parts = [
         has_fields(line, MIN_EVENT_FIELDS).alias("lenient"),
-        *[trim_field(field_at(line, pos)).alias(name) for name, pos in positions.items()],
-        *([has_fields(line, PUBLICATION_POS + 1).alias("_has_published")] if publication else []),
-    )
-    split = with_line(lines, line_col).select("*", F.explode(F.array(parts)).alias("_parts")).drop("_line")
-    lenient = F.col("_parts.lenient")
-    columns = [lenient.alias("lenient")]
-    for name in positions:
-        present = lenient
-        if name == "published":
-            present = F.col("_parts._has_published")
-        columns.append(F.when(present, F.col(f"_parts.{name}")).alias(name))
+        trim_field(field_at(line, COUNTRY_POS)).alias("country"),
+        trim_field(field_at(line, DAY_POS)).alias("day"),
+        year_text.alias("year_text"),
+        parse_int(year_text).alias("year"),
+    ]
+    if publication:
+        parts += [
+            has_fields(line, PUBLICATION_POS + 1).alias("has_published"),
+            trim_field(field_at(line, PUBLICATION_POS)).alias("published"),
+        ]
+    generated = F.explode(F.array(F.struct(*parts))).alias("_parts")
+    split = with_line(lines, line_col).select("*", generated).drop("_line")
+
+    def part(name: str, present: str = "lenient") -> Column:
+        return F.when(F.col(f"_parts.{present}"), F.col(f"_parts.{name}")).alias(name)
+
+    columns = [F.col("_parts.lenient").alias("lenient"), part("country"), part("day"), part("year_text"), part("year")]
+    if publication:
+        columns.append(part("published", "has_published"))
     parsed = split.select(*[c for c in split.columns if c != "_parts"], *columns)
-    year = parse_int(F.col("year_text"))
     reason = (
         F.when(~F.col("lenient"), F.lit(REJECT_FIELDS))
         .when(F.length("day") < 8, F.lit(REJECT_DAY))
-        .when(year.isNull(), F.lit(REJECT_YEAR))
-    )
-    return parsed.select(
-        "*",
-        year.alias("year"),
-        dash_day(F.col("day")).alias("date"),
-        reason.alias("reason"),
+        .when(F.col("year").isNull(), F.lit(REJECT_YEAR))
     )
+    return parsed.select("*", dash_day(F.col("day")).alias("date"), reason.alias("reason"))
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
