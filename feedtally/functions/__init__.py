@@ -3,18 +3,23 @@
 from feedtally.functions.fields import (
     TRIMMED_CHARS,
     dash_day,
+    field_at,
     field_count,
-    with_fields,
+    has_fields,
     parse_int,
     split_fields,
     trim_field,
+    with_fields,
+    with_line,
 )
 from feedtally.functions.text import render_donation, render_dump_line, tab_join, tokens
 
 __all__ = [
     "TRIMMED_CHARS",
     "dash_day",
+    "field_at",
     "field_count",
+    "has_fields",
     "parse_int",
     "render_donation",
     "render_dump_line",
@@ -23,4 +28,5 @@ __all__ = [
     "tokens",
     "trim_field",
     "with_fields",
+    "with_line",
 ]

@@ -1,8 +1,11 @@
 """Positional fields of tab-separated lines.
 
-Lines carry no quoting. A line is split at every tab after dropping the empty
-fields at its end, so ``"a\\tb\\t\\t"`` has two fields and a line whose last
-non-empty field is early counts as short. Fields are numbered from 0.
+Lines carry no quoting. A line's fields are the pieces between tabs after the
+empty fields at its end are dropped, so ``"a\\tb\\t\\t"`` has two fields and a
+line whose last non-empty field is early counts as short. Fields are numbered
+from 0. Short lines are split into an array (``with_fields``); long lines of
+which only a few leading fields matter are searched for them byte by byte
+(``with_line``, ``has_fields``, ``field_at``).
 """
 
 from __future__ import annotations
