@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedtally.functions.fields import dash_day, parse_int, trim_field
@@ -167,3 +169,37 @@ def test_counts_can_be_64_bit(spark):
     parsed = events.parse_events(_lines(spark, FEED_CASES))
     assert events.daily_counts(parsed, count_type="bigint").schema["count"].dataType.typeName() == "long"
     assert words.word_counts(_lines(spark, ["a a"]), count_type="bigint").first()["count"] == 2
+
+
+# Field values drawn from the pieces that decide acceptance, with multi-byte text.
+_piece = st.sampled_from(["", " ", "US", " us\x01", "2015", "+2016", "20150101", "201501", "n/a", "x\xa0y",
+                          "٢٠١٥", "Zürich", "東京", "\x0b", "20160229 "])
+
+
+def _python_fields(line: str) -> dict:
+    """The feed parse spelled out in plain Python: trailing tabs dropped, split, trimmed."""
+    parts = line.rstrip("\t").split("\t") if line.rstrip("\t") else []
+    if len(parts) < 52:
+        return {"lenient": False, "country": None, "day": None, "year_text": None, "published": None}
+
+    def trim(text: str) -> str:
+        return text.strip("".join(chr(c) for c in range(0x21)))
+
+    return {
+        "lenient": True,
+        "country": trim(parts[51]),
+        "day": trim(parts[1]),
+        "year_text": trim(parts[3]),
+        "published": trim(parts[56]) if len(parts) > 56 else None,
+    }
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(_piece, min_size=0, max_size=60).map("\t".join), min_size=1, max_size=30))
+def test_feed_fields_match_plain_split(spark, lines):
+    parsed = events.parse_events(_lines(spark, lines), publication=True)
+    got = {
+        r["line_no"]: {k: r[k] for k in ("lenient", "country", "day", "year_text", "published")}
+        for r in parsed.collect()
+    }
+    assert got == {n + 1: _python_fields(v) for n, v in enumerate(lines)}
