@@ -59,9 +59,10 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("output")
     cmd.add_argument("--files", type=int)
 
-    cmd = commands.add_parser("typed-ingest", help="record landing folder -> typed events + quarantine")
+    cmd = commands.add_parser("typed-ingest", help="landing folder -> typed events + quarantine")
     cmd.add_argument("landing")
     cmd.add_argument("output")
+    cmd.add_argument("--format", default="records", choices=["records", "text"], help="landing file format")
 
     cmd = commands.add_parser("archive-donations", help="donation text -> SequenceFile archive")
     cmd.add_argument("input")
@@ -155,7 +156,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif command == "word-counts":
         jobs.word_counts_text_job(spark, args.input, args.output, args.files)
     elif command == "typed-ingest":
-        jobs.typed_event_ingest_job(spark, args.landing, args.output)
+        jobs.typed_event_ingest_job(spark, args.landing, args.output, args.format)
     elif command == "archive-donations":
         summary = archive_jobs.archive_donations_job(
             spark, read_text_lines(spark, args.input), args.archive, args.compression

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedtally.functions.text import tab_join
 from feedtally.operators import counts, events, words
 from feedtally.sinks.files import as_tab_lines, laid_out, write_parquet, write_text
-from feedtally.sources.landing import read_landed_records, read_text_lines
+from feedtally.sources.landing import read_landed_records, read_landed_text_numbered, read_text_lines
 
 DEFAULT_OUTPUT_FILES = 8
 
@@ -199,15 +199,22 @@ def read_word_counts_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def typed_event_ingest_job(spark: SparkSession, landing_path: str, out_path: str) -> None:
-    """Load a record landing folder of feed deliveries into a typed event table and a quarantine.
+def typed_event_ingest_job(
+    spark: SparkSession, landing_path: str, out_path: str, landing_format: str = "records"
+) -> None:
+    """Load a landing folder of feed deliveries into a typed event table and a quarantine.
 
-    Every line keeps its delivery and line number. Valid lines go to
+    ``landing_format`` is ``records`` (JSON lines carrying each line's number)
+    or ``text`` (the delivered text files; line numbers are counted on the
+    cluster). Every line keeps its delivery and line number. Valid lines go to
     ``<out>/outcome=typed`` as (country, dashed day, year); rejected lines go to
     ``<out>/outcome=quarantine`` with their reason and the line unchanged. Both
     are written by one job, so a failed run publishes neither.
     """
-    parsed = events.parse_events(read_landed_records(spark, landing_path))
+    readers = {"records": read_landed_records, "text": read_landed_text_numbered}
+    if landing_format not in readers:
+        raise ValueError(f"landing_format must be one of {sorted(readers)}")
+    parsed = events.parse_events(readers[landing_format](spark, landing_path))
     valid = F.col("reason").isNull()
     rows = parsed.select(
         *events.PROVENANCE,

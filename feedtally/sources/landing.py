@@ -14,9 +14,11 @@ carry the delivery identity. Two file formats are read:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedtally.session import checkpoint_root
+
 # Declared schemas of the two landing formats, folder levels included.
 TEXT_LANDING_SCHEMA = "value STRING, arrived_us BIGINT, file_name STRING"
 RECORD_LANDING_SCHEMA = "line_no INT, value STRING, arrived_us BIGINT, file_name STRING"
@@ -54,6 +56,56 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     return _with_delivery(landed, decoded(F.col("value")).alias("value"))
 
 
+# Above this many read splits, the split offsets are joined by a shuffle instead
+# of being broadcast (at about 100 bytes a split, the broadcast stays near 20 MB).
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def read_landed_text_numbered(
+    spark: SparkSession, root: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
+    """Lines of a text landing folder with their 1-based number in their file.
+
+    Returns ``file_name, arrived_at, line_no, value``. A large file is read as
+    several splits by different tasks, and no task sees all of a file, so the
+    numbers are assembled on the cluster:
+
+    1. Every line gets its file, the start of its read split and its position in
+       the scan; the lines of one split hold consecutive positions.
+    2. One small row per split (its line count and first position) is
+       aggregated, and a running sum over the splits of each file gives the
+       number of lines before the split. That table is checkpointed to the
+       shared checkpoint folder, so both passes number from the same split layout.
+    3. The split table is joined back: broadcast while it has at most
+       ``max_broadcast_splits`` rows, joined by a shuffle beyond that.
+
+    The input is read twice (the split table, then the lines), never gathered
+    into one task per file. Both reads use the same file listing, taken when
+    this function runs.
+    """
+    checkpoint_root(spark)
+    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
+    lines = landed.select(
+        "file_name",
+        "arrived_us",
+        decoded(F.col("value")).alias("value"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    splits = lines.groupBy("_path", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_split", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
+    ).checkpoint(eager=True)
+    small = offsets.count() <= max_broadcast_splits
+    numbered = lines.join(F.broadcast(offsets) if small else offsets, ["_path", "_split"])
+    line_no = (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int")
+    return _with_delivery(numbered, line_no.alias("line_no"), "value")
+
+
 def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a record landing folder: ``file_name, arrived_at, line_no, value``."""
     landed = spark.read.schema(RECORD_LANDING_SCHEMA).json(root)

@@ -9,6 +9,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from feedtally.plans import jobs
 from tests.test_parsing_rows import FEED_CASES, _feed_line
@@ -145,3 +146,44 @@ def test_typed_event_source(spark, scratch):
     typed = jobs.read_typed_events(spark, feed)
     assert typed.columns == ["country", "date", "year"]
     assert typed.count() == 14
+
+
+def _land_text(root: str, arrived_us: int, name: str, lines: list[str], compress: bool = False) -> None:
+    folder = f"{root}/arrived_us={arrived_us}/file_name={name}"
+    _write_files(folder, {"part-0": lines}, compress)
+
+
+@pytest.mark.parametrize("max_broadcast_splits", [200_000, 0])
+def test_text_landing_numbers_lines_across_splits(spark, scratch, max_broadcast_splits):
+    from feedtally.sources.landing import read_landed_text_numbered
+
+    root = f"{scratch}/landing"
+    big = [f"n{i}\t" + "x" * (i % 37) for i in range(1, 3001)]
+    _land_text(root, 100, "big.tsv", big)
+    _land_text(root, 200, "big.tsv", big[:5], compress=True)
+    _land_text(root, 100, "b.tsv", ["b1", "", "b3"])
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    with jobs.session_conf(spark, settings):
+        numbered = read_landed_text_numbered(spark, root, max_broadcast_splits)
+        assert numbered.columns == ["file_name", "arrived_at", "line_no", "value"]
+        rows = numbered.select("file_name", F.unix_micros("arrived_at").alias("us"), "line_no", "value").collect()
+    by_delivery = {}
+    for r in rows:
+        by_delivery.setdefault((r["file_name"], r["us"]), []).append((r["line_no"], r["value"]))
+    expected = {
+        ("big.tsv", 100): list(enumerate(big, 1)),
+        ("big.tsv", 200): list(enumerate(big[:5], 1)),
+        ("b.tsv", 100): [(1, "b1"), (2, ""), (3, "b3")],
+    }
+    assert {k: sorted(v) for k, v in by_delivery.items()} == expected
+
+
+def test_typed_ingest_from_text_landing(spark, scratch):
+    root = f"{scratch}/landing"
+    _land_text(root, 100, "e.tsv", FEED_CASES)
+    jobs.typed_event_ingest_job(spark, root, f"{scratch}/out", landing_format="text")
+    typed = sorted((r["line_no"], r["country"], r["date"]) for r in jobs.read_ingested_events(spark, f"{scratch}/out").collect())
+    quarantine = {r["line_no"]: r["reason"] for r in jobs.read_ingest_quarantine(spark, f"{scratch}/out").collect()}
+    assert quarantine == {8: "fields", 10: "fields", 12: "day", 15: "year", 18: "year", 20: "fields"}
+    assert len(typed) + len(quarantine) == len(FEED_CASES)
+    assert (1, "US", "2015-01-01") in typed and (4, "CH", "2016-02-29") in typed
