@@ -75,6 +75,29 @@ def read_count_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(snapshot)
 
 
+def _write_merge(
+    spark: SparkSession,
+    table: str,
+    batch_id: str,
+    batch_counts: DataFrame,
+    keys: Sequence[str],
+    count_col: str,
+    head: tuple[int, str | None],
+) -> tuple[int, str]:
+    """Write the snapshot ``head`` + ``batch_counts`` and its commit row; return the new head."""
+    seq, snapshot = head
+    count_type = batch_counts.schema[count_col].dataType
+    merged = batch_counts.select(*keys, count_col)
+    if snapshot is not None:
+        merged = merged.unionByName(spark.read.parquet(snapshot).select(*keys, count_col))
+    totals = merged.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
+    target = f"{table}/{SNAPSHOTS}/{seq + 1:012d}-{uuid.uuid4().hex}"
+    totals.write.mode("errorifexists").parquet(target)
+    commit = spark.createDataFrame([(str(batch_id), seq + 1, target)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
+    return seq + 1, target
+
+
 def merge_counts(
     spark: SparkSession,
     table: str,
@@ -91,19 +114,43 @@ def merge_counts(
     """
     if is_applied(spark, table, str(batch_id)):
         return False
-    seq, snapshot = _latest(spark, table)
-    count_type = batch_counts.schema[count_col].dataType
-    merged = batch_counts.select(*keys, count_col)
-    if snapshot is not None:
-        merged = merged.unionByName(spark.read.parquet(snapshot).select(*keys, count_col))
-    totals = merged.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
-    target = f"{table}/{SNAPSHOTS}/{seq + 1:012d}-{uuid.uuid4().hex}"
-    totals.write.mode("errorifexists").parquet(target)
-    commit = spark.createDataFrame([(str(batch_id), seq + 1, target)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
+    _write_merge(spark, table, str(batch_id), batch_counts, keys, count_col, _latest(spark, table))
     return True
 
 
+class CountTableWriter:
+    """The single writer of a count table across many batches, such as a stream's.
+
+    The first batch consults the commit log (it may be a replay of a batch that
+    was applied before a restart); after that the writer remembers the table's
+    latest snapshot and the batches it applied itself, so a long-running stream
+    does not read the whole, ever-growing log again for every micro-batch. Only
+    one writer may feed a table at a time.
+    """
+
+    def __init__(self, table: str, keys: Sequence[str], count_col: str = "count") -> None:
+        self.table = table
+        self.keys = list(keys)
+        self.count_col = count_col
+        self._head: tuple[int, str | None] | None = None
+        self._applied: set[str] = set()
+
+    def merge(self, spark: SparkSession, batch_id: str, batch_counts: DataFrame) -> bool:
+        """Add one batch unless it was applied before; return whether it was added now."""
+        batch_id = str(batch_id)
+        if batch_id in self._applied:
+            return False
+        if self._head is None:
+            if is_applied(spark, self.table, batch_id):
+                return False
+            self._head = _latest(spark, self.table)
+        self._head = _write_merge(
+            spark, self.table, batch_id, batch_counts, self.keys, self.count_col, self._head
+        )
+        self._applied.add(batch_id)
+        return True
+
+
 def merge_batches(
     spark: SparkSession,
     table: str,

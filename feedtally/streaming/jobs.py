@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.operators import counts, donations, events, words
 from feedtally.plans.jobs import OUTCOME, QUARANTINE, TYPED
 from feedtally.sinks.archive import write_archive_counting
-from feedtally.sinks.count_table import merge_counts, read_count_table
+from feedtally.sinks.count_table import CountTableWriter, read_count_table
 from feedtally.sources.archive import read_archive
 from feedtally.sources.landing import stream_landed_records, stream_landed_text
 
@@ -51,10 +51,11 @@ def daily_event_counts_stream(
     years = tuple(years)
     parsed = events.parse_events(stream_landed_text(spark, landing, max_files_per_trigger))
     kept = parsed.filter(F.col("reason").isNull() & F.col("year").isin(list(years)))
+    writer = CountTableWriter(table, ["country", "date"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch_counts = batch.groupBy("country", "date").agg(F.count(F.lit(1)).cast("int").alias("count"))
-        merge_counts(batch.sparkSession, table, str(batch_id), batch_counts, ["country", "date"])
+        writer.merge(batch.sparkSession, str(batch_id), batch_counts)
 
     return _start(kept.select("country", "date").writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -73,10 +74,11 @@ def word_counts_stream(
 ) -> StreamingQuery:
     """Keep the token count table current as free-text files land."""
     tokens = words.words(stream_landed_text(spark, landing, max_files_per_trigger))
+    writer = CountTableWriter(table, ["word"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch_counts = batch.groupBy("word").agg(F.count(F.lit(1)).cast("int").alias("count"))
-        merge_counts(batch.sparkSession, table, str(batch_id), batch_counts, ["word"])
+        writer.merge(batch.sparkSession, str(batch_id), batch_counts)
 
     return _start(tokens.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -184,12 +186,17 @@ def donation_ingest_stream(
     folders, and a micro-batch found in the commit log is not written again.
     """
     lines = stream_landed_text(spark, landing, max_files_per_trigger)
+    # Only the first micro-batch of a run can be a replay of one committed
+    # before a restart; later ones are new, so the log is not read again.
+    replay_checked = []
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        log = _archive_commits(session, root)
-        if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return
+        if not replay_checked:
+            log = _archive_commits(session, root)
+            if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
+                return
+            replay_checked.append(batch_id)
         target = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
         processed, errors = write_archive_counting(donations.parse_donations(batch), target)
         commit = session.createDataFrame(

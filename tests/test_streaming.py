@@ -10,7 +10,13 @@ import os
 from pyspark.sql import functions as F
 
 from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day
-from feedtally.sinks.count_table import is_applied, merge_counts, pending_batches, read_count_table
+from feedtally.sinks.count_table import (
+    CountTableWriter,
+    is_applied,
+    merge_counts,
+    pending_batches,
+    read_count_table,
+)
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
@@ -66,6 +72,22 @@ def test_merge_skips_applied_batches(spark, scratch):
     assert [tuple(r) for r in got] == [("US", "2015-01-01", 4)]
 
 
+def test_count_table_writer_across_restarts(spark, scratch):
+    table = f"{scratch}/table"
+    schema = "word STRING, count INT"
+    first_run = CountTableWriter(table, ["word"])
+    assert first_run.merge(spark, "0", spark.createDataFrame([("a", 1), ("b", 2)], schema))
+    assert first_run.merge(spark, "1", spark.createDataFrame([("a", 3)], schema))
+    assert not first_run.merge(spark, "1", spark.createDataFrame([("a", 3)], schema))
+    second_run = CountTableWriter(table, ["word"])
+    assert not second_run.merge(spark, "1", spark.createDataFrame([("a", 3)], schema))
+    assert second_run.merge(spark, "2", spark.createDataFrame([("c", 5), ("b", 1)], schema))
+    got = sorted(tuple(r) for r in read_count_table(spark, table, schema).collect())
+    assert got == [("a", 4), ("b", 3), ("c", 5)]
+    log = sorted((r["seq"], r["batch_id"]) for r in spark.read.parquet(f"{table}/_commits").collect())
+    assert log == [(1, "0"), (2, "1"), (3, "2")]
+
+
 def test_incremental_merge_by_arrival_day(spark, scratch):
     day = 86_400_000_000
     rows = [(f"f{i}.tsv", 1_420_070_400_000_000 + (i % 3) * day + i, 1, _feed_line("20150101", "2015", "US", "x"))
