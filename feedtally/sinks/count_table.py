@@ -18,6 +18,8 @@ Several pending batches can be merged in one pass (``merge_batches``): their
 counts are added to the snapshot together, and one commit file records each
 batch under its own, consecutive sequence number in batch order. Because the
 merge only adds, the table equals the one that merging them one by one gives.
+A long-lived single writer such as a stream uses ``CountTableWriter``, which
+reads the log once and then keeps the table's head itself.
 """
 
 from __future__ import annotations
