@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         ("stream-daily-counts", "text landing -> daily count table"),
         ("stream-word-counts", "text landing -> word count table"),
         ("stream-typed-ingest", "record landing -> typed events + quarantine"),
+        ("stream-typed-ingest-text", "text landing -> typed events + quarantine, line numbers counted"),
         ("stream-event-rejects", "record landing -> reject quarantine"),
         ("stream-counts-to-parquet", "text landing -> count rows + quarantine"),
         ("stream-donations", "text landing -> donation archives"),
@@ -136,6 +137,7 @@ _STREAMS = {
     "stream-daily-counts": streams.daily_event_counts_stream,
     "stream-word-counts": streams.word_counts_stream,
     "stream-typed-ingest": streams.typed_event_ingest_stream,
+    "stream-typed-ingest-text": streams.typed_event_ingest_text_stream,
     "stream-event-rejects": streams.event_rejects_stream,
     "stream-counts-to-parquet": streams.counts_text_to_parquet_stream,
     "stream-donations": streams.donation_ingest_stream,

@@ -215,8 +215,17 @@ def typed_event_ingest_job(
     if landing_format not in readers:
         raise ValueError(f"landing_format must be one of {sorted(readers)}")
     parsed = events.parse_events(readers[landing_format](spark, landing_path))
+    ingest_rows(parsed).write.mode("errorifexists").partitionBy(OUTCOME).parquet(out_path)
+
+
+def ingest_rows(parsed: DataFrame) -> DataFrame:
+    """One row per parsed feed line for the ingest layout, tagged with its ``outcome``.
+
+    Typed rows keep (country, date, year); quarantined rows keep the reason and
+    the line. Both keep the line's delivery and number.
+    """
     valid = F.col("reason").isNull()
-    rows = parsed.select(
+    return parsed.select(
         *events.PROVENANCE,
         F.when(valid, F.col("country")).alias("country"),
         F.when(valid, F.col("date")).alias("date"),
@@ -225,7 +234,6 @@ def typed_event_ingest_job(
         F.when(~valid, F.col("value")).alias("value"),
         F.when(valid, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias(OUTCOME),
     )
-    rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(out_path)
 
 
 def read_ingested_events(spark: SparkSession, out_path: str) -> DataFrame:

@@ -61,38 +61,40 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
 MAX_BROADCAST_SPLITS = 200_000
 
 
-def read_landed_text_numbered(
-    spark: SparkSession, root: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
-) -> DataFrame:
-    """Lines of a text landing folder with their 1-based number in their file.
+def _located(landed: DataFrame) -> DataFrame:
+    """Landed text lines with their file and the start of their read split."""
+    return landed.select(
+        "file_name",
+        "arrived_us",
+        decoded(F.col("value")).alias("value"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+    )
+
+
+def number_located_lines(located: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+    """Number the lines of whole text files: ``file_name, arrived_at, line_no, value``.
 
-    Returns ``file_name, arrived_at, line_no, value``. A large file is read as
-    several splits by different tasks, and no task sees all of a file, so the
-    numbers are assembled on the cluster:
+    ``located`` holds ``file_name``, ``arrived_us``, ``value``, ``_path`` and
+    ``_split`` (the start of the line's read split) for every line of some
+    files, as read from storage. A large file is read as several splits by
+    different tasks, and no task sees all of a file, so the numbers are
+    assembled on the cluster:
 
-    1. Every line gets its file, the start of its read split and its position in
-       the scan; the lines of one split hold consecutive positions.
+    1. Every line gets its position in the scan; the lines of one split hold
+       consecutive positions.
     2. One small row per split (its line count and first position) is
        aggregated, and a running sum over the splits of each file gives the
        number of lines before the split. That table is checkpointed to the
-       shared checkpoint folder, so both passes number from the same split layout.
+       shared checkpoint folder, so both passes number from the same layout.
     3. The split table is joined back: broadcast while it has at most
        ``max_broadcast_splits`` rows, joined by a shuffle beyond that.
 
     The input is read twice (the split table, then the lines), never gathered
-    into one task per file. Both reads use the same file listing, taken when
-    this function runs.
+    into one task per file.
     """
-    checkpoint_root(spark)
-    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
-    lines = landed.select(
-        "file_name",
-        "arrived_us",
-        decoded(F.col("value")).alias("value"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
+    checkpoint_root(located.sparkSession)
+    lines = located.withColumn("_pos", F.monotonically_increasing_id())
     splits = lines.groupBy("_path", "_split").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
@@ -106,6 +108,19 @@ def read_landed_text_numbered(
     return _with_delivery(numbered, line_no.alias("line_no"), "value")
 
 
+def read_landed_text_numbered(
+    spark: SparkSession, root: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
+) -> DataFrame:
+    """Lines of a text landing folder with their 1-based number in their file.
+
+    Returns ``file_name, arrived_at, line_no, value``; see
+    ``number_located_lines``. Both of its reads use the file listing taken when
+    this function runs.
+    """
+    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
+    return number_located_lines(_located(landed), max_broadcast_splits)
+
+
 def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a record landing folder: ``file_name, arrived_at, line_no, value``."""
     landed = spark.read.schema(RECORD_LANDING_SCHEMA).json(root)
@@ -122,6 +137,20 @@ def stream_landed_text(
     return _with_delivery(reader.text(root), decoded(F.col("value")).alias("value"))
 
 
+def stream_landed_text_located(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of a text landing folder, keeping each line's file and read split.
+
+    Each micro-batch holds whole files, so ``number_located_lines`` can number
+    a micro-batch's lines.
+    """
+    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _located(reader.text(root))
+
+
 def stream_landed_records(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

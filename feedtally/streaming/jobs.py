@@ -21,15 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtally.operators import counts, donations, events, words
-from feedtally.plans.jobs import OUTCOME, QUARANTINE, TYPED
+from feedtally.plans.jobs import OUTCOME, QUARANTINE, ingest_rows
 from feedtally.sinks.archive import write_archive_counting
 from feedtally.sinks.count_table import CountTableWriter, read_count_table
 from feedtally.sources.archive import read_archive
-from feedtally.sources.landing import stream_landed_records, stream_landed_text
+from feedtally.sources.landing import (
+    number_located_lines,
+    stream_landed_records,
+    stream_landed_text,
+    stream_landed_text_located,
+)
 
 DAILY_COUNT_SCHEMA = "country STRING, date STRING, count INT"
 WORD_COUNT_SCHEMA = "word STRING, count INT"
 ROWS = "rows"
+BATCH = "batch_id"
 
 
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -101,17 +107,37 @@ def typed_event_ingest_stream(
 ) -> StreamingQuery:
     """Append typed events and quarantined lines of newly landed record files to ``out``."""
     parsed = events.parse_events(stream_landed_records(spark, landing, max_files_per_trigger))
-    valid = F.col("reason").isNull()
-    rows = parsed.select(
-        *events.PROVENANCE,
-        F.when(valid, F.col("country")).alias("country"),
-        F.when(valid, F.col("date")).alias("date"),
-        F.when(valid, F.col("year")).alias("year"),
-        "reason",
-        F.when(~valid, F.col("value")).alias("value"),
-        F.when(valid, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias(OUTCOME),
-    )
-    return _start(_file_sink(rows, out), checkpoint, available_now)
+    return _start(_file_sink(ingest_rows(parsed), out), checkpoint, available_now)
+
+
+def typed_event_ingest_text_stream(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Typed ingest from a landing folder of plain text deliveries, line numbers counted.
+
+    A file always lands whole in one micro-batch, so each micro-batch numbers
+    its own lines (see ``number_located_lines``). Its rows are written under
+    ``batch_id=<id>/outcome=...`` with dynamic partition overwrite: a micro-batch
+    replayed after a restart replaces its own output instead of adding to it.
+    """
+    located = stream_landed_text_located(spark, landing, max_files_per_trigger)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest_rows(events.parse_events(number_located_lines(batch)))
+        (
+            rows.withColumn(BATCH, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH, OUTCOME)
+            .parquet(out)
+        )
+
+    return _start(located.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def event_rejects_stream(

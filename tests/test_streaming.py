@@ -58,6 +58,32 @@ def test_typed_ingest_stream_and_quarantine(spark, scratch):
     ]
 
 
+def test_typed_ingest_text_stream_counts_line_numbers(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/events", f"{scratch}/ck"
+    _land(landing, 10, "e.tsv", FEED_CASES[:10])
+    streams.typed_event_ingest_text_stream(spark, landing, out, ck).awaitTermination()
+    _land(landing, 20, "e.tsv", FEED_CASES[10:])
+    streams.typed_event_ingest_text_stream(spark, landing, out, ck).awaitTermination()
+    streams.typed_event_ingest_text_stream(spark, landing, out, ck).awaitTermination()
+    typed = streams.read_outcome(spark, out, "typed", ["line_no", "country", "year"])
+    quarantine = streams.read_outcome(spark, out, "quarantine", ["line_no", "reason"])
+    assert typed.count() + quarantine.count() == len(FEED_CASES)
+    assert sorted(tuple(r) for r in quarantine.collect()) == [
+        (2, "day"), (5, "year"), (8, "fields"), (8, "year"), (10, "fields"), (10, "fields")
+    ]
+
+
+def test_typed_ingest_text_stream_replay_replaces_its_output(spark, scratch):
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/events", f"{scratch}/ck"
+    _land(landing, 10, "e.tsv", FEED_CASES)
+    streams.typed_event_ingest_text_stream(spark, landing, out, ck).awaitTermination()
+    # Forget that micro-batch 0 finished, as if the job had stopped before recording it.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    streams.typed_event_ingest_text_stream(spark, landing, out, ck).awaitTermination()
+    assert spark.read.parquet(out).count() == len(FEED_CASES)
+
+
 def test_merge_skips_applied_batches(spark, scratch):
     table = f"{scratch}/table"
     batch = spark.createDataFrame([("US", "2015-01-01", 2)], "country STRING, date STRING, count INT")
