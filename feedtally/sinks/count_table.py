@@ -2,30 +2,36 @@
 
 Layout under the table folder:
 
-- ``snapshots/<seq>-<id>/``: Parquet snapshots; each is the whole table after
-  one batch, written by one job.
+- ``snapshots/<seq>-<id>/``: Parquet snapshots, each the whole table (one row
+  per key) as of one batch.
+- ``deltas/<seq>-<id>/``: Parquet deltas, each the counts of one batch alone.
 - ``_commits/``: an append-only Parquet log with one row per applied batch:
-  ``batch_id``, ``seq`` and the snapshot folder.
+  ``batch_id``, ``seq``, ``path`` (its snapshot or delta folder) and ``kind``.
 
-Merging batch ``b`` reads the latest committed snapshot, adds the batch's counts
-per key, writes a new snapshot and then appends the commit row. A batch already
-in the log is skipped, so re-running a batch after a failure (or replaying a
-stream micro-batch after a restart) applies it once. A snapshot written by a
-failed attempt is never committed and never read. The table holds one row per
-key, so a snapshot grows with the number of keys, not with the input.
+The table is the latest snapshot plus the deltas committed after it. Merging a
+batch writes its counts as a delta, whose size follows the batch, not the
+table; every ``compact_every``-th batch instead writes a new snapshot that folds
+in the deltas since the last one. A long-running stream over a large key space
+(a vocabulary) therefore rewrites the whole table only every few batches, and
+readers add at most ``compact_every - 1`` deltas to a snapshot.
+
+A batch already in the log is skipped, so re-running a batch after a failure
+(or replaying a stream micro-batch after a restart) applies it once. A folder
+written by a failed attempt is never committed and never read.
 
 Several pending batches can be merged in one pass (``merge_batches``): their
-counts are added to the snapshot together, and one commit file records each
-batch under its own, consecutive sequence number in batch order. Because the
-merge only adds, the table equals the one that merging them one by one gives.
-A long-lived single writer such as a stream uses ``CountTableWriter``, which
-reads the log once and then keeps the table's head itself.
+counts are folded into one new snapshot, and one commit file records each batch
+under its own, consecutive sequence number in batch order. Because the merge
+only adds, the table equals the one that merging them one by one gives. A
+long-lived single writer such as a stream uses ``CountTableWriter``, which reads
+the log once and then keeps the table's head itself.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +39,20 @@ from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
-COMMIT_SCHEMA = "batch_id STRING, seq BIGINT, snapshot STRING"
+DELTAS = "deltas"
+SNAPSHOT = "snapshot"
+DELTA = "delta"
+COMMIT_SCHEMA = "batch_id STRING, seq BIGINT, path STRING, kind STRING"
+DEFAULT_COMPACT_EVERY = 16
+
+
+@dataclass(frozen=True)
+class Head:
+    """Where the table stands: the last sequence number, the base snapshot and the deltas after it."""
+
+    seq: int = 0
+    snapshot: str | None = None
+    deltas: tuple[str, ...] = ()
 
 
 def _commits(spark: SparkSession, table: str) -> DataFrame | None:
@@ -61,20 +80,47 @@ def pending_batches(spark: SparkSession, table: str, batch_ids: DataFrame) -> Da
     return batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
 
 
-def _latest(spark: SparkSession, table: str) -> tuple[int, str | None]:
+def _head(spark: SparkSession, table: str) -> Head:
+    """The table's head from its commit log: one row for the snapshot, the few deltas after it."""
     log = _commits(spark, table)
     if log is None:
-        return 0, None
-    row = log.orderBy(F.col("seq").desc()).select("seq", "snapshot").first()
-    return (0, None) if row is None else (int(row["seq"]), row["snapshot"])
+        return Head()
+    last = log.agg(F.max("seq")).first()[0]
+    if last is None:
+        return Head()
+    base = log.filter(F.col("kind") == SNAPSHOT).orderBy(F.col("seq").desc()).select("seq", "path").first()
+    base_seq, base_path = (0, None) if base is None else (int(base["seq"]), base["path"])
+    # At most compact_every - 1 rows: the deltas committed since the base snapshot.
+    deltas = log.filter((F.col("kind") == DELTA) & (F.col("seq") > base_seq)).orderBy("seq").select("path")
+    return Head(int(last), base_path, tuple(row["path"] for row in deltas.collect()))
+
+
+def _table_rows(spark: SparkSession, head: Head, keys: Sequence[str], count_col: str) -> DataFrame | None:
+    """The head's snapshot and deltas as one union of ``keys, count_col`` rows (not yet summed)."""
+    parts = [spark.read.parquet(path).select(*keys, count_col) for path in (head.snapshot, *head.deltas) if path]
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], count_col: str, count_type) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
 
 
 def read_count_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The table after the last applied batch (empty before the first)."""
-    _, snapshot = _latest(spark, table)
-    if snapshot is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot)
+    head = _head(spark, table)
+    empty = spark.createDataFrame([], schema)
+    keys, count_col = empty.columns[:-1], empty.columns[-1]
+    rows = _table_rows(spark, head, keys, count_col)
+    if rows is None:
+        return empty
+    if not head.deltas:
+        return spark.read.schema(schema).parquet(head.snapshot)
+    return _summed(rows, keys, count_col, empty.schema[count_col].dataType)
 
 
 def _write_merge(
@@ -84,20 +130,26 @@ def _write_merge(
     batch_counts: DataFrame,
     keys: Sequence[str],
     count_col: str,
-    head: tuple[int, str | None],
-) -> tuple[int, str]:
-    """Write the snapshot ``head`` + ``batch_counts`` and its commit row; return the new head."""
-    seq, snapshot = head
+    head: Head,
+    compact_every: int,
+) -> Head:
+    """Write the batch as a delta, or as a new snapshot when it is time to compact; return the new head."""
+    seq = head.seq + 1
     count_type = batch_counts.schema[count_col].dataType
-    merged = batch_counts.select(*keys, count_col)
-    if snapshot is not None:
-        merged = merged.unionByName(spark.read.parquet(snapshot).select(*keys, count_col))
-    totals = merged.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
-    target = f"{table}/{SNAPSHOTS}/{seq + 1:012d}-{uuid.uuid4().hex}"
-    totals.write.mode("errorifexists").parquet(target)
-    commit = spark.createDataFrame([(str(batch_id), seq + 1, target)], COMMIT_SCHEMA)
+    batch_rows = batch_counts.select(*keys, count_col)
+    if len(head.deltas) + 1 >= compact_every:
+        earlier = _table_rows(spark, head, keys, count_col)
+        rows = batch_rows if earlier is None else batch_rows.unionByName(earlier)
+        kind, folder = SNAPSHOT, SNAPSHOTS
+    else:
+        rows, kind, folder = batch_rows, DELTA, DELTAS
+    target = f"{table}/{folder}/{seq:012d}-{uuid.uuid4().hex}"
+    _summed(rows, keys, count_col, count_type).write.mode("errorifexists").parquet(target)
+    commit = spark.createDataFrame([(str(batch_id), seq, target, kind)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
-    return seq + 1, target
+    if kind == SNAPSHOT:
+        return Head(seq, target, ())
+    return Head(seq, head.snapshot, (*head.deltas, target))
 
 
 def merge_counts(
@@ -107,6 +159,7 @@ def merge_counts(
     batch_counts: DataFrame,
     keys: Sequence[str],
     count_col: str = "count",
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> bool:
     """Add ``batch_counts`` into the table by key; return False if the batch was applied before.
 
@@ -116,7 +169,8 @@ def merge_counts(
     """
     if is_applied(spark, table, str(batch_id)):
         return False
-    _write_merge(spark, table, str(batch_id), batch_counts, keys, count_col, _latest(spark, table))
+    head = _head(spark, table)
+    _write_merge(spark, table, str(batch_id), batch_counts, keys, count_col, head, compact_every)
     return True
 
 
@@ -125,16 +179,19 @@ class CountTableWriter:
 
     The first batch consults the commit log (it may be a replay of a batch that
     was applied before a restart); after that the writer remembers the table's
-    latest snapshot and the batches it applied itself, so a long-running stream
-    does not read the whole, ever-growing log again for every micro-batch. Only
-    one writer may feed a table at a time.
+    head and the batches it applied itself, so a long-running stream does not
+    read the whole, ever-growing log again for every micro-batch. Only one
+    writer may feed a table at a time.
     """
 
-    def __init__(self, table: str, keys: Sequence[str], count_col: str = "count") -> None:
+    def __init__(
+        self, table: str, keys: Sequence[str], count_col: str = "count", compact_every: int = DEFAULT_COMPACT_EVERY
+    ) -> None:
         self.table = table
         self.keys = list(keys)
         self.count_col = count_col
-        self._head: tuple[int, str | None] | None = None
+        self.compact_every = compact_every
+        self._head: Head | None = None
         self._applied: set[str] = set()
 
     def merge(self, spark: SparkSession, batch_id: str, batch_counts: DataFrame) -> bool:
@@ -145,9 +202,9 @@ class CountTableWriter:
         if self._head is None:
             if is_applied(spark, self.table, batch_id):
                 return False
-            self._head = _latest(spark, self.table)
+            self._head = _head(spark, self.table)
         self._head = _write_merge(
-            spark, self.table, batch_id, batch_counts, self.keys, self.count_col, self._head
+            spark, self.table, batch_id, batch_counts, self.keys, self.count_col, self._head, self.compact_every
         )
         self._applied.add(batch_id)
         return True
@@ -177,19 +234,20 @@ def merge_batches(
     ids = sorted(row["batch_id"] for row in pending.select("batch_id").distinct().collect())
     if not ids:
         return []
-    seq, snapshot = _latest(spark, table)
+    head = _head(spark, table)
     count_type = batches.schema[count_col].dataType
     merged = pending.select(*keys, count_col)
-    if snapshot is not None:
-        merged = merged.unionByName(spark.read.parquet(snapshot).select(*keys, count_col))
-    totals = merged.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
-    target = f"{table}/{SNAPSHOTS}/{seq + len(ids):012d}-{uuid.uuid4().hex}"
-    totals.write.mode("errorifexists").parquet(target)
+    earlier = _table_rows(spark, head, keys, count_col)
+    if earlier is not None:
+        merged = merged.unionByName(earlier)
+    target = f"{table}/{SNAPSHOTS}/{head.seq + len(ids):012d}-{uuid.uuid4().hex}"
+    _summed(merged, keys, count_col, count_type).write.mode("errorifexists").parquet(target)
     order = Window.orderBy("batch_id")
     commits = spark.createDataFrame([(b,) for b in ids], "batch_id STRING").select(
         "batch_id",
-        (F.lit(seq) + F.row_number().over(order)).cast("long").alias("seq"),
-        F.lit(target).alias("snapshot"),
+        (F.lit(head.seq) + F.row_number().over(order)).cast("long").alias("seq"),
+        F.lit(target).alias("path"),
+        F.lit(SNAPSHOT).alias("kind"),
     )
     commits.coalesce(1).write.mode("append").parquet(f"{table}/{COMMITS}")
     return ids

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime
 import gzip
 import json
@@ -114,6 +115,25 @@ def test_count_table_writer_across_restarts(spark, scratch):
     assert log == [(1, "0"), (2, "1"), (3, "2")]
 
 
+def test_count_table_deltas_and_compaction(spark, scratch):
+    table = f"{scratch}/table"
+    schema = "word STRING, count INT"
+    expected = collections.Counter()
+    writer = CountTableWriter(table, ["word"], compact_every=3)
+    for batch in range(8):
+        rows = [(w, batch + 1) for w in ("a", "b", f"w{batch % 3}")]
+        expected.update({w: c for w, c in rows})
+        if batch == 4:
+            # A restart between compactions: a new writer picks up the snapshot and its deltas.
+            writer = CountTableWriter(table, ["word"], compact_every=3)
+        assert writer.merge(spark, str(batch), spark.createDataFrame(rows, schema))
+        got = dict(tuple(r) for r in read_count_table(spark, table, schema).collect())
+        assert got == dict(expected)
+    kinds = [r["kind"] for r in spark.read.parquet(f"{table}/_commits").orderBy("seq").collect()]
+    assert kinds == ["delta", "delta", "snapshot", "delta", "delta", "snapshot", "delta", "delta"]
+    assert not merge_counts(spark, table, "7", spark.createDataFrame([("a", 1)], schema), ["word"], compact_every=3)
+
+
 def test_incremental_merge_by_arrival_day(spark, scratch):
     day = 86_400_000_000
     rows = [(f"f{i}.tsv", 1_420_070_400_000_000 + (i % 3) * day + i, 1, _feed_line("20150101", "2015", "US", "x"))
