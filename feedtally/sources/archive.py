@@ -53,12 +53,28 @@ def sequence_file_compression(header: bytes) -> str:
     return "RECORD" if compressed else "NONE"
 
 
+# Hadoop's names for object-store schemes, and the names the Arrow file systems use.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, written the way Arrow's file systems accept it.
+
+    Spark lists local files as ``file:/...``; Arrow wants ``file:///...``. Hadoop's
+    S3 connectors use ``s3a://`` (or ``s3n://``) where Arrow uses ``s3://``.
+    """
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:") :]
+    scheme, sep, rest = path.partition("://")
+    if sep and scheme in ARROW_SCHEMES:
+        return f"{ARROW_SCHEMES[scheme]}://{rest}"
+    return path
+
+
 def _open_uri(path: str):
     from pyarrow import fs
 
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:") :]
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
     return filesystem.open_input_stream(inner)
 
 

@@ -61,3 +61,12 @@ def test_refuses_fields_with_tabs(spark, scratch):
     rows = spark.createDataFrame([("d\t1", "p", "c")], "donation_id STRING, project_id STRING, donor_city STRING")
     with pytest.raises((Py4JJavaError, PySparkException)):
         write_archive(rows, f"{scratch}/bad")
+
+
+def test_archive_paths_for_arrow():
+    from feedtally.sources.archive import arrow_uri
+
+    assert arrow_uri("file:/tmp/a/part-00000") == "file:///tmp/a/part-00000"
+    assert arrow_uri("file:///tmp/a") == "file:///tmp/a"
+    assert arrow_uri("s3a://bucket/archive/part-00000") == "s3://bucket/archive/part-00000"
+    assert arrow_uri("hdfs://nn:8020/archive") == "hdfs://nn:8020/archive"
