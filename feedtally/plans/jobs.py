@@ -154,13 +154,24 @@ def counts_text_to_parquet_job(
     """Count-table text files to typed, uncompressed Parquet, one row per valid line.
 
     A map-only job: no shuffle, every read task writes its own file. Invalid lines
-    are written with their reason to ``rejects_path`` when given.
+    are written with their reason to ``rejects_path`` when given; the input is
+    then still read and split once, as the parsed rows (the typed fields, and the
+    line only where it was rejected) are cached and both outputs are written
+    from them. A lost executor's cached blocks are recomputed for its partitions.
     """
     parsed = counts.parse_count_lines(read_text_lines(spark, counts_path))
-    write_parquet(counts.count_rows(parsed), out_path, compression="none")
-    if rejects_path:
-        rejected = parsed.filter(F.col("reason").isNotNull()).select("reason", "value")
-        write_parquet(rejected, rejects_path, compression="none")
+    if not rejects_path:
+        write_parquet(counts.count_rows(parsed), out_path, compression="none")
+        return
+    rejected = F.col("reason").isNotNull()
+    narrow = parsed.select(
+        "country", "date", "count", "reason", F.when(rejected, F.col("value")).alias("value")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(counts.count_rows(narrow), out_path, compression="none")
+        write_parquet(narrow.filter(rejected).select("reason", "value"), rejects_path, compression="none")
+    finally:
+        narrow.unpersist()
 
 
 def raw_counts_to_parquet_chain(
