@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedtally.operators import counts, events
+from feedtally.plans.jobs import session_conf
 from feedtally.plans import reports
 from feedtally.sources.tables import read_table
 
@@ -86,3 +87,33 @@ def test_redeliveries_shuffle_digests_not_lines(spark, sf):
     ]
     assert len(inputs) >= 3
     assert all(line.startswith("Input") and "value#" not in line for line in inputs)
+
+
+def test_thin_scan_spreads_a_copied_line_evenly(spark):
+    from pyspark.sql import functions as F
+
+    from feedtally.sources.tables import spread_thin_input
+
+    rows = [("f.tsv", None, 1, "the same line")] * 4000
+    thin = spark.createDataFrame(rows, "file_name STRING, arrived_at TIMESTAMP, line_no INT, value STRING").coalesce(1)
+    spread = spread_thin_input(thin)
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == cores
+    assert max(sizes) < 2 * 4000 / cores
+
+
+@pytest.mark.parametrize("limit,join", [(200_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_line_numbering_broadcasts_only_a_small_split_table(spark, scratch, limit, join):
+    import os
+
+    from feedtally.sources.landing import read_landed_text_numbered
+
+    folder = f"{scratch}/landing/arrived_us=1/file_name=a.tsv"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0", "w", encoding="utf-8") as out:
+        out.write("a\nb\n")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        numbered = read_landed_text_numbered(spark, f"{scratch}/landing", limit)
+        assert join in _plan(numbered)
+        assert sorted((r["line_no"], r["value"]) for r in numbered.collect()) == [(1, "a"), (2, "b")]
