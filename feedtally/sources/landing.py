@@ -56,9 +56,11 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     return _with_delivery(landed, decoded(F.col("value")).alias("value"))
 
 
-# Above this many read splits, the split offsets are joined by a shuffle instead
-# of being broadcast (at about 100 bytes a split, the broadcast stays near 20 MB).
-MAX_BROADCAST_SPLITS = 200_000
+# Above this many read splits, the split offsets are joined by a shuffle of every
+# line instead of being broadcast. A split row is about 150 bytes (mostly its file
+# path), so the broadcast stays near 150 MB; with 128 MB read splits the limit
+# covers about 125 TB of text.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def _located(landed: DataFrame) -> DataFrame:
