@@ -29,3 +29,15 @@ def test_report_command(spark, data_root, scratch):
     cli.run(spark, cli._parser().parse_args(["report", "donation-id-collisions", data_dir, f"{scratch}/out"]))
     written = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert written == sorted(tuple(r) for r in reports.donation_id_collisions(spark, data_dir).collect())
+
+
+def test_typed_ingest_command_reads_text_landings(spark, scratch):
+    from feedtally.plans import jobs
+
+    _write_files(f"{scratch}/landing/arrived_us=5/file_name=e.tsv", {"part-0": FEED_CASES})
+    args = cli._parser().parse_args(["typed-ingest", f"{scratch}/landing", f"{scratch}/out", "--format", "text"])
+    cli.run(spark, args)
+    typed = jobs.read_ingested_events(spark, f"{scratch}/out")
+    quarantine = jobs.read_ingest_quarantine(spark, f"{scratch}/out")
+    assert typed.count() + quarantine.count() == len(FEED_CASES)
+    assert sorted(r["line_no"] for r in quarantine.collect()) == [8, 10, 12, 15, 18, 20]
