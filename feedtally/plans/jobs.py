@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from feedtally.functions.text import tab_join
 from feedtally.operators import counts, events, words
 from feedtally.sinks.files import as_tab_lines, laid_out, write_parquet, write_text
-from feedtally.sources.landing import read_landed_records, read_landed_text_numbered, read_text_lines
+from feedtally.sources.landing import (
+    pinned_splits,
+    read_landed_records,
+    read_landed_text_numbered,
+    read_text_lines,
+)
 
 DEFAULT_OUTPUT_FILES = 8
 
@@ -225,8 +230,9 @@ def typed_event_ingest_job(
     readers = {"records": read_landed_records, "text": read_landed_text_numbered}
     if landing_format not in readers:
         raise ValueError(f"landing_format must be one of {sorted(readers)}")
-    parsed = events.parse_events(readers[landing_format](spark, landing_path))
-    ingest_rows(parsed).write.mode("errorifexists").partitionBy(OUTCOME).parquet(out_path)
+    with pinned_splits(spark):
+        parsed = events.parse_events(readers[landing_format](spark, landing_path))
+        ingest_rows(parsed).write.mode("errorifexists").partitionBy(OUTCOME).parquet(out_path)
 
 
 def ingest_rows(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ carry the delivery identity. Two file formats are read:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,14 +105,48 @@ def number_located_lines(located: DataFrame, max_broadcast_splits: int = MAX_BRO
     )
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "_path", "_split", "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
+        "_path", "_split", "_first", "_lines", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
     ).checkpoint(eager=True)
     small = offsets.count() <= max_broadcast_splits
-    numbered = lines.join(F.broadcast(offsets) if small else offsets, ["_path", "_split"])
-    line_no = (F.col("_before") + (F.col("_pos") - F.col("_first")) + 1).cast("int")
+    numbered = lines.join(F.broadcast(offsets) if small else offsets, ["_path", "_split"], "left")
+    # Both passes must cut the files into the same read splits. A line whose
+    # split, task or place does not match the first pass fails the job instead
+    # of getting a wrong number (see ``pinned_splits``).
+    index = F.col("_pos") - F.col("_first")
+    same_layout = (
+        F.col("_before").isNotNull()
+        & (F.shiftright(F.col("_pos"), 33) == F.shiftright(F.col("_first"), 33))
+        & (index >= 0)
+        & (index < F.col("_lines"))
+    )
+    line_no = F.when(same_layout, (F.col("_before") + index + 1).cast("int")).otherwise(
+        F.raise_error(F.lit("text files were split differently between the two passes; number them under pinned_splits"))
+    )
     return _with_delivery(numbered, line_no.alias("line_no"), "value")
 
 
+@contextmanager
+def pinned_splits(spark: SparkSession) -> Iterator[None]:
+    """Keep the cut of text files into read splits fixed for the duration of a block.
+
+    Spark sizes read splits from the total input and the cluster's current
+    parallelism, which can grow while a job runs when executors are added.
+    Fixing ``spark.sql.files.minPartitionNum`` (to its current value, or the
+    current parallelism) makes both passes of ``number_located_lines`` cut every
+    file the same way. The setting is restored afterwards.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, previous or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def read_landed_text_numbered(
     spark: SparkSession, root: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
 ) -> DataFrame:
@@ -117,7 +154,7 @@ def read_landed_text_numbered(
 
     Returns ``file_name, arrived_at, line_no, value``; see
     ``number_located_lines``. Both of its reads use the file listing taken when
-    this function runs.
+    this function runs; call it, and run its result, under ``pinned_splits``.
     """
     landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
     return number_located_lines(_located(landed), max_broadcast_splits)

@@ -27,6 +27,7 @@ from feedtally.sinks.count_table import CountTableWriter, read_count_table
 from feedtally.sources.archive import read_archive
 from feedtally.sources.landing import (
     number_located_lines,
+    pinned_splits,
     stream_landed_records,
     stream_landed_text,
     stream_landed_text_located,
@@ -128,14 +129,15 @@ def typed_event_ingest_text_stream(
     located = stream_landed_text_located(spark, landing, max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest_rows(events.parse_events(number_located_lines(batch)))
-        (
-            rows.withColumn(BATCH, F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH, OUTCOME)
-            .parquet(out)
-        )
+        with pinned_splits(batch.sparkSession):
+            rows = ingest_rows(events.parse_events(number_located_lines(batch)))
+            (
+                rows.withColumn(BATCH, F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH, OUTCOME)
+                .parquet(out)
+            )
 
     return _start(located.writeStream.foreachBatch(ingest), checkpoint, available_now)
 

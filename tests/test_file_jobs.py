@@ -187,3 +187,15 @@ def test_typed_ingest_from_text_landing(spark, scratch):
     assert quarantine == {8: "fields", 10: "fields", 12: "day", 15: "year", 18: "year", 20: "fields"}
     assert len(typed) + len(quarantine) == len(FEED_CASES)
     assert (1, "US", "2015-01-01") in typed and (4, "CH", "2016-02-29") in typed
+
+
+def test_text_numbering_refuses_a_changed_split_layout(spark, scratch):
+    from feedtally.sources.landing import read_landed_text_numbered
+
+    root = f"{scratch}/landing"
+    _land_text(root, 100, "big.tsv", [f"n{i}\tvalue" for i in range(1, 3001)])
+    with jobs.session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
+        numbered = read_landed_text_numbered(spark, root)
+    with jobs.session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.openCostInBytes": "0"}):
+        with pytest.raises(Exception, match="split differently"):
+            numbered.collect()
