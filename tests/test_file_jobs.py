@@ -7,6 +7,8 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -199,3 +201,31 @@ def test_text_numbering_refuses_a_changed_split_layout(spark, scratch):
     with jobs.session_conf(spark, {"spark.sql.files.maxPartitionBytes": "1024", "spark.sql.files.openCostInBytes": "0"}):
         with pytest.raises(Exception, match="split differently"):
             numbered.collect()
+
+
+# Random deliveries (line counts and line lengths) read with random split sizes.
+_deliveries = st.lists(
+    st.lists(st.integers(min_value=0, max_value=60), min_size=1, max_size=200), min_size=1, max_size=4
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(_deliveries, st.sampled_from(["256", "1024", "4096"]))
+def test_text_numbering_matches_enumeration(spark, deliveries, split_bytes):
+    import tempfile
+
+    from feedtally.sources.landing import pinned_splits, read_landed_text_numbered
+
+    root = tempfile.mkdtemp(prefix="feedtally-test-numbering-")
+    expected = {}
+    for d, lengths in enumerate(deliveries):
+        lines = [f"{d}:{i}:" + "x" * n for i, n in enumerate(lengths)]
+        _land_text(root, 100 + d, f"f{d}.tsv", lines, compress=d % 2 == 1)
+        expected[f"f{d}.tsv"] = list(enumerate(lines, 1))
+    settings_ = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"}
+    with jobs.session_conf(spark, settings_), pinned_splits(spark):
+        rows = read_landed_text_numbered(spark, root).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["file_name"], []).append((r["line_no"], r["value"]))
+    assert {k: sorted(v) for k, v in got.items()} == expected
