@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import exact_dedup, hilbert, mixing
+from feedtally.llm import exact_dedup, hilbert, html_text, language, line_quality, mixing
 from feedtally.sources.tables import read_table
 
 
@@ -13,6 +13,37 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _part_of(parts: int) -> Column:
+    """A stable number from 0 to ``parts - 1`` for each document, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    held_out = _part_of(4) == 2
+    filters = language.fit_language_filters(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), filters.identify(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    text = html_text.extract_main_text(F.col("html"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from two thirds of the labelled ones."""
+    docs = _documents(spark, data_dir)
+    held_out = _part_of(3) == 1
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
+    field = line_quality.fit_line_field(docs.filter(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), field.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies among all documents; of each group the row with the largest id stays."""
     return exact_dedup.exact_duplicates(_documents(spark, data_dir), keep="largest")
