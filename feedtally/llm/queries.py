@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import exact_dedup, hilbert, html_text, language, line_quality, mixing
+from feedtally.llm import exact_dedup, hilbert, html_text, language, line_quality, mixing, packing
 from feedtally.sources.tables import read_table
 
 
@@ -57,6 +59,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 tokens.
+
+    The vocabulary lies in the folder that ``TOKENIZER_DIR`` names on every machine.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.pack(_documents(spark, data_dir), vocabulary)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight equal runs of a Hilbert curve through source, language and size."""
     shards = hilbert.hilbert_shards(_documents(spark, data_dir), n_shards=8)
