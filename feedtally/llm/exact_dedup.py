@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import ascii_lower
+from feedtally.llm.common import ascii_lower, saved
 
 
 def _keyed(docs: DataFrame, text_col: str, digest: Callable[[Column], Column], *columns: Column) -> DataFrame:
@@ -72,6 +72,8 @@ def exact_duplicates(
         .otherwise(F.raise_error(F.lit("two different texts share both digests")))
         .alias("group_size"),
     )
+    # A saved side lets Spark split the join where one group holds very many rows.
+    groups = saved(groups, "exact-groups")
     # Rows repeated under one id are counted first, so that one of them can be the kept one.
     rows = keyed.groupBy("doc_id", *keys).agg(F.count(F.lit(1)).cast("int").alias("copies"))
     return (
