@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import exact_dedup, hilbert, html_text, language, line_quality, mixing, packing
+from feedtally.llm import exact_dedup, hilbert, hmm, html_text, language, line_quality, mixing, packing
 from feedtally.sources.tables import read_table
 
 
@@ -29,6 +29,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 likelihood of every document under a model trained on four fifths of them."""
+    docs = _documents(spark, data_dir)
+    held_out = _part_of(5) == 1
+    model = hmm.train_hmm(docs.filter(~held_out))
+    return hmm.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     text = html_text.extract_main_text(F.col("html"))
