@@ -7,26 +7,58 @@ checkpoint folder as Parquet and read back as the next stage's documents.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedtally.llm import exact_dedup, mixing
+from feedtally.llm import exact_dedup, jaccard_join, language, mixing, packing
 from feedtally.llm.common import saved
 from feedtally.sources.tables import read_table
 
+#: A text of which no known language holds this share of its n-grams is not prose.
+MIN_LANGUAGE_SCORE = 0.2
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a letter, or in none of the languages that ``lang`` names, go.
+
+    Without any labelled document there is nothing to go by, and all with a letter stay.
+    """
+    filters = language.fit_language_filters(docs)
+    if not filters.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("row"), filters.identify(F.col("text")).alias("found"))
+    known = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
+    return rows.filter(known).select("row.*")
+
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with the same text, the one with the smallest id stays."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of each group of near-duplicate documents, the one with the smallest id stays."""
+    return jaccard_join.drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out until every source gives its target share of words."""
     return mixing.mixed(docs)
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pieces of all documents with their token ids, placed in training sequences."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 STAGES = [
+    ("language id", keep_known_languages),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
     ("source mixing", mix_sources),
+    ("packing", pack_sequences),
 ]
 
 

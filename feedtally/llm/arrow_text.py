@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,3 +21,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int64)[whole.offset : whole.offset + len(whole) + 1]
     raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def row_blocks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of rows with about ``4 * BLOCK`` bytes of text, a longer text alone."""
+    first, n = 0, len(bounds) - 1
+    while first < n:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 4 * BLOCK, side="right")) - 1)
+        yield first, last
+        first = last

@@ -1,0 +1,43 @@
+"""Connected components of a graph whose edges are rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedtally.llm.common import saved
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its smallest connected node, for rows ``a, b`` of linked nodes.
+
+    Every round each node takes the smallest label among its neighbours and then its
+    label's own label, so that distances halve. Labels are saved after each round; the
+    driver only learns how many changed. Nodes without a link do not appear.
+    """
+    both = saved(
+        links.select("a", "b").union(links.select("b", "a")).filter("a != b").distinct(), "component-links"
+    )
+    labels = saved(
+        both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select(
+            "node", F.least("node", "near").alias("component")
+        ),
+        "component-labels",
+    )
+    while True:
+        near = (
+            both.join(labels, both["b"] == labels["node"])
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.min("component").alias("near"))
+        )
+        hooked = labels.join(near, "node").select(
+            "node", F.col("component").alias("old"), F.least("component", "near").alias("mid")
+        )
+        further = labels.select(F.col("node").alias("mid"), F.col("component").alias("far"))
+        moved = saved(
+            hooked.join(further, "mid", "left").select("node", "old", F.coalesce("far", "mid").alias("component")),
+            "component-labels",
+        )
+        labels = moved.select("node", "component")
+        if moved.filter("component != old").isEmpty():
+            return labels

@@ -16,7 +16,6 @@ label are not learned from. Without any labelled row every line scores 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.llm.arrow_text import BLOCK, text_bytes
+from feedtally.llm.arrow_text import row_blocks, text_bytes
 from feedtally.llm.chains import Chains
 
 MAX_ROWS = 5_000
@@ -100,15 +99,6 @@ def line_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate([own, before, after], axis=1), lengths, per_row
 
 
-def _row_blocks(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows with about ``4 * BLOCK`` bytes of text, a longer text alone."""
-    first, n = 0, len(bounds) - 1
-    while first < n:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + 4 * BLOCK, side="right")) - 1)
-        yield first, last
-        first = last
-
-
 @dataclass
 class LineField:
     """Fitted weights: of features for a good line, and of the move from line to line."""
@@ -120,7 +110,7 @@ class LineField:
     def scores(self, column: pa.Array) -> np.ndarray:
         data, bounds = text_bytes(column)
         scores = np.full(len(column), self.empty_score)
-        for first, last in _row_blocks(bounds):
+        for first, last in row_blocks(bounds):
             part = data[bounds[first] : bounds[last]]
             features, lengths, per_row = line_features(part, bounds[first : last + 1] - bounds[first])
             if not len(lengths):
