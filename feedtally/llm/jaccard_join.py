@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedtally.llm.arrow_text import row_blocks, text_bytes
 from feedtally.llm.common import saved
-from feedtally.llm.components import connected_components
+from feedtally.llm.near_groups import LINK_SCHEMA, class_links, first_half, groups_of_rows, in_blocks
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -107,7 +107,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     # Exact comparison needs no more than 32 bits within a bucket.
                     pa.array([(m >> np.uint64(32)).astype("<u4").tobytes() for m in members], pa.binary()),
                 ],
-                ["doc_id", "set_id", "tokens", "members"],
+                ["doc_id", "class_id", "tokens", "members"],
             )
 
 
@@ -139,12 +139,8 @@ def _compare(threshold: float, n_paths: int):
             has[owner[a:b], column[a:b] - start] = 1
             both += has @ has.T
         similar = both.astype(float) / (sizes[:, None] + sizes[None, :] - both) >= threshold
-        block = bucket["block"].to_numpy()
-        if bucket["from_block"][0].as_py() != bucket["to_block"][0].as_py():
-            similar &= block[:, None] != block[None, :]
-        left, right = np.nonzero(np.triu(similar, 1))
+        left, right = first_half(bucket, similar)
 
-        copies = bucket["copies"].to_numpy()
         # A pair counts on the first path that both took; paths not taken differ from row to row.
         keys = np.repeat(-1 - np.arange(len(sizes))[:, None], n_paths, axis=1)
         taken = bucket["taken"].combine_chunks()
@@ -152,19 +148,7 @@ def _compare(threshold: float, n_paths: int):
         new = np.ones(len(left), bool)
         for earlier in range(bucket["run"][0].as_py()):
             new &= keys[left, earlier] != keys[right, earlier]
-        links = np.bincount(left[new], copies[right[new]], len(sizes)) + np.bincount(right[new], copies[left[new]], len(sizes))
-        root = np.arange(len(sizes))
-        while True:
-            before = root.copy()
-            np.minimum.at(root, left, root[right])
-            np.minimum.at(root, right, root[left])
-            if (root == before).all():
-                break
-        linked = np.union1d(left, right)
-        ids = bucket["set_id"]
-        return pa.table(
-            {"set_id": ids.take(pa.array(linked)), "root": ids.take(pa.array(root[linked])), "links": links[linked].astype(np.int64)}
-        )
+        return class_links(bucket, left, right, new)
 
     return run
 
@@ -186,14 +170,14 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     sets = saved(
-        rows.mapInArrow(_sets, f"doc_id {id_type}, set_id binary, tokens array<int>, members binary").withColumn(
+        rows.mapInArrow(_sets, f"doc_id {id_type}, class_id binary, tokens array<int>, members binary").withColumn(
             "row", F.monotonically_increasing_id()
         ),
         "word-sets",
     )
     classes = saved(
-        sets.filter("set_id is not null")
-        .groupBy("set_id")
+        sets.filter("class_id is not null")
+        .groupBy("class_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("row").alias("row"),
@@ -207,8 +191,8 @@ def near_duplicates(
     for _ in range(FIRST_STEPS):
         key = _next_key(key, F.col("tokens"))
     branches = F.sequence(F.lit(0), F.lit(BRANCHES - 1))
-    open_paths = classes.select("set_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
-        "set_id", (F.col("run") * BRANCHES**FURTHER_STEPS).alias("run"), key.alias("key")
+    open_paths = classes.select("class_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
+        "class_id", (F.col("run") * BRANCHES**FURTHER_STEPS).alias("run"), key.alias("key")
     )
     settled = None
     for step in range(FURTHER_STEPS + 1):
@@ -220,66 +204,38 @@ def near_duplicates(
             break
         open_paths = (
             shared.filter(large)
-            .join(classes.select("set_id", "tokens"), "set_id")
-            .select("set_id", "tokens", "run", "key", F.explode(branches).alias("branch"))
+            .join(classes.select("class_id", "tokens"), "class_id")
+            .select("class_id", "tokens", "run", "key", F.explode(branches).alias("branch"))
             .select(
-                "set_id",
+                "class_id",
                 (F.col("run") + F.col("branch") * BRANCHES ** (FURTHER_STEPS - 1 - step)).alias("run"),
                 _next_key(F.xxhash64("key", "branch"), F.col("tokens")).alias("key"),
             )
         )
 
-    paths = settled.groupBy("set_id").agg(F.collect_list(F.struct("run", "key", "met")).alias("paths"))
+    paths = settled.groupBy("class_id").agg(F.collect_list(F.struct("run", "key", "met")).alias("paths"))
     compared = (
-        classes.select("set_id", "copies", "row")
-        .join(paths, "set_id")
+        classes.select("class_id", "copies", "row")
+        .join(paths, "class_id")
         .join(sets.select("row", "members"), "row")
         .select("*", F.explode("paths").alias("path"))
-        .withColumn("blocks", F.ceil(F.col("path.met") / bucket).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select(
-            "set_id",
+            "class_id",
             "copies",
             "members",
-            F.col("path.run").alias("run"),
-            "block",
+            "path",
             F.transform("paths", lambda p: F.struct(p["run"].alias("run"), p["key"].alias("key"))).alias("taken"),
-            F.col("path.key").alias("key"),
-            F.least("block", "other").alias("from_block"),
-            F.greatest("block", "other").alias("to_block"),
         )
-        .groupBy("key", "from_block", "to_block")
-        .applyInArrow(_compare(threshold, runs * BRANCHES**FURTHER_STEPS), "set_id binary, root binary, links long")
     )
-    found = saved(compared.groupBy("set_id", "root").agg(F.sum("links").alias("links")), "set-links")
-    groups = connected_components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    verdicts = saved(
-        classes.select("set_id", "copies")
-        .join(links, "set_id", "left")
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select(
-            "set_id",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "set_id").alias("component"),
-        ),
-        "set-groups",
-    )
-    placed = sets.select("doc_id", "row", "set_id").join(verdicts, "set_id", "left")
-    firsts = saved(
-        placed.filter("component is not null")
-        .groupBy("component")
-        .agg(F.min("doc_id").alias("group_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")),
-        "group-ids",
-    )
-    alone = F.col("component").isNull()
-    return placed.join(firsts, "component", "left").select(
-        "doc_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.when(alone, F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
-        (alone | (F.col("row") == F.col("first.row"))).alias("kept"),
+    links = (
+        in_blocks(compared, bucket)
+        .select("*", F.col("path.run").alias("run"), F.col("path.key").alias("key"))
+        .drop("path")
+        .groupBy("key", "from_block", "to_block")
+        .applyInArrow(_compare(threshold, runs * BRANCHES**FURTHER_STEPS), LINK_SCHEMA)
     )
+    rows = sets.withColumnRenamed("doc_id", "id")
+    return groups_of_rows(rows, classes, links).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:

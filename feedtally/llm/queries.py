@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import exact_dedup, hilbert, hmm, html_text, jaccard_join, language, line_quality, mixing, packing
+from feedtally.llm import embedding_links, exact_dedup, hilbert, hmm, html_text, jaccard_join, language, line_quality, mixing, packing
 from feedtally.sources.tables import read_table
 
 
@@ -75,6 +75,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.9, and what hangs together over such links."""
+    return embedding_links.linked_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word runs."""
     return jaccard_join.near_duplicates(_documents(spark, data_dir))
