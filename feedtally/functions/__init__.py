@@ -1,32 +1 @@
 """Column expressions used by every job."""
-
-from feedtally.functions.fields import (
-    TRIMMED_CHARS,
-    dash_day,
-    field_at,
-    field_count,
-    has_fields,
-    parse_int,
-    split_fields,
-    trim_field,
-    with_fields,
-    with_line,
-)
-from feedtally.functions.text import render_donation, render_dump_line, tab_join, tokens
-
-__all__ = [
-    "TRIMMED_CHARS",
-    "dash_day",
-    "field_at",
-    "field_count",
-    "has_fields",
-    "parse_int",
-    "render_donation",
-    "render_dump_line",
-    "split_fields",
-    "tab_join",
-    "tokens",
-    "trim_field",
-    "with_fields",
-    "with_line",
-]

@@ -95,11 +95,6 @@ def field_at(line: Column, pos: int) -> Column:
     return F.substring_index(F.substring_index(line, TAB, pos + 1), TAB, -1)
 
 
-def field_count(fields: Column) -> Column:
-    """Number of fields of a split line (capped by the split limit)."""
-    return F.size(fields)
-
-
 def trim_field(value: Column) -> Column:
     """Strip U+0000 to U+0020 from both ends; NULL stays NULL."""
     return F.btrim(value, F.lit(TRIMMED_CHARS))

@@ -29,19 +29,12 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     deliveries holding each line sums to D * L. Lines are compared by line number
     and the MD5 digest of their text, so the shuffles carry 16 bytes per line
     instead of lines that can run to kilobytes; two different lines of one file
-    would have to share a digest to be taken as equal. Every step is an
+    would have to share a digest to be taken as equal. Only the lines of files
+    delivered more than once are hashed at all. Every step after that is an
     aggregate that combines rows inside each task before it shuffles, so a file
     delivered many times, or holding a large share of all lines, is never
     gathered into one task.
     """
-    digest = F.unhex(F.md5(F.col("value")))
-    per_line = lines.groupBy(*FILE_KEY, "line_no", digest.alias("digest")).agg(
-        F.count_distinct("arrived_at").alias("present_in")
-    )
-    per_file_lines = per_line.groupBy(*FILE_KEY).agg(
-        F.count(F.lit(1)).alias("distinct_lines"),
-        F.sum("present_in").alias("presence"),
-    )
     per_file = (
         lines.groupBy(*FILE_KEY)
         .agg(
@@ -51,6 +44,15 @@ def redeliveries(lines: DataFrame) -> DataFrame:
         )
         .filter(F.col("deliveries") > 1)
     )
+    repeated = lines.join(per_file.select(*FILE_KEY), FILE_KEY, "left_semi")
+    digest = F.unhex(F.md5(F.col("value")))
+    per_line = repeated.groupBy(*FILE_KEY, "line_no", digest.alias("digest")).agg(
+        F.count_distinct("arrived_at").alias("present_in")
+    )
+    per_file_lines = per_line.groupBy(*FILE_KEY).agg(
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.sum("present_in").alias("presence"),
+    )
     # Both sides hold one row per file, so the join has no hot key.
     joined = per_file.join(per_file_lines, FILE_KEY)
     identical = F.col("presence") == F.col("deliveries") * F.col("distinct_lines")

@@ -22,6 +22,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.counting import row_count
 from feedtally.functions.fields import dash_day, field_at, has_fields, parse_int, trim_field, with_line
 from feedtally.operators.sql_text import fields, integer, trimmed
 
@@ -107,9 +108,7 @@ def _count_by_day(events: DataFrame, date_col: str, count_type: str = "int") ->
     before the shuffle, so a hot country such as ``US`` is reduced to one row per
     task and day before it moves.
     """
-    return events.groupBy("country", F.col(date_col).alias("date")).agg(
-        F.count(F.lit(1)).cast(count_type).alias("count")
-    )
+    return events.groupBy("country", F.col(date_col).alias("date")).agg(row_count(count_type))
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:

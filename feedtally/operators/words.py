@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.functions.counting import row_count
 from feedtally.functions.text import tokens
 
 DEFAULT_TOP_K = 100
@@ -12,6 +13,8 @@ DEFAULT_TOP_K = 100
 # buckets give about 0.4% relative standard error, so a 3% error is over seven
 # standard errors away, for a sketch of 32 KB per task.
 DISTINCT_WORDS_LG_K = 16
+# Sketches are merged in two steps; the last one merges at most this many.
+SKETCH_GROUPS = 256
 PROVENANCE = ["file_name", "arrived_at", "line_no"]
 
 
@@ -35,11 +38,7 @@ def word_counts(lines: DataFrame, text_col: str = "value", count_type: str = "in
     combined inside each task and move as one row per task. Counts are 64-bit
     inside and cast to ``count_type``; a 32-bit overflow fails instead of wrapping.
     """
-    return (
-        words(lines, text_col)
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).cast(count_type).alias("count"))
-    )
+    return words(lines, text_col).groupBy("word").agg(row_count(count_type))
 
 
 def top_words(counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -65,11 +64,13 @@ def approx_distinct_words(
     """Estimated number of distinct tokens, from a mergeable HyperLogLog sketch.
 
     Each task folds its tokens into a fixed-size sketch; only the sketches are
-    merged, so no token is shuffled and memory does not grow with the data.
+    merged, so no token is shuffled and memory does not grow with the data. They
+    are merged in ``SKETCH_GROUPS`` groups first, so that no task merges all of them.
     """
-    sketch = F.hll_sketch_agg("word", lg_k)
-    return words(lines, text_col).agg(
-        F.round(F.hll_sketch_estimate(sketch)).cast("long").alias("distinct_words")
+    grouped = words(lines, text_col).withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS)
+    sketches = grouped.groupBy("_group").agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
+    return sketches.agg(
+        F.round(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0))).cast("long").alias("distinct_words")
     )
 
 

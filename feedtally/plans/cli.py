@@ -12,6 +12,7 @@ checkpoint folder come from ``--conf`` on the command line.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -43,11 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("output")
     cmd.add_argument("--rejects")
     cmd.add_argument("--files", type=int, default=jobs.DEFAULT_OUTPUT_FILES)
+    cmd.add_argument("--year", help="count only lines whose year field is this text")
 
     cmd = commands.add_parser("counts-to-parquet", help="count-table text -> uncompressed Parquet")
     cmd.add_argument("input")
     cmd.add_argument("output")
-    cmd.add_argument("--rejects")
+    cmd.add_argument("--with-rejects", action="store_true", help="keep invalid lines under outcome=quarantine")
 
     cmd = commands.add_parser("raw-counts-chain", help="lenient text counts, then to Parquet")
     cmd.add_argument("input")
@@ -79,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     cmd = commands.add_parser("merge-daily", help="text landing folder -> daily count table, by arrival day")
     cmd.add_argument("landing")
     cmd.add_argument("table")
+    cmd.add_argument("--before", type=dt.date.fromisoformat, help="merge days earlier than this one; default: today (UTC)")
 
     cmd = commands.add_parser("report", help="table report over a folder of line tables -> Parquet")
     cmd.add_argument("name", choices=sorted(REPORTS))
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         cmd.add_argument("checkpoint")
         cmd.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
         cmd.add_argument("--max-files-per-trigger", type=int)
+        cmd.add_argument("--processed-dir", help="move files there once they are processed")
     return parser
 
 
@@ -150,9 +154,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         job = jobs.daily_event_counts_small_files_job if args.small_files else jobs.daily_event_counts_job
         job(spark, args.input, args.output, years=args.years, n_files=args.files)
     elif command == "raw-daily-counts":
-        jobs.raw_daily_event_counts_text_job(spark, args.input, args.output, args.rejects, args.files)
+        jobs.raw_daily_event_counts_text_job(spark, args.input, args.output, args.rejects, args.files, args.year)
     elif command == "counts-to-parquet":
-        jobs.counts_text_to_parquet_job(spark, args.input, args.output, args.rejects)
+        jobs.counts_text_to_parquet_job(spark, args.input, args.output, args.with_rejects)
     elif command == "raw-counts-chain":
         jobs.raw_counts_to_parquet_chain(spark, args.input, args.text_output, args.output)
     elif command == "word-counts":
@@ -173,7 +177,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif command == "report":
         REPORTS[args.name](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     elif command == "merge-daily":
-        applied = merge.merge_deliveries_by_day(spark, read_landed_text(spark, args.landing), args.table)
+        applied = merge.merge_deliveries_by_day(spark, read_landed_text(spark, args.landing), args.table, before=args.before)
         print(json.dumps({"applied": applied}))
     else:
         query = _STREAMS[command](
@@ -183,6 +187,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             args.checkpoint,
             max_files_per_trigger=args.max_files_per_trigger,
             available_now=not args.continuous,
+            processed_dir=args.processed_dir,
         )
         query.awaitTermination()
 

@@ -2,8 +2,8 @@
 
 Each job reads text files, transforms them with the operators and writes its
 output with one Spark action (two where a reject log is written beside the
-result). They run the same on a laptop and on a cluster; positions, years,
-codecs and file counts are parameters.
+result). They run the same on a laptop and on a cluster; years, count types and
+file counts are parameters.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ def daily_event_counts_job(
     out_path: str,
     years: Iterable[int] = events.DEFAULT_YEARS,
     n_files: int = DEFAULT_OUTPUT_FILES,
+    count_type: str = "int",
 ) -> None:
     """Feed text files in, daily counts of the chosen years out as clustered gzip Parquet.
 
@@ -80,7 +81,7 @@ def daily_event_counts_job(
     per task, country and day, and the second shuffle only places the final rows.
     """
     parsed = events.parse_events(read_text_lines(spark, feed_path))
-    write_daily_counts_parquet(events.daily_counts(parsed, years), out_path, n_files)
+    write_daily_counts_parquet(events.daily_counts(parsed, years, count_type), out_path, n_files)
 
 
 def daily_event_counts_small_files_job(
@@ -91,6 +92,7 @@ def daily_event_counts_small_files_job(
     n_files: int = DEFAULT_OUTPUT_FILES,
     open_cost_bytes: int = 64 * 1024,
     max_partition_bytes: int = 256 * 1024 * 1024,
+    count_type: str = "int",
 ) -> None:
     """The daily-count job over many small delivered files, packed into few read tasks.
 
@@ -106,7 +108,7 @@ def daily_event_counts_small_files_job(
             "spark.sql.files.maxPartitionBytes": str(max_partition_bytes),
         },
     ):
-        daily_event_counts_job(spark, feed_path, out_path, years, n_files)
+        daily_event_counts_job(spark, feed_path, out_path, years, n_files, count_type)
 
 
 def raw_daily_event_counts_text_job(
@@ -115,8 +117,10 @@ def raw_daily_event_counts_text_job(
     out_path: str,
     rejects_path: str | None = None,
     n_files: int = DEFAULT_OUTPUT_FILES,
+    year: str | None = None,
+    count_type: str = "int",
 ) -> None:
-    """Lenient daily counts of all years as tab-separated text.
+    """Lenient daily counts as tab-separated text, of all years or of lines whose year text is ``year``.
 
     Each output line is country, tab, day as written, tab, count. Rows are spread
     over ``n_files`` files by (country, date) and sorted within each file. Lines
@@ -130,18 +134,25 @@ def raw_daily_event_counts_text_job(
     from the input for its partitions alone.
     """
     parsed = events.parse_events(read_text_lines(spark, feed_path))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        if year is None:
+            return events.raw_daily_counts(rows, count_type)
+        return events.one_year_daily_counts(rows, year, count_type)
+
     if not rejects_path:
-        _write_raw_counts(events.raw_daily_counts(parsed), out_path, n_files)
+        _write_raw_counts(counted(parsed), out_path, n_files)
         return
     lenient = F.col("lenient")
     narrow = parsed.select(
         "lenient",
         F.when(lenient, F.col("country")).alias("country"),
         F.when(lenient, F.col("day")).alias("day"),
+        F.when(lenient, F.col("year_text")).alias("year_text"),
         F.when(~lenient, F.col("value")).alias("value"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _write_raw_counts(events.raw_daily_counts(narrow), out_path, n_files)
+        _write_raw_counts(counted(narrow), out_path, n_files)
         rejected = narrow.filter(~lenient).select(tab_join(F.lit(events.REJECT_FIELDS), "value").alias("value"))
         write_text(rejected, rejects_path)
     finally:
@@ -154,29 +165,37 @@ def _write_raw_counts(counted: DataFrame, out_path: str, n_files: int) -> None:
 
 
 def counts_text_to_parquet_job(
-    spark: SparkSession, counts_path: str, out_path: str, rejects_path: str | None = None
+    spark: SparkSession, counts_path: str, out_path: str, with_rejects: bool = False
 ) -> None:
     """Count-table text files to typed, uncompressed Parquet, one row per valid line.
 
-    A map-only job: no shuffle, every read task writes its own file. Invalid lines
-    are written with their reason to ``rejects_path`` when given; the input is
-    then still read and split once, as the parsed rows (the typed fields, and the
-    line only where it was rejected) are cached and both outputs are written
-    from them. A lost executor's cached blocks are recomputed for its partitions.
+    A map-only job: no shuffle, every read task writes its own files. With
+    ``with_rejects`` the same tasks also keep the invalid lines, with their reason:
+    valid rows then lie under ``outcome=typed`` and the others under
+    ``outcome=quarantine``. Both appear together or, after a failure, neither.
     """
     parsed = counts.parse_count_lines(read_text_lines(spark, counts_path))
-    if not rejects_path:
+    if not with_rejects:
         write_parquet(counts.count_rows(parsed), out_path, compression="none")
         return
-    rejected = F.col("reason").isNotNull()
-    narrow = parsed.select(
-        "country", "date", "count", "reason", F.when(rejected, F.col("value")).alias("value")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(counts.count_rows(narrow), out_path, compression="none")
-        write_parquet(narrow.filter(rejected).select("reason", "value"), rejects_path, compression="none")
-    finally:
-        narrow.unpersist()
+    valid = F.col("reason").isNull()
+    rows = parsed.select(
+        *[F.when(valid, F.col(name)).alias(name) for name in ("country", "date", "count")],
+        "reason",
+        F.when(~valid, F.col("value")).alias("value"),
+        F.when(valid, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias(OUTCOME),
+    )
+    rows.write.mode("errorifexists").option("compression", "none").partitionBy(OUTCOME).parquet(out_path)
+
+
+def read_converted_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The typed rows of a count-table conversion that kept its rejects."""
+    return spark.read.parquet(out_path).filter(F.col(OUTCOME) == TYPED).select("country", "date", "count")
+
+
+def read_count_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """The invalid lines of such a conversion, with their reason."""
+    return spark.read.parquet(out_path).filter(F.col(OUTCOME) == QUARANTINE).select("reason", "value")
 
 
 def raw_counts_to_parquet_chain(
@@ -184,16 +203,16 @@ def raw_counts_to_parquet_chain(
     feed_path: str,
     text_path: str,
     out_path: str,
-    rejects_path: str | None = None,
+    with_rejects: bool = False,
     n_files: int = DEFAULT_OUTPUT_FILES,
 ) -> None:
     """Lenient daily counts written as text, then that text converted to typed Parquet."""
     raw_daily_event_counts_text_job(spark, feed_path, text_path, None, n_files)
-    counts_text_to_parquet_job(spark, text_path, out_path, rejects_path)
+    counts_text_to_parquet_job(spark, text_path, out_path, with_rejects)
 
 
 def word_counts_text_job(
-    spark: SparkSession, text_path: str, out_path: str, n_files: int | None = None
+    spark: SparkSession, text_path: str, out_path: str, n_files: int | None = None, count_type: str = "int"
 ) -> None:
     """Token counts of text files, written as ``word``, tab, ``count`` lines.
 
@@ -201,17 +220,16 @@ def word_counts_text_job(
     ``n_files`` the files follow the aggregate's own hash partitioning by word,
     so the job shuffles once.
     """
-    counted = words.word_counts(read_text_lines(spark, text_path))
+    counted = words.word_counts(read_text_lines(spark, text_path), count_type=count_type)
     layout = laid_out(counted, n_files, ["word"], ["word"])
     write_text(as_tab_lines(layout, ["word", "count"]), out_path)
 
 
-def read_word_counts_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``word``, tab, ``count`` lines back into typed rows."""
-    lines = spark.read.text(path)
-    return lines.select(
-        F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 2).cast("int").alias("count"),
+def read_word_counts_text(spark: SparkSession, path: str, count_type: str = "int") -> DataFrame:
+    """Read ``word``, tab, ``count`` lines back into typed rows. No token holds a tab."""
+    return spark.read.text(path).select(
+        F.substring_index("value", "\t", 1).alias("word"),
+        F.substring_index("value", "\t", -1).cast(count_type).alias("count"),
     )
 
 

@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedtally.functions.counting import row_count
 from feedtally.operators import events
 from feedtally.session import checkpoint_root
-from feedtally.sinks.count_table import merge_batches, merge_counts
+from feedtally.sinks.count_table import merge_batches, merge_counts, pending_batches
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -26,17 +27,19 @@ def merge_delivery_day(
     table: str,
     day: dt.date,
     years: Iterable[int] = events.DEFAULT_YEARS,
+    count_type: str = "int",
 ) -> bool:
     """Upsert the daily counts of the deliveries that arrived on ``day`` (UTC).
 
     The batch id is the ISO day. The range filter on ``arrived_at`` reaches the
     Parquet scan, so only that day's row groups are read. Returns False when the
-    day was already applied.
+    day was already applied. Merge a day only once it has ended: whatever arrives on
+    it afterwards is not looked for again.
     """
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     day_lines = lines.filter((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end)))
-    day_counts = events.daily_counts(events.parse_events(day_lines), years)
+    day_counts = events.daily_counts(events.parse_events(day_lines), years, count_type)
     return merge_counts(spark, table, day.isoformat(), day_counts, ["country", "date"])
 
 
@@ -45,28 +48,35 @@ def merge_deliveries_by_day(
     lines: DataFrame,
     table: str,
     years: Iterable[int] = events.DEFAULT_YEARS,
+    before: dt.date | None = None,
+    count_type: str = "int",
 ) -> list[str]:
-    """Catch up on every arrival day of ``lines`` in day order; return the days applied now.
+    """Catch up on every ended arrival day of ``lines`` in day order; return the days applied now.
 
-    Each UTC arrival day is one batch, identified by its ISO day. The raw lines
-    are scanned once: one aggregate counts the kept events per arrival day,
-    country and dashed day, with its partial step in the scan tasks. The pending
-    days are then added to the table together, and the commit log records each
-    of them as its own batch in day order. Days already applied are skipped, so
-    re-running after a failure applies only the days still missing. The
-    per-day counts (one row per arrival day and key) are checkpointed to the
-    shared checkpoint folder, because the merge reads them twice.
+    Each UTC arrival day is one batch, identified by its ISO day. Only days earlier than
+    ``before`` (by default today, in UTC) are merged, since more can arrive on a day
+    until it ends. The arrival times alone tell which days are pending; then only those
+    days' lines are read and parsed, once: one aggregate counts the kept events per
+    arrival day, country and dashed day, with its partial step in the scan tasks. The
+    days are added to the table together, and the commit log records each of them as
+    its own batch in day order, so re-running after a failure applies only the days
+    still missing. The per-day counts are checkpointed to the shared checkpoint folder,
+    because the merge reads them twice.
     """
-    years = tuple(years)
+    before = before or dt.datetime.now(dt.timezone.utc).date()
     checkpoint_root(spark)
-    kept = events.parse_events(lines).filter(
-        F.col("reason").isNull() & F.col("year").isin(list(years))
-    )
-    per_day = (
-        kept.groupBy(
-            F.date_format(arrival_day(F.col("arrived_at")), "yyyy-MM-dd").alias("batch_id"), "country", "date"
-        )
-        .agg(F.count(F.lit(1)).cast("int").alias("count"))
-        .checkpoint(eager=True)
-    )
-    return merge_batches(spark, table, per_day, ["country", "date"])
+    day = F.date_format(arrival_day(F.col("arrived_at")), "yyyy-MM-dd")
+    arrived = lines.select(day.alias("batch_id")).filter(F.col("batch_id") < before.isoformat()).distinct()
+    # One row per pending day, which the calendar bounds.
+    days = sorted(row["batch_id"] for row in pending_batches(spark, table, arrived).collect())
+    if not days:
+        return []
+    start = dt.datetime.fromisoformat(days[0]).replace(tzinfo=dt.timezone.utc)
+    end = dt.datetime.fromisoformat(days[-1]).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=1)
+    # The range reaches the scan; the list of days drops what lies between them.
+    in_range = (F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end))
+    pending = lines.filter(in_range).filter(day.isin(days))
+    kept = events.parse_events(pending).filter(F.col("reason").isNull() & F.col("year").isin(list(years)))
+    per_day = kept.groupBy(day.alias("batch_id"), "country", "date").agg(row_count(count_type)).checkpoint(eager=True)
+    merge_batches(spark, table, per_day, ["country", "date"], batch_ids=days)
+    return days

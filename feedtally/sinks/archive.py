@@ -12,6 +12,7 @@ RDD Hadoop output API, one part file per task, compressed with Hadoop's
 
 from __future__ import annotations
 
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,18 @@ def write_archive(records: DataFrame, path: str, compression_type: str = "BLOCK"
     )
 
 
-def _keep_valid_and_count(processed, errors):
+class _ByPartition(AccumulatorParam):
+    """Counts of each partition: a partition that runs again replaces what it said before."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, value1: dict, value2: dict) -> dict:
+        value1.update(value2)
+        return value1
+
+
+def _keep_valid_and_count(counts):
     """Partition function: yield the pairs of valid rows, count every row and the invalid ones."""
 
     def run(rows):
@@ -79,8 +91,7 @@ def _keep_valid_and_count(processed, errors):
                 yield key, value
             else:
                 rejected += 1
-        processed.add(seen)
-        errors.add(rejected)
+        counts.add({TaskContext.get().partitionId(): (seen, rejected)})
 
     return run
 
@@ -91,19 +102,20 @@ def write_archive_counting(
     """Archive the rows where ``valid_col`` holds and return (lines processed, lines rejected).
 
     One pass over the input: the counts are taken by accumulators inside the
-    tasks that write the archive. Those tasks belong to the save action itself,
-    so Spark applies each partition's counts once even when a task is retried.
+    tasks that write the archive. PySpark may run the first partitions once more
+    to look for a record before it saves, so each partition's counts are kept
+    under its number and count once however often it runs.
     Invalid rows cross into Python as a flag only.
     """
     sc = parsed.sparkSession.sparkContext
-    processed, errors = sc.accumulator(0), sc.accumulator(0)
+    counts = sc.accumulator({}, _ByPartition())
     valid = F.col(valid_col)
     rows = parsed.select(
         valid.alias("ok"),
         F.when(valid, F.col("donation_id")).alias("key"),
         F.when(valid, _entry_value()).alias("value"),
     )
-    pairs = rows.rdd.mapPartitions(_keep_valid_and_count(processed, errors))
+    pairs = rows.rdd.mapPartitions(_keep_valid_and_count(counts))
     pairs.saveAsNewAPIHadoopFile(
         path,
         SEQUENCE_OUTPUT_FORMAT,
@@ -111,4 +123,4 @@ def write_archive_counting(
         valueClass=TEXT_WRITABLE,
         conf=hadoop_compression_conf(compression_type),
     )
-    return processed.value, errors.value
+    return sum(seen for seen, _ in counts.value.values()), sum(bad for _, bad in counts.value.values())

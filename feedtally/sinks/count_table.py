@@ -37,6 +37,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from feedtally.functions.counting import as_count
+
 COMMITS = "_commits"
 SNAPSHOTS = "snapshots"
 DELTAS = "deltas"
@@ -55,13 +57,20 @@ class Head:
     deltas: tuple[str, ...] = ()
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A commit log, or None before the first commit. An unreadable log is an error, not an empty one."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/{COMMITS}")
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+    return read_log(spark, f"{table}/{COMMITS}", COMMIT_SCHEMA)
+
+
 def is_applied(spark: SparkSession, table: str, batch_id: str) -> bool:
     """Whether batch ``batch_id`` is already merged into the table."""
     log = _commits(spark, table)
@@ -107,7 +116,8 @@ def _table_rows(spark: SparkSession, head: Head, keys: Sequence[str], count_col:
 
 
 def _summed(rows: DataFrame, keys: Sequence[str], count_col: str, count_type) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(F.col(count_col).cast("long")).cast(count_type).alias(count_col))
+    total = F.sum(F.col(count_col).cast("long"))
+    return rows.groupBy(*keys).agg(as_count(total, count_type.simpleString()).alias(count_col))
 
 
 def read_count_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -217,6 +227,7 @@ def merge_batches(
     keys: Sequence[str],
     batch_col: str = "batch_id",
     count_col: str = "count",
+    batch_ids: Sequence[str] | None = None,
 ) -> list[str]:
     """Add every batch of ``batches`` not yet applied; return the ids applied now, in order.
 
@@ -227,11 +238,12 @@ def merge_batches(
     one per batch, are then appended as a single file, so after a failure either
     every one of these batches is recorded or none is, and a re-run applies
     exactly the missing ones. ``batches`` is read twice (its ids, then its
-    counts), so an expensive one should be checkpointed first.
+    counts), so an expensive one should be checkpointed first. ``batch_ids`` names the
+    batches to record where some of them may have no row to count.
     """
     pending = pending_batches(spark, table, batches.withColumnRenamed(batch_col, "batch_id"))
     # One row per pending batch: the number of batches, not the data, bounds it.
-    ids = sorted(row["batch_id"] for row in pending.select("batch_id").distinct().collect())
+    ids = sorted(batch_ids or (row["batch_id"] for row in pending.select("batch_id").distinct().collect()))
     if not ids:
         return []
     head = _head(spark, table)

@@ -19,7 +19,7 @@ HEADER_BYTES = 4096
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every archive entry as ``key, donation_id, project_id, donor_city``, duplicates kept."""
     pairs = spark.sparkContext.sequenceFile(path, TEXT_WRITABLE, TEXT_WRITABLE)
-    entries = spark.createDataFrame(pairs, "key STRING, value STRING")
+    entries = spark.createDataFrame(pairs, "key STRING, value STRING", verifySchema=False)
     fields = F.split("value", "\t", -1)
     return entries.select(
         "key", *[F.get(fields, pos).alias(name) for pos, name in enumerate(ARCHIVED_FIELDS)]
@@ -88,7 +88,7 @@ def _file_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def archive_compression(spark: SparkSession, archives: Sequence[str]) -> DataFrame:
-    """One row per archive folder: ``compression`` and ``block_compressed``.
+    """One row per archive folder: ``archive`` (its path), ``compression`` and ``block_compressed``.
 
     The answer comes from each part file's header, read on the executors; only
     the first bytes of a file are read. An archive whose part files disagree
@@ -101,5 +101,5 @@ def archive_compression(spark: SparkSession, archives: Sequence[str]) -> DataFra
     )
     compression = F.when(F.size("kinds") == 1, F.get("kinds", 0)).otherwise(F.lit("MIXED"))
     return per_archive.select(
-        compression.alias("compression"), (compression == F.lit("BLOCK")).alias("block_compressed")
+        "archive", compression.alias("compression"), (compression == F.lit("BLOCK")).alias("block_compressed")
     )

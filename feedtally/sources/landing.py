@@ -8,8 +8,9 @@ so a file delivered twice lands twice, under two arrival times. The folder names
 carry the delivery identity. Two file formats are read:
 
 - **text**: the lines exactly as delivered, plain or compressed.
-- **records**: JSON lines ``{"line_no": ..., "value": ...}`` written by a capture
-  step that keeps each line's number, including lines it captured twice.
+- **records**: text lines ``<line number><tab><line>`` written by a capture step
+  that keeps each line's number, including lines it captured twice. A damaged
+  record without a number is taken as a line whose number is unknown.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from feedtally.session import checkpoint_root
 
-# Declared schemas of the two landing formats, folder levels included.
+# Declared schema of a landing folder, folder levels included.
 TEXT_LANDING_SCHEMA = "value STRING, arrived_us BIGINT, file_name STRING"
-RECORD_LANDING_SCHEMA = "line_no INT, value STRING, arrived_us BIGINT, file_name STRING"
+
+# Longer than any file has existed: a stream takes every file it has not yet seen.
+ANY_AGE = "36500d"
 
 
 def decoded(value: Column) -> Column:
@@ -162,39 +166,60 @@ def read_landed_text_numbered(
 
 def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a record landing folder: ``file_name, arrived_at, line_no, value``."""
-    landed = spark.read.schema(RECORD_LANDING_SCHEMA).json(root)
-    return _with_delivery(landed, "line_no", "value")
+    return _records(spark.read.schema(TEXT_LANDING_SCHEMA).option("lineSep", "\n").text(root))
+
+
+def _records(landed: DataFrame) -> DataFrame:
+    """Cut ``<line number><tab><line>`` records at their first tab."""
+    record = decoded(F.col("value"))
+    number = F.regexp_extract(record, r"^([0-9]{1,9})\t", 1)
+    numbered = number != ""
+    return _with_delivery(
+        landed,
+        F.when(numbered, number.cast("int")).alias("line_no"),
+        F.when(numbered, F.substring(record, F.length(number) + 2, F.length(record))).otherwise(record).alias("value"),
+    )
+
+
+def _stream_reader(
+    spark: SparkSession, max_files_per_trigger: int | None, processed_dir: str | None
+) -> DataStreamReader:
+    """Reader of newly landed files, whatever their modification time.
+
+    Spark by default skips files more than a week older than the newest one. Here it
+    remembers every file it has read instead, one path each on the driver. Where that
+    grows too long, ``processed_dir`` moves files there once they are processed; it
+    must lie outside the landing folder.
+    """
+    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if processed_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", processed_dir)
+    return reader
 
 
 def stream_landed_text(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, processed_dir: str | None = None
 ) -> DataFrame:
     """Streaming read of a text landing folder, oldest files first."""
-    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _stream_reader(spark, max_files_per_trigger, processed_dir)
     return _with_delivery(reader.text(root), decoded(F.col("value")).alias("value"))
 
 
 def stream_landed_text_located(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, processed_dir: str | None = None
 ) -> DataFrame:
     """Streaming read of a text landing folder, keeping each line's file and read split.
 
     Each micro-batch holds whole files, so ``number_located_lines`` can number
     a micro-batch's lines.
     """
-    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _located(reader.text(root))
+    return _located(_stream_reader(spark, max_files_per_trigger, processed_dir).text(root))
 
 
 def stream_landed_records(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, processed_dir: str | None = None
 ) -> DataFrame:
     """Streaming read of a record landing folder, oldest files first."""
-    reader = spark.readStream.schema(RECORD_LANDING_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_delivery(reader.json(root), "line_no", "value")
+    return _records(_stream_reader(spark, max_files_per_trigger, processed_dir).option("lineSep", "\n").text(root))

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedtally.functions.counting import row_count
 from feedtally.operators import counts, donations, events, words
 from feedtally.plans.jobs import OUTCOME, QUARANTINE, ingest_rows
 from feedtally.sinks.archive import write_archive_counting
-from feedtally.sinks.count_table import CountTableWriter, read_count_table
+from feedtally.sinks.count_table import CountTableWriter, read_count_table, read_log
 from feedtally.sources.archive import read_archive
 from feedtally.sources.landing import (
     number_located_lines,
@@ -34,11 +35,21 @@ from feedtally.sources.landing import (
 )
 
 DAILY_COUNT_SCHEMA = "country STRING, date STRING, count INT"
-WORD_COUNT_SCHEMA = "word STRING, count INT"
 ROWS = "rows"
 BATCH = "batch_id"
 
 
+def lasting_batch_id(batch: DataFrame, batch_id: int) -> str:
+    """A micro-batch's name for good: its stream's id and its number.
+
+    Numbers start again at 0 with every new checkpoint folder, so several streams, or
+    one started afresh, would repeat them. The stream's id lies in its checkpoint: it
+    outlives restarts and is new with a new checkpoint.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id:012d}"
+
+
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -53,22 +64,24 @@ def daily_event_counts_stream(
     years: Iterable[int] = events.DEFAULT_YEARS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
+    count_type: str = "int",
 ) -> StreamingQuery:
     """Keep the country/day count table of the chosen years current as feed files land."""
     years = tuple(years)
-    parsed = events.parse_events(stream_landed_text(spark, landing, max_files_per_trigger))
+    parsed = events.parse_events(stream_landed_text(spark, landing, max_files_per_trigger, processed_dir))
     kept = parsed.filter(F.col("reason").isNull() & F.col("year").isin(list(years)))
     writer = CountTableWriter(table, ["country", "date"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch_counts = batch.groupBy("country", "date").agg(F.count(F.lit(1)).cast("int").alias("count"))
-        writer.merge(batch.sparkSession, str(batch_id), batch_counts)
+        batch_counts = batch.groupBy("country", "date").agg(row_count(count_type))
+        writer.merge(batch.sparkSession, lasting_batch_id(batch, batch_id), batch_counts)
 
     return _start(kept.select("country", "date").writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_count_table(spark, table, DAILY_COUNT_SCHEMA)
+def read_daily_counts(spark: SparkSession, table: str, count_type: str = "int") -> DataFrame:
+    return read_count_table(spark, table, f"country STRING, date STRING, count {count_type}")
 
 
 def word_counts_stream(
@@ -78,20 +91,22 @@ def word_counts_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
+    count_type: str = "int",
 ) -> StreamingQuery:
     """Keep the token count table current as free-text files land."""
-    tokens = words.words(stream_landed_text(spark, landing, max_files_per_trigger))
+    tokens = words.words(stream_landed_text(spark, landing, max_files_per_trigger, processed_dir))
     writer = CountTableWriter(table, ["word"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch_counts = batch.groupBy("word").agg(F.count(F.lit(1)).cast("int").alias("count"))
-        writer.merge(batch.sparkSession, str(batch_id), batch_counts)
+        batch_counts = batch.groupBy("word").agg(row_count(count_type))
+        writer.merge(batch.sparkSession, lasting_batch_id(batch, batch_id), batch_counts)
 
     return _start(tokens.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_count_table(spark, table, WORD_COUNT_SCHEMA)
+def read_word_counts(spark: SparkSession, table: str, count_type: str = "int") -> DataFrame:
+    return read_count_table(spark, table, f"word STRING, count {count_type}")
 
 
 def _file_sink(rows: DataFrame, out: str):
@@ -105,9 +120,10 @@ def typed_event_ingest_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
 ) -> StreamingQuery:
     """Append typed events and quarantined lines of newly landed record files to ``out``."""
-    parsed = events.parse_events(stream_landed_records(spark, landing, max_files_per_trigger))
+    parsed = events.parse_events(stream_landed_records(spark, landing, max_files_per_trigger, processed_dir))
     return _start(_file_sink(ingest_rows(parsed), out), checkpoint, available_now)
 
 
@@ -118,21 +134,23 @@ def typed_event_ingest_text_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
 ) -> StreamingQuery:
     """Typed ingest from a landing folder of plain text deliveries, line numbers counted.
 
     A file always lands whole in one micro-batch, so each micro-batch numbers
     its own lines (see ``number_located_lines``). Its rows are written under
-    ``batch_id=<id>/outcome=...`` with dynamic partition overwrite: a micro-batch
-    replayed after a restart replaces its own output instead of adding to it.
+    ``batch_id=<stream and number>/outcome=...`` with dynamic partition overwrite: a
+    micro-batch replayed after a restart replaces its own output instead of adding to
+    it, and other streams may write to the same folder.
     """
-    located = stream_landed_text_located(spark, landing, max_files_per_trigger)
+    located = stream_landed_text_located(spark, landing, max_files_per_trigger, processed_dir)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with pinned_splits(batch.sparkSession):
             rows = ingest_rows(events.parse_events(number_located_lines(batch)))
             (
-                rows.withColumn(BATCH, F.lit(batch_id))
+                rows.withColumn(BATCH, F.lit(lasting_batch_id(batch, batch_id)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BATCH, OUTCOME)
@@ -149,9 +167,10 @@ def event_rejects_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
 ) -> StreamingQuery:
     """Append the feed lines the strict parser rejects to a quarantine folder."""
-    parsed = events.parse_events(stream_landed_records(spark, landing, max_files_per_trigger))
+    parsed = events.parse_events(stream_landed_records(spark, landing, max_files_per_trigger, processed_dir))
     rejected = events.event_rejects(parsed)
     writer = rejected.writeStream.format("parquet").option("path", out)
     return _start(writer, checkpoint, available_now)
@@ -164,9 +183,10 @@ def counts_text_to_parquet_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
 ) -> StreamingQuery:
     """Append typed count rows of newly landed count-table files, and their rejects, to ``out``."""
-    parsed = counts.parse_count_lines(stream_landed_text(spark, landing, max_files_per_trigger))
+    parsed = counts.parse_count_lines(stream_landed_text(spark, landing, max_files_per_trigger, processed_dir))
     valid = F.col("reason").isNull()
     rows = parsed.select(
         "file_name",
@@ -187,16 +207,11 @@ def read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str]
 
 
 ARCHIVE_COMMITS = "_commits"
-ARCHIVE_COMMIT_SCHEMA = "batch_id BIGINT, archive STRING, processed BIGINT, errors BIGINT, written BIGINT"
+ARCHIVE_COMMIT_SCHEMA = "batch_id STRING, archive STRING, processed BIGINT, errors BIGINT, written BIGINT"
 
 
 def _archive_commits(spark: SparkSession, root: str) -> DataFrame | None:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        return spark.read.schema(ARCHIVE_COMMIT_SCHEMA).parquet(f"{root}/{ARCHIVE_COMMITS}")
-    except AnalysisException:
-        return None
+    return read_log(spark, f"{root}/{ARCHIVE_COMMITS}", ARCHIVE_COMMIT_SCHEMA)
 
 
 def donation_ingest_stream(
@@ -206,6 +221,7 @@ def donation_ingest_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    processed_dir: str | None = None,
 ) -> StreamingQuery:
     """Archive the valid donation lines of newly landed files, one archive folder per micro-batch.
 
@@ -213,22 +229,22 @@ def donation_ingest_stream(
     commit row with its processed and error counts; readers only use committed
     folders, and a micro-batch found in the commit log is not written again.
     """
-    lines = stream_landed_text(spark, landing, max_files_per_trigger)
+    lines = stream_landed_text(spark, landing, max_files_per_trigger, processed_dir)
     # Only the first micro-batch of a run can be a replay of one committed
     # before a restart; later ones are new, so the log is not read again.
     replay_checked = []
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        session, name = batch.sparkSession, lasting_batch_id(batch, batch_id)
         if not replay_checked:
             log = _archive_commits(session, root)
-            if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
+            if log is not None and log.filter(F.col("batch_id") == name).limit(1).count():
                 return
-            replay_checked.append(batch_id)
-        target = f"{root}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+            replay_checked.append(name)
+        target = f"{root}/batch-{name}-{uuid.uuid4().hex}"
         processed, errors = write_archive_counting(donations.parse_donations(batch), target)
         commit = session.createDataFrame(
-            [(batch_id, target, processed, errors, processed - errors)],
+            [(name, target, processed, errors, processed - errors)],
             ARCHIVE_COMMIT_SCHEMA,
         )
         commit.coalesce(1).write.mode("append").parquet(f"{root}/{ARCHIVE_COMMITS}")

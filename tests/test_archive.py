@@ -48,8 +48,8 @@ def test_compression_audit_reads_headers(spark, scratch):
         path = f"{scratch}/archive-{len(paths)}"
         archive_donations_job(spark, _lines(spark), path, kind)
         paths.append(path)
-    got = sorted(tuple(r) for r in archive_compression(spark, paths).collect())
-    assert got == [("BLOCK", True), ("NONE", False), ("RECORD", False)]
+    got = {r["archive"].rpartition("/")[2]: tuple(r)[1:] for r in archive_compression(spark, paths).collect()}
+    assert got == {"archive-0": ("BLOCK", True), "archive-1": ("RECORD", False), "archive-2": ("NONE", False)}
 
 
 def test_header_parser_rejects_other_files():
@@ -70,3 +70,14 @@ def test_archive_paths_for_arrow():
     assert arrow_uri("file:///tmp/a") == "file:///tmp/a"
     assert arrow_uri("s3a://bucket/archive/part-00000") == "s3://bucket/archive/part-00000"
     assert arrow_uri("hdfs://nn:8020/archive") == "hdfs://nn:8020/archive"
+
+
+@pytest.mark.parametrize("good, bad", [(2, 2), (0, 8), (0, 0), (3, 0)])
+def test_archived_lines_count_once(spark, scratch, good, bad):
+    """Bad lines fill the first partitions, which PySpark looks into before it saves."""
+    lines = ["bad,line"] * bad + ["d1\tp1\tOslo"] * good
+    table = spark.createDataFrame([(v,) for v in lines], "value STRING").coalesce(1) if not lines else (
+        spark.sparkContext.parallelize([(v,) for v in lines], 4).toDF("value STRING")
+    )
+    summary = archive_donations_job(spark, table, f"{scratch}/archive").first()
+    assert tuple(summary) == (good + bad, bad, good)

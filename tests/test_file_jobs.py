@@ -89,7 +89,7 @@ def test_raw_counts_text_and_chain(spark, scratch):
     logged = sorted(r[0] for r in spark.read.text(f"{scratch}/rejects").collect())
     short = [v for v in FEED_CASES if len(v.rstrip("\t").split("\t")) < 52]
     assert logged == sorted(f"fields\t{v}" for v in short) and len(logged) == 3
-    jobs.counts_text_to_parquet_job(spark, f"{scratch}/text", f"{scratch}/parquet", f"{scratch}/bad")
+    jobs.counts_text_to_parquet_job(spark, f"{scratch}/text", f"{scratch}/parquet")
     parquet = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/parquet").collect())
     assert parquet == sorted(tuple([*line.split("\t")[:2], int(line.split("\t")[2])]) for line in lines)
     for path in glob.glob(f"{scratch}/parquet/*.parquet"):
@@ -98,10 +98,10 @@ def test_raw_counts_text_and_chain(spark, scratch):
 
 def test_counts_text_to_parquet_reports_rejects(spark, scratch):
     folder = _write_files(f"{scratch}/in", {"c.tsv": ["country\tdate\tcount", "US\t20150101\t5", "US\t1e3"]})
-    jobs.counts_text_to_parquet_job(spark, folder, f"{scratch}/out", f"{scratch}/rejects")
-    schema = spark.read.parquet(f"{scratch}/out").schema.simpleString()
+    jobs.counts_text_to_parquet_job(spark, folder, f"{scratch}/out", with_rejects=True)
+    schema = jobs.read_converted_counts(spark, f"{scratch}/out").schema.simpleString()
     assert schema == "struct<country:string,date:string,count:int>"
-    rejects = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect())
+    rejects = sorted(tuple(r) for r in jobs.read_count_quarantine(spark, f"{scratch}/out").collect())
     assert rejects == [("count", "country\tdate\tcount"), ("fields", "US\t1e3")]
 
 
@@ -229,3 +229,19 @@ def test_text_numbering_matches_enumeration(spark, deliveries, split_bytes):
     for r in rows:
         got.setdefault(r["file_name"], []).append((r["line_no"], r["value"]))
     assert {k: sorted(v) for k, v in got.items()} == expected
+
+
+def test_words_with_unusual_line_separators(spark, scratch):
+    words = ["a\x85b", "c d", "e f"]
+    folder = _write_files(f"{scratch}/in", {"t.txt": [" ".join(words)]})
+    jobs.word_counts_text_job(spark, folder, f"{scratch}/out", count_type="bigint")
+    assert sorted(map(tuple, jobs.read_word_counts_text(spark, f"{scratch}/out").collect())) == [(w, 1) for w in words]
+
+
+def test_raw_counts_of_one_year(spark, scratch):
+    feed = _write_files(f"{scratch}/feed", {"a.tsv": FEED_CASES})
+    for rejects in (None, f"{scratch}/rejects"):
+        out = f"{scratch}/one-{bool(rejects)}"
+        jobs.raw_daily_event_counts_text_job(spark, feed, out, rejects, year="2014")
+        lines = [r[0] for r in spark.read.text(out).collect()]
+        assert lines and all("\t2014" in line for line in lines)

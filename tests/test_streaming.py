@@ -5,9 +5,10 @@ from __future__ import annotations
 import collections
 import datetime
 import gzip
-import json
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day
@@ -26,7 +27,7 @@ def _land(root: str, arrived_us: int, name: str, lines: list[str], records: bool
     folder = f"{root}/arrived_us={arrived_us}/file_name={name}"
     os.makedirs(folder, exist_ok=True)
     if records:
-        body = "".join(json.dumps({"line_no": i + 1, "value": v}) + "\n" for i, v in enumerate(lines))
+        body = "".join(f"{i + 1}\t{v}\n" for i, v in enumerate(lines))
     else:
         body = "".join(v + "\n" for v in lines)
     with gzip.open(f"{folder}/part-0.gz", "wt", encoding="utf-8") as out:
@@ -187,3 +188,78 @@ def test_daily_counts_and_count_rows_streams(spark, scratch):
     assert sorted(tuple(r) for r in rows) == [("US", "20150101", 3), ("US", "20150101", 3)]
     bad = streams.read_outcome(spark, out, "quarantine", ["reason", "value"]).collect()
     assert [tuple(r) for r in bad] == [("count", "country\tdate\tcount")]
+
+
+def test_streams_read_old_files(spark, scratch):
+    """A file landed late with an old modification time counts like any other."""
+    landing, table, ck = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck"
+    _land(landing, 1, "a.txt", ["new"])
+    streams.word_counts_stream(spark, landing, table, ck).awaitTermination()
+    _land(landing, 2, "b.txt", ["old"])
+    month_ago = time.time() - 30 * 86_400
+    os.utime(f"{landing}/arrived_us=2/file_name=b.txt/part-0.gz", (month_ago, month_ago))
+    streams.word_counts_stream(spark, landing, table, ck).awaitTermination()
+    assert dict(tuple(r) for r in streams.read_word_counts(spark, table).collect()) == {"new": 1, "old": 1}
+
+
+def test_two_streams_feed_one_output(spark, scratch):
+    """Both start at micro-batch 0; neither takes the other's for its own."""
+    for stream in ("one", "two"):
+        _land(f"{scratch}/{stream}", 1, "f", [*FEED_CASES, "d1\tp1\tOslo"])
+        for job, out in (
+            (streams.word_counts_stream, "words"),
+            (streams.donation_ingest_stream, "donations"),
+            (streams.typed_event_ingest_text_stream, "events"),
+        ):
+            for _ in range(2):
+                job(spark, f"{scratch}/{stream}", f"{scratch}/{out}", f"{scratch}/ck-{stream}-{out}").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/events").count() == 2 * (len(FEED_CASES) + 1)
+    assert streams.donation_ingest_totals(spark, f"{scratch}/donations").first()["processed"] == 2 * (len(FEED_CASES) + 1)
+    assert streams.read_word_counts(spark, f"{scratch}/words").filter("word = 'Oslo'").first()["count"] == 2
+
+
+def test_damaged_records_are_quarantined_with_their_text(spark, scratch):
+    """Made-up capture records, two of them cut short; the job restarts in between."""
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/rejects", f"{scratch}/ck"
+    for arrived, records in ((1, ["7\tshort line", "12"]), (2, ["no number\there", f"3\t{FEED_CASES[0]}"])):
+        folder = f"{landing}/arrived_us={arrived}/file_name=e.tsv"
+        os.makedirs(folder)
+        with open(f"{folder}/part-0", "w", encoding="utf-8") as file:
+            file.write("\n".join(records))
+        streams.event_rejects_stream(spark, landing, out, ck).awaitTermination()
+    rows = spark.read.parquet(out).select("line_no", "value").collect()
+    assert sorted(map(tuple, rows), key=str) == [(7, "short line"), (None, "12"), (None, "no number\there")]
+
+
+def test_merge_waits_for_the_end_of_a_day(spark, scratch):
+    """Two deliveries of one day, with a merge attempted between them, both count."""
+    table, start = f"{scratch}/table", 1_420_070_400_000_000
+
+    def delivered(*hours: int):
+        rows = [(f"f{h}", start + h * 3_600_000_000, 1, _feed_line("20150101", "2015", "US", "x")) for h in hours]
+        return spark.createDataFrame(rows, "file_name STRING, us LONG, line_no INT, value STRING").select(
+            "file_name", F.timestamp_micros("us").alias("arrived_at"), "line_no", "value"
+        )
+
+    assert merge_deliveries_by_day(spark, delivered(1), table, before=datetime.date(2015, 1, 1)) == []
+    assert merge_deliveries_by_day(spark, delivered(1, 20), table, before=datetime.date(2015, 1, 2)) == ["2015-01-01"]
+    assert streams.read_daily_counts(spark, table).first()["count"] == 2
+
+
+def test_counts_beyond_32_bits(spark, scratch):
+    """Refused as int whether or not casts are checked, kept as bigint."""
+    half = (1 << 31) - 1
+    for count_type in ("int", "bigint"):
+        for checked in ("true", "false"):
+            table = f"{scratch}/{count_type}-{checked}"
+            batch = spark.createDataFrame([("a", half), ("a", half)], f"word STRING, count {count_type}")
+            spark.conf.set("spark.sql.ansi.enabled", checked)
+            try:
+                if count_type == "int":
+                    with pytest.raises(Exception, match="does not fit into int"):
+                        merge_counts(spark, table, "b", batch, ["word"])
+                else:
+                    merge_counts(spark, table, "b", batch, ["word"])
+                    assert streams.read_word_counts(spark, table, "bigint").first()["count"] == 2 * half
+            finally:
+                spark.conf.unset("spark.sql.ansi.enabled")
