@@ -87,3 +87,14 @@ def exact_duplicates(
             "text_sha256",
         )
     )
+
+
+EXACT_DUPLICATES_SQL = """
+WITH texts AS (
+  SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
+  FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM texts WINDOW same AS (PARTITION BY content)
+"""

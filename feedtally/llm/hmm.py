@@ -7,7 +7,7 @@ scaled forward recursion over all its words and the end token, without approxima
 
 So that the trained tables stay small however many words a corpus has, states emit word
 classes. A word that makes up at least ``min_share`` of the training tokens (at most
-``1 / min_share`` words can) is a class of its own. Rarer words share ``N_TAILS`` classes
+``1 / min_share`` words can), and that was seen ``MIN_COUNT`` times, is a class of its own. Rarer words share ``N_TAILS`` classes
 by their last three bytes, and a word's chance within its class follows its count in the
 whole training corpus, half a count being left for unseen words. Those counts stay
 distributed: rare words are joined to them.
@@ -36,6 +36,10 @@ from feedtally.llm.common import saved
 STATES = 8
 ITERATIONS = 4
 MIN_SHARE = 1e-6
+MIN_COUNT = 20
+#: How many occurrences of a class, spread over the states as all words are, are added
+#: to those that training saw.
+SPREAD_COUNT = 1.0
 N_TAILS = 4096
 TAIL_BYTES = 3
 
@@ -151,7 +155,7 @@ def train_hmm(
     )
     totals = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     n_tokens, n_words = totals["tokens"] or 0, totals["words"]
-    frequent = (F.col("n") >= max(1.0, min_share * n_tokens)) | (F.col("word") == F.lit(END))
+    frequent = (F.col("n") >= max(MIN_COUNT, min_share * n_tokens)) | (F.col("word") == F.lit(END))
     own = counts.filter(frequent).orderBy("word").toPandas()
     classes = WordClasses({bytes(word): i for i, word in enumerate(own["word"])})
     own_counts = own["n"].to_numpy(float)
@@ -182,7 +186,9 @@ def train_hmm(
         sums = np.zeros((len(emit) + states + 1, states))
         sums[summed["row"].to_numpy()] = summed[columns].to_numpy()
         shared.unpersist()
-        emit = sums[: len(emit)] + usual
+        seen = sums[: len(emit)]
+        spread = seen + SPREAD_COUNT * seen.sum(axis=0) / seen.sum()
+        emit = usual * spread / spread.sum(axis=1, keepdims=True)
         emit /= emit.sum(axis=0)
         move = sums[len(emit) : -1] + 1 / states
         move /= move.sum(axis=1, keepdims=True)
