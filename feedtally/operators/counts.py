@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.fields import parse_int, trim_field, with_fields
+from feedtally.functions.fields import dash_day, parse_int, trim_field, with_fields
 from feedtally.operators.sql_text import fields, integer, trimmed
 
 MIN_COUNT_FIELDS = 3
@@ -62,6 +62,41 @@ def count_totals(parsed: DataFrame) -> DataFrame:
     )
 
 
+def table_reconciliation(parsed_counts: DataFrame, event_counts: DataFrame) -> DataFrame:
+    """Where the count tables and fresh event counts disagree.
+
+    ``event_counts`` has ``country``, ``date`` (dashed) and ``count``. One row per
+    country and date whose two totals differ; a total is NULL where its side has no
+    line, and NULL differs from 0. A table's date of eight digits is dashed first.
+    """
+    date = F.when(F.col("date").rlike("^[0-9]{8}$"), dash_day(F.col("date"))).otherwise(F.col("date"))
+    tables = count_totals(parsed_counts.withColumn("date", date)).select(
+        "country", "date", F.col("total").alias("table_count")
+    )
+    feed = event_counts.select("country", "date", F.col("count").cast("long").alias("feed_count"))
+    differing = ~F.col("feed_count").eqNullSafe(F.col("table_count"))
+    return feed.join(tables, ["country", "date"], "full").filter(differing).select(
+        "country", "date", "feed_count", "table_count"
+    )
+
+
+def table_conflicts(parsed: DataFrame) -> DataFrame:
+    """Keys whose totals disagree between deliveries of one day's count table.
+
+    ``parsed`` also has ``table_day``. Capture copies of a line count once. Within a
+    delivery a key's partial counts add up. One row per (table_day, country, date) that
+    at least two deliveries hold with different totals.
+    """
+    valid = parsed.filter(F.col("reason").isNull())
+    lines = valid.select(*PROVENANCE, "table_day", "country", "date", F.col("count").cast("long").alias("count")).distinct()
+    totals = lines.groupBy("file_name", "arrived_at", "table_day", "country", "date").agg(F.sum("count").alias("total"))
+    return (
+        totals.groupBy("table_day", "country", "date")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.min("total").alias("lowest"), F.max("total").alias("highest"))
+        .filter("lowest < highest")
+    )
+
+
 _PARSED_COUNTS_SQL = f"""
 WITH split AS (
   SELECT file_name, arrived_at, line_no, value, {fields('value')} AS f FROM count_lines
@@ -87,3 +122,14 @@ COUNT_TABLE_TOTALS_SQL = _PARSED_COUNTS_SQL + """
 SELECT country, date, sum(CAST(count AS BIGINT)) AS total, count(*) AS lines
 FROM checked WHERE reason IS NULL GROUP BY country, date
 """
+
+COUNT_TABLE_CONFLICTS_SQL = _PARSED_COUNTS_SQL.replace(
+    "FROM count_lines", "FROM (SELECT DISTINCT ON (file_name, arrived_at, line_no) * FROM count_loads)"
+).replace("SELECT file_name,", "SELECT table_day, file_name,", 1) + """
+, totals AS (
+  SELECT table_day, country, date, file_name, arrived_at, CAST(sum(count) AS BIGINT) AS total
+  FROM checked WHERE reason IS NULL GROUP BY ALL
+)
+SELECT table_day, country, date, count(*) AS deliveries, min(total) AS lowest, max(total) AS highest
+FROM totals GROUP BY table_day, country, date HAVING min(total) <> max(total)
+"""

@@ -66,6 +66,22 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of each file's latest delivery, each line number once.
+
+    Earlier deliveries go as a whole, also lines that the latest lacks. Nothing is parsed.
+    """
+    latest = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    kept = lines.join(latest, ["file_name", "arrived_at"], "left_semi")
+    return kept.groupBy("file_name", "line_no", "arrived_at").agg(F.any_value("value").alias("value"))
+
+
+LATEST_DELIVERIES_SQL = """
+SELECT DISTINCT file_name, line_no, arrived_at, value FROM feed_lines
+QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY file_name)
+"""
+
+
 # The line tables a data folder holds, audited together by DELIVERY_REDELIVERIES_SQL.
 LINE_TABLES = ("feed_lines", "count_lines", "text_lines", "donation_lines")
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.counting import row_count
@@ -138,11 +138,22 @@ def daily_counts(
     return _count_by_day(_valid(parsed).filter(_in_years(years)), "date", count_type)
 
 
+def all_daily_counts(parsed: DataFrame) -> DataFrame:
+    """Strictly valid events of all years, counted per country and dashed day as 64-bit numbers."""
+    return _count_by_day(_valid(parsed), "date", "bigint")
+
+
 def raw_daily_counts(parsed: DataFrame, count_type: str = "int") -> DataFrame:
     """Leniently accepted lines of all years, counted per country and day as written."""
     return _count_by_day(parsed.filter("lenient"), "day", count_type)
 
 
+def yearly_counts(parsed: DataFrame) -> DataFrame:
+    """Lenient daily counts apart by year text: ``year, country, date, count``."""
+    kept = parsed.filter("lenient").groupBy(F.col("year_text").alias("year"), "country", F.col("day").alias("date"))
+    return kept.agg(row_count("bigint"))
+
+
 def one_year_daily_counts(
     parsed: DataFrame, year_text: str = DEFAULT_ONE_YEAR, count_type: str = "int"
 ) -> DataFrame:
@@ -193,6 +204,29 @@ def publication_lag_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def country_event_trend(parsed: DataFrame) -> DataFrame:
+    """Each country's daily events beside those of the seven days before.
+
+    Valid events of all years whose dashed day is a calendar day. Days without events
+    have no row and add nothing to ``week_before``. Counting comes first, so the window
+    holds one row per day of a country, however many events the country has.
+    """
+    dashed = F.col("date")
+    written = dashed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & (dashed >= "0001")
+    day = F.when(written, F.try_to_date(dashed, "yyyy-MM-dd"))
+    counted = (
+        _valid(parsed)
+        .select("country", "date", F.unix_date(day).alias("_day"))
+        .filter(F.col("_day").isNotNull())
+        .groupBy("country", "date", "_day")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    week = Window.partitionBy("country").orderBy("_day").rangeBetween(-7, -1)
+    return counted.select(
+        "country", "date", "count", F.coalesce(F.sum("count").over(week), F.lit(0)).alias("week_before")
+    )
+
+
 def load_summary(parsed: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """One row: lines, lenient_accepted, valid, rejected and in_years.
 
@@ -279,6 +313,24 @@ WITH split AS (
 )
 """
 
+COUNTRY_EVENT_TREND_SQL = _PARSED_FEED_SQL + """
+, days AS (
+  SELECT country, dashed AS date, CAST(try_strptime(dashed, '%Y-%m-%d') AS DATE) AS day, count(*) AS count
+  FROM parsed
+  WHERE reason IS NULL AND regexp_full_match(dashed, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND dashed >= '0001'
+  GROUP BY country, dashed
+)
+SELECT country, date, count,
+       CAST(coalesce((SELECT sum(count) FROM days b WHERE b.country = a.country
+                      AND b.day BETWEEN a.day - 7 AND a.day - 1), 0) AS BIGINT) AS week_before
+FROM days a WHERE day IS NOT NULL
+"""
+
+YEARLY_EVENT_TABLES_SQL = _PARSED_FEED_SQL + """
+SELECT year_text AS year, country || chr(9) || day || chr(9) || CAST(count(*) AS VARCHAR) AS value
+FROM parsed WHERE lenient GROUP BY year_text, country, day
+"""
+
 DAILY_EVENT_COUNTS_SQL = _PARSED_FEED_SQL + """
 SELECT country, dashed AS date, CAST(count(*) AS INTEGER) AS count
 FROM parsed WHERE reason IS NULL AND year IN (2015, 2016)

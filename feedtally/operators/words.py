@@ -31,6 +31,19 @@ def words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     return lines.select(F.explode(tokens(F.col(text_col))).alias("word"))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """For each token, the deliveries and lines that hold it.
+
+    One row per token and delivery: ``lines``, the numbers of the lines it occurs on,
+    each once and ascending, and ``count``, all its occurrences there. Occurrences are
+    counted per line first, so a list never holds more than one delivery's lines.
+    """
+    per_line = word_occurrences(lines).groupBy("word", *PROVENANCE).agg(F.count(F.lit(1)).alias("count"))
+    return per_line.groupBy("word", "file_name", "arrived_at").agg(
+        F.sort_array(F.collect_list("line_no")).alias("lines"), F.sum("count").alias("count")
+    )
+
+
 def word_counts(lines: DataFrame, text_col: str = "value", count_type: str = "int") -> DataFrame:
     """Occurrences per distinct token.
 
@@ -84,6 +97,12 @@ WORD_COUNTS_SQL = _TOKENS_SQL + """
 SELECT word, CAST(count(*) AS INTEGER) AS count FROM toks GROUP BY word
 """
 
+WORD_INDEX_SQL = """
+SELECT word, file_name, arrived_at, list(DISTINCT line_no ORDER BY line_no) AS lines, count(*) AS count
+FROM (SELECT *, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word, file_name, arrived_at
+"""
+
 TOP_WORDS_SQL = _TOKENS_SQL + """
 , counted AS (SELECT word, CAST(count(*) AS INTEGER) AS count FROM toks GROUP BY word)
 SELECT CAST(row_number() OVER (ORDER BY count DESC, encode(word) ASC) AS INTEGER) AS rank, word, count

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from feedtally.plans import archive_jobs, jobs, merge, reports
 from feedtally.sources.archive import archive_compression
-from feedtally.sources.landing import read_landed_text, read_text_lines
+from feedtally.sources.landing import pinned_splits, read_landed_text, read_landed_text_numbered, read_text_lines
 from feedtally.streaming import jobs as streams
 
 
@@ -61,6 +61,21 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("output")
     cmd.add_argument("--files", type=int)
 
+    cmd = commands.add_parser("yearly-counts", help="feed text -> one text table of lenient counts per year")
+    cmd.add_argument("input")
+    cmd.add_argument("output")
+    cmd.add_argument("--rejects")
+    cmd.add_argument("--year", help="write only this year text's table")
+
+    cmd = commands.add_parser("word-index", help="text landing folder -> index of words by file and line")
+    cmd.add_argument("landing")
+    cmd.add_argument("output")
+    cmd.add_argument("--files", type=int, default=jobs.DEFAULT_OUTPUT_FILES)
+
+    cmd = commands.add_parser("compact-feed", help="text landing folder -> each file's latest delivery, few large files")
+    cmd.add_argument("landing")
+    cmd.add_argument("output")
+
     cmd = commands.add_parser("typed-ingest", help="landing folder -> typed events + quarantine")
     cmd.add_argument("landing")
     cmd.add_argument("output")
@@ -122,6 +137,9 @@ REPORTS = {
     "event-reject-summary": reports.event_reject_summary,
     "event-counts-by-publication-lag": reports.event_counts_by_publication_lag,
     "delivery-redeliveries": reports.delivery_redeliveries,
+    "country-event-trend": reports.country_event_trend,
+    "count-table-reconciliation": reports.count_table_reconciliation,
+    "count-table-conflicts": reports.count_table_conflicts,
     "count-line-rejects": reports.count_line_rejects,
     "count-table-totals": reports.count_table_totals,
     "count-rows": reports.count_rows,
@@ -161,6 +179,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.raw_counts_to_parquet_chain(spark, args.input, args.text_output, args.output)
     elif command == "word-counts":
         jobs.word_counts_text_job(spark, args.input, args.output, args.files)
+    elif command == "yearly-counts":
+        jobs.yearly_event_tables_job(spark, args.input, args.output, args.rejects, args.year)
+    elif command == "word-index":
+        with pinned_splits(spark):
+            jobs.word_index_job(read_landed_text_numbered(spark, args.landing), args.output, args.files)
+    elif command == "compact-feed":
+        with pinned_splits(spark):
+            jobs.feed_compaction_job(read_landed_text_numbered(spark, args.landing), args.output)
     elif command == "typed-ingest":
         jobs.typed_event_ingest_job(spark, args.landing, args.output, args.format)
     elif command == "archive-donations":

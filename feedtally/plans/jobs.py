@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.text import tab_join
-from feedtally.operators import counts, events, words
+from feedtally.operators import counts, deliveries, events, words
 from feedtally.sinks.files import as_tab_lines, laid_out, write_parquet, write_text
 from feedtally.sources.landing import (
     pinned_splits,
@@ -283,3 +283,51 @@ def read_ingest_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
     """The quarantine of an ingest run: rejected lines with their reason."""
     table = spark.read.parquet(out_path)
     return table.filter(F.col(OUTCOME) == QUARANTINE).select(*events.PROVENANCE, "reason", "value")
+
+
+def word_index_job(lines: DataFrame, out_path: str, n_files: int = DEFAULT_OUTPUT_FILES) -> None:
+    """Write the word index of text lines, arranged by word: a look-up reads one file's few row groups."""
+    index = words.word_index(lines)
+    index.repartitionByRange(n_files, "word").sortWithinPartitions("word", "file_name").write.mode(
+        "errorifexists"
+    ).parquet(out_path)
+
+
+def feed_compaction_job(lines: DataFrame, out_path: str, file_bytes: int = 512 * 1024 * 1024) -> None:
+    """Rewrite feed lines as one Parquet table of each file's latest delivery, in few large files.
+
+    Spark sizes the files by ``file_bytes`` of shuffled data. The write is committed as a
+    whole, so a failed run leaves no partial output.
+    """
+    with session_conf(lines.sparkSession, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes)}):
+        compacted = deliveries.latest_deliveries(lines).hint("rebalance")
+        compacted.sortWithinPartitions("file_name", "line_no").write.mode("errorifexists").parquet(out_path)
+
+
+# Folder names can't be empty, but a year text can.
+YEAR_FOLDER = "year-"
+
+
+def yearly_event_tables_job(
+    spark: SparkSession, feed_path: str, out_path: str, rejects_path: str | None = None, year: str | None = None
+) -> None:
+    """Lenient daily counts as one plain text table for each year text, or for ``year`` alone.
+
+    Tables lie under ``table=year-<year text>``; their lines are country, tab, day as
+    written, tab, count. Lines with fewer than 52 fields go to ``rejects_path``. Where
+    both are asked for, the feed is read twice rather than kept in memory.
+    """
+    parsed = events.parse_events(read_text_lines(spark, feed_path))
+    counted = events.yearly_counts(parsed if year is None else parsed.filter(F.col("year_text") == year))
+    table = F.concat(F.lit(YEAR_FOLDER), "year").alias("table")
+    lines = counted.select(table, tab_join("country", "date", F.col("count").cast("string")).alias("value"))
+    lines.write.mode("errorifexists").partitionBy("table").text(out_path)
+    if rejects_path:
+        rejected = parsed.filter(~F.col("lenient"))
+        write_text(rejected.select(tab_join(F.lit(events.REJECT_FIELDS), "value").alias("value")), rejects_path)
+
+
+def read_yearly_event_tables(spark: SparkSession, path: str) -> DataFrame:
+    """``year`` and ``value`` (the line) of every yearly table."""
+    tables = spark.read.schema("value STRING, table STRING").text(path)
+    return tables.select(F.substring("table", len(YEAR_FOLDER) + 1, 1 << 30).alias("year"), "value")

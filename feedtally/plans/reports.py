@@ -199,3 +199,37 @@ def donations_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def donation_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Donation ids whose valid lines carry more than one (project, city) version."""
     return donations.donation_id_collisions(_donations(spark, data_dir))
+
+
+# Checks across tables
+
+
+def country_event_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events of each country beside its seven days before, to spot unusual days."""
+    return events.country_event_trend(_feed(spark, data_dir))
+
+
+def count_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries and dates on which the count tables disagree with the feed."""
+    fresh = events.all_daily_counts(_feed(spark, data_dir))
+    return counts.table_reconciliation(_counts(spark, data_dir), fresh)
+
+
+def count_table_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose counts disagree between deliveries of one day's table."""
+    return counts.table_conflicts(counts.parse_count_lines(read_table(spark, data_dir, "count_loads")))
+
+
+COUNT_TABLE_RECONCILIATION_SQL = f"""
+WITH feed AS (
+  SELECT country, date, count(*) AS feed_count FROM ({events.TYPED_EVENTS_SQL}) GROUP BY country, date
+), dashed AS (
+  SELECT country, count, CASE WHEN regexp_full_match(date, '[0-9]{{8}}')
+    THEN substring(date, 1, 4) || '-' || substring(date, 5, 2) || '-' || substring(date, 7, 2) ELSE date END AS date
+  FROM ({counts.COUNTS_TEXT_TO_PARQUET_SQL})
+), tables AS (
+  SELECT country, date, CAST(sum(count) AS BIGINT) AS table_count FROM dashed GROUP BY country, date
+)
+SELECT country, date, feed_count, table_count FROM feed FULL JOIN tables USING (country, date)
+WHERE feed_count IS DISTINCT FROM table_count
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-LINE_TABLES = ["feed_lines", "count_lines", "text_lines", "donation_lines", "documents"]
+LINE_TABLES = ["feed_lines", "count_lines", "text_lines", "donation_lines", "count_loads", "documents"]
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -40,6 +40,8 @@ def duckdb_rows(sql: str, data_dir: str, tables=LINE_TABLES) -> tuple[list[str],
 def _norm(value):
     if isinstance(value, float) and math.isnan(value):
         return "nan"
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 

@@ -41,3 +41,14 @@ def test_typed_ingest_command_reads_text_landings(spark, scratch):
     quarantine = jobs.read_ingest_quarantine(spark, f"{scratch}/out")
     assert typed.count() + quarantine.count() == len(FEED_CASES)
     assert sorted(r["line_no"] for r in quarantine.collect()) == [8, 10, 12, 15, 18, 20]
+
+
+def test_landing_commands(spark, scratch):
+    """Two deliveries of one file: the index holds both, the compacted feed only the later."""
+    for arrived, lines in ((5, ["a b", "b"]), (6, ["b c"])):
+        _write_files(f"{scratch}/landing/arrived_us={arrived}/file_name=t", {"part-0": lines})
+    for command in ("word-index", "compact-feed"):
+        cli.run(spark, cli._parser().parse_args([command, f"{scratch}/landing", f"{scratch}/{command}"]))
+    index = {(r["word"], r["count"], *r["lines"]) for r in spark.read.parquet(f"{scratch}/word-index").collect()}
+    assert index == {("a", 1, 1), ("b", 2, 1, 2), ("b", 1, 1), ("c", 1, 1)}
+    assert [r["value"] for r in spark.read.parquet(f"{scratch}/compact-feed").collect()] == ["b c"]

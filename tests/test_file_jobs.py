@@ -13,7 +13,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from feedtally.operators import deliveries, events, words
 from feedtally.plans import jobs
+from feedtally.sources.tables import read_line_table
+from tests.helpers import assert_same_bag, duckdb_rows, spark_rows
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
 
@@ -232,10 +235,10 @@ def test_text_numbering_matches_enumeration(spark, deliveries, split_bytes):
 
 
 def test_words_with_unusual_line_separators(spark, scratch):
-    words = ["a\x85b", "c d", "e f"]
-    folder = _write_files(f"{scratch}/in", {"t.txt": [" ".join(words)]})
+    tokens = ["a\x85b", "c d", "e f"]
+    folder = _write_files(f"{scratch}/in", {"t.txt": [" ".join(tokens)]})
     jobs.word_counts_text_job(spark, folder, f"{scratch}/out", count_type="bigint")
-    assert sorted(map(tuple, jobs.read_word_counts_text(spark, f"{scratch}/out").collect())) == [(w, 1) for w in words]
+    assert sorted(map(tuple, jobs.read_word_counts_text(spark, f"{scratch}/out").collect())) == [(w, 1) for w in tokens]
 
 
 def test_raw_counts_of_one_year(spark, scratch):
@@ -245,3 +248,24 @@ def test_raw_counts_of_one_year(spark, scratch):
         jobs.raw_daily_event_counts_text_job(spark, feed, out, rejects, year="2014")
         lines = [r[0] for r in spark.read.text(out).collect()]
         assert lines and all("\t2014" in line for line in lines)
+
+
+def test_table_jobs_equal_sql(spark, data_root, scratch):
+    """The word index, the compacted feed and the yearly tables, read back from storage."""
+    data_dir = f"{data_root}/odd"
+    feed = read_line_table(spark, data_dir, "feed_lines")
+    jobs.word_index_job(read_line_table(spark, data_dir, "text_lines"), f"{scratch}/index")
+    jobs.feed_compaction_job(feed, f"{scratch}/feed")
+    feed.select("value").write.text(f"{scratch}/text")
+    jobs.yearly_event_tables_job(spark, f"{scratch}/text", f"{scratch}/years", f"{scratch}/rejects")
+    for found, sql in (
+        (spark.read.parquet(f"{scratch}/index"), words.WORD_INDEX_SQL),
+        (spark.read.parquet(f"{scratch}/feed"), deliveries.LATEST_DELIVERIES_SQL),
+        (jobs.read_yearly_event_tables(spark, f"{scratch}/years"), events.YEARLY_EVENT_TABLES_SQL),
+    ):
+        columns, expected = duckdb_rows(sql, data_dir)
+        assert found.columns == columns
+        assert_same_bag(spark_rows(found), expected)
+    assert len(glob.glob(f"{scratch}/feed/*.parquet")) == 1
+    jobs.yearly_event_tables_job(spark, f"{scratch}/text", f"{scratch}/one", year="2014")
+    assert {r["year"] for r in jobs.read_yearly_event_tables(spark, f"{scratch}/one").collect()} == {"2014"}

@@ -22,6 +22,9 @@ CASES = [
     (reports.event_reject_summary, events.EVENT_REJECT_SUMMARY_SQL),
     (reports.event_counts_by_publication_lag, events.EVENT_COUNTS_BY_PUBLICATION_LAG_SQL),
     (reports.delivery_redeliveries, deliveries.DELIVERY_REDELIVERIES_SQL),
+    (reports.country_event_trend, events.COUNTRY_EVENT_TREND_SQL),
+    (reports.count_table_reconciliation, reports.COUNT_TABLE_RECONCILIATION_SQL),
+    (reports.count_table_conflicts, counts.COUNT_TABLE_CONFLICTS_SQL),
     (reports.count_rows, counts.COUNTS_TEXT_TO_PARQUET_SQL),
     (reports.count_line_rejects, counts.COUNT_LINE_REJECTS_SQL),
     (reports.count_table_totals, counts.COUNT_TABLE_TOTALS_SQL),
