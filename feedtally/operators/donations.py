@@ -122,6 +122,12 @@ DONATION_RECORDS_SQL = _PARSED_DONATIONS_SQL + """
 SELECT donation_id, project_id, donor_city FROM parsed WHERE valid
 """
 
+DONATION_TABLE_SQL = _PARSED_DONATIONS_SQL + """
+SELECT DISTINCT donation_id, project_id, donor_city, arrived_at FROM parsed WHERE valid AND donation_id <> ''
+QUALIFY (arrived_at, encode(file_name), line_no)
+        = max((arrived_at, encode(file_name), line_no)) OVER (PARTITION BY donation_id)
+"""
+
 DONATION_LOAD_SUMMARY_SQL = _PARSED_DONATIONS_SQL + """
 SELECT count(*) AS processed, count(*) FILTER (WHERE NOT valid) AS errors FROM parsed
 """

@@ -98,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("table")
     cmd.add_argument("--before", type=dt.date.fromisoformat, help="merge days earlier than this one; default: today (UTC)")
 
+    cmd = commands.add_parser("merge-donations", help="text landing folder -> newest version of each donation")
+    cmd.add_argument("landing")
+    cmd.add_argument("table")
+    cmd.add_argument("--quarantine", help="append lines that name no donation there")
+
     cmd = commands.add_parser("report", help="table report over a folder of line tables -> Parquet")
     cmd.add_argument("name", choices=sorted(REPORTS))
     cmd.add_argument("data_dir", help="folder holding <table>.parquet line tables")
@@ -202,6 +207,9 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             print(json.dumps(row.asDict()))
     elif command == "report":
         REPORTS[args.name](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
+    elif command == "merge-donations":
+        with pinned_splits(spark):
+            merge.merge_donations(spark, read_landed_text_numbered(spark, args.landing), args.table, args.quarantine)
     elif command == "merge-daily":
         applied = merge.merge_deliveries_by_day(spark, read_landed_text(spark, args.landing), args.table, before=args.before)
         print(json.dumps({"applied": applied}))

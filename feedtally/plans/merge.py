@@ -1,4 +1,4 @@
-"""Incremental upsert of daily feed deliveries into a standing country/day count table."""
+"""Incremental upserts: daily feed deliveries into a count table, donation exports into a donation table."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.functions.counting import row_count
-from feedtally.operators import events
+from feedtally.operators import donations, events
 from feedtally.session import checkpoint_root
 from feedtally.sinks.count_table import merge_batches, merge_counts, pending_batches
+from feedtally.sinks.version_table import merge_versions
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -80,3 +81,18 @@ def merge_deliveries_by_day(
     per_day = kept.groupBy(day.alias("batch_id"), "country", "date").agg(row_count(count_type)).checkpoint(eager=True)
     merge_batches(spark, table, per_day, ["country", "date"], batch_ids=days)
     return days
+
+
+def merge_donations(spark: SparkSession, lines: DataFrame, table: str, quarantine: str | None = None) -> None:
+    """Upsert the donations of newly delivered lines into ``table``, the newest version of each.
+
+    The newest line of a donation id is that with the latest arrival, then the greatest
+    file name, then the greatest line number; its empty fields replace older values too.
+    Lines that name no donation are appended to ``quarantine``.
+    """
+    parsed = donations.parse_donations(lines)
+    named = F.col("valid") & (F.col("donation_id") != "")
+    rows = parsed.filter(named).select(*donations.DONATION_COLUMNS, *donations.PROVENANCE)
+    merge_versions(spark, table, rows, "donation_id", ["arrived_at", "file_name", "line_no"])
+    if quarantine:
+        parsed.filter(~named).select(*donations.PROVENANCE, "value").write.mode("append").parquet(quarantine)

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day
+from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day, merge_donations
 from feedtally.sinks.count_table import (
     CountTableWriter,
     is_applied,
@@ -19,6 +19,7 @@ from feedtally.sinks.count_table import (
     pending_batches,
     read_count_table,
 )
+from feedtally.sinks.version_table import read_version_table
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
@@ -263,3 +264,21 @@ def test_counts_beyond_32_bits(spark, scratch):
                     assert streams.read_word_counts(spark, table, "bigint").first()["count"] == 2 * half
             finally:
                 spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_donation_merge_keeps_newest_versions(spark, scratch):
+    """Made-up donation lines; batches may come again, or in another order."""
+    rows = [
+        ("a", 1, 1, "d1\tp1\tOslo"), ("a", 1, 2, "d2\tp1\tRome"), ("a", 1, 3, "\tp\tc"), ("b", 1, 1, "d1\tp2\tBern"),
+        ("a", 2, 1, "d2\t\tLima"), ("a", 2, 2, "d3,p"), ("a", 2, 3, "d3\tp3\tKyiv"), ("a", 2, 4, "d3\tp4\tKyiv"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name STRING, us LONG, line_no INT, value STRING").withColumn(
+        "arrived_at", F.timestamp_micros("us")
+    )
+    expected = {("d1", "p2", "Bern"), ("d2", "", "Lima"), ("d3", "p4", "Kyiv")}
+    for name, batches in (("ordered", (1, 2)), ("mixed", (2, 1, 2))):
+        for us in batches:
+            merge_donations(spark, lines.filter(F.col("us") == us).drop("us"), f"{scratch}/{name}", f"{scratch}/q-{name}")
+        table = read_version_table(spark, f"{scratch}/{name}")
+        assert {(r["donation_id"], r["project_id"], r["donor_city"]) for r in table.collect()} == expected
+    assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/q-ordered").collect()) == ["\tp\tc", "d3,p"]
