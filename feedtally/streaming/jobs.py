@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtally.functions.counting import row_count
 from feedtally.operators import counts, donations, events, words
 from feedtally.plans.jobs import OUTCOME, QUARANTINE, ingest_rows
-from feedtally.sinks.archive import write_archive_counting
+from feedtally.sinks.archive import write_archive, write_archive_counting
 from feedtally.sinks.count_table import CountTableWriter, read_count_table, read_log
 from feedtally.sources.archive import read_archive
 from feedtally.sources.landing import (
@@ -207,13 +207,43 @@ def read_outcome(spark: SparkSession, out: str, outcome: str, columns: list[str]
 
 
 ARCHIVE_COMMITS = "_commits"
-ARCHIVE_COMMIT_SCHEMA = "batch_id STRING, archive STRING, processed BIGINT, errors BIGINT, written BIGINT"
+ARCHIVE_COMMIT_SCHEMA = (
+    "batch_id STRING, archive STRING, processed BIGINT, errors BIGINT, written BIGINT, level INT, replaces ARRAY<STRING>"
+)
+# So many archive folders of one level are merged into one of the next.
+ARCHIVES_PER_LEVEL = 16
 
 
 def _archive_commits(spark: SparkSession, root: str) -> DataFrame | None:
     return read_log(spark, f"{root}/{ARCHIVE_COMMITS}", ARCHIVE_COMMIT_SCHEMA)
 
 
+def _live_archives(log: DataFrame) -> list[tuple[int, str]]:
+    """Level and path of the folders that hold all entries now: a few for each level."""
+    replaced = log.select(F.explode("replaces").alias("archive"))
+    live = log.join(replaced, "archive", "left_anti").select("level", "archive")
+    return sorted((row["level"], row["archive"]) for row in live.collect())
+
+
+def _record(session: SparkSession, root: str, *row) -> None:
+    commit = session.createDataFrame([row], ARCHIVE_COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/{ARCHIVE_COMMITS}")
+
+
+def _merge_archives(session: SparkSession, root: str, live: list[tuple[int, str]], width: int) -> list[tuple[int, str]]:
+    """Merge the folders of every level that has ``width`` of them; return those that are left."""
+    level = 0
+    while level <= max((own for own, _ in live), default=-1):
+        full = [path for own, path in live if own == level]
+        if len(full) >= width:
+            target = f"{root}/merged-{uuid.uuid4().hex}"
+            write_archive(read_archive(session, ",".join(full)), target)
+            _record(session, root, None, target, 0, 0, 0, level + 1, full)
+            live = [one for one in live if one[0] != level] + [(level + 1, target)]
+        level += 1
+    return live
+
+
 def donation_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -222,17 +252,21 @@ def donation_ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processed_dir: str | None = None,
+    archives_per_level: int = ARCHIVES_PER_LEVEL,
 ) -> StreamingQuery:
     """Archive the valid donation lines of newly landed files, one archive folder per micro-batch.
 
     Each micro-batch writes a block-compressed archive folder and then appends a
     commit row with its processed and error counts; readers only use committed
-    folders, and a micro-batch found in the commit log is not written again.
+    folders, and a micro-batch found in the commit log is not written again. Every
+    ``archives_per_level`` folders are merged into one, and as many merged ones into a
+    larger one, so readers list few folders after any number of micro-batches.
     """
     lines = stream_landed_text(spark, landing, max_files_per_trigger, processed_dir)
     # Only the first micro-batch of a run can be a replay of one committed
     # before a restart; later ones are new, so the log is not read again.
     replay_checked = []
+    live: list[tuple[int, str]] = []
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         session, name = batch.sparkSession, lasting_batch_id(batch, batch_id)
@@ -241,13 +275,11 @@ def donation_ingest_stream(
             if log is not None and log.filter(F.col("batch_id") == name).limit(1).count():
                 return
             replay_checked.append(name)
+            live[:] = [] if log is None else _live_archives(log)
         target = f"{root}/batch-{name}-{uuid.uuid4().hex}"
         processed, errors = write_archive_counting(donations.parse_donations(batch), target)
-        commit = session.createDataFrame(
-            [(name, target, processed, errors, processed - errors)],
-            ARCHIVE_COMMIT_SCHEMA,
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{root}/{ARCHIVE_COMMITS}")
+        _record(session, root, name, target, processed, errors, processed - errors, 0, [])
+        live[:] = _merge_archives(session, root, [*live, (0, target)], archives_per_level)
 
     return _start(lines.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
@@ -255,7 +287,7 @@ def donation_ingest_stream(
 def read_ingested_donations(spark: SparkSession, root: str) -> DataFrame:
     """Every committed archive entry of a donation ingest folder."""
     log = _archive_commits(spark, root)
-    folders = [] if log is None else [r["archive"] for r in log.select("archive").distinct().collect()]
+    folders = [] if log is None else [path for _, path in _live_archives(log)]
     if not folders:
         return spark.createDataFrame([], "key STRING, donation_id STRING, project_id STRING, donor_city STRING")
     return read_archive(spark, ",".join(folders))

@@ -282,3 +282,17 @@ def test_donation_merge_keeps_newest_versions(spark, scratch):
         table = read_version_table(spark, f"{scratch}/{name}")
         assert {(r["donation_id"], r["project_id"], r["donor_city"]) for r in table.collect()} == expected
     assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/q-ordered").collect()) == ["\tp\tc", "d3,p"]
+
+
+def test_donation_archives_are_merged(spark, scratch):
+    """Nine micro-batches of made-up lines, over a restart, leave few folders and every entry."""
+    landing, root, ck = f"{scratch}/landing", f"{scratch}/archive", f"{scratch}/ck"
+    for first, last in ((0, 5), (5, 9)):
+        for i in range(first, last):
+            _land(landing, i, "d.tsv", [f"d{i}\tp\tOslo", "bad"])
+        streams.donation_ingest_stream(
+            spark, landing, root, ck, max_files_per_trigger=1, archives_per_level=2
+        ).awaitTermination()
+    assert sorted(r["key"] for r in streams.read_ingested_donations(spark, root).collect()) == [f"d{i}" for i in range(9)]
+    assert tuple(streams.donation_ingest_totals(spark, root).first()) == (18, 9, 9)
+    assert len(streams._live_archives(streams._archive_commits(spark, root))) == 2
