@@ -196,7 +196,8 @@ def near_duplicates(
     )
     settled = None
     for step in range(FURTHER_STEPS + 1):
-        met = open_paths.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1")
+        # Saved, so that Spark can split the join where very many sets share a path.
+        met = saved(open_paths.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1"), "met-paths")
         shared = saved(open_paths.join(met, "key"), "shared-paths")
         large = F.col("met") > (bucket if step < FURTHER_STEPS else math.inf)
         settled = shared.filter(~large) if settled is None else settled.unionByName(shared.filter(~large))
