@@ -269,3 +269,26 @@ def test_table_jobs_equal_sql(spark, data_root, scratch):
     assert len(glob.glob(f"{scratch}/feed/*.parquet")) == 1
     jobs.yearly_event_tables_job(spark, f"{scratch}/text", f"{scratch}/one", year="2014")
     assert {r["year"] for r in jobs.read_yearly_event_tables(spark, f"{scratch}/one").collect()} == {"2014"}
+
+
+def test_raw_counts_spread_one_country_over_files(spark, scratch):
+    lines = [_feed_line(f"2015{m:02d}{d:02d}", "2015", "US", "end") for m in range(1, 5) for d in range(1, 11)]
+    feed = _write_files(f"{scratch}/feed", {"a.tsv": lines})
+    jobs.raw_daily_event_counts_text_job(spark, feed, f"{scratch}/out", n_files=4)
+    holding = 0
+    for path in glob.glob(f"{scratch}/out/part-*"):
+        with open(path, encoding="utf-8") as file:
+            holding += "US\t" in file.read()
+    assert holding > 1
+
+
+def test_small_files_share_read_tasks(spark, scratch):
+    feed = _write_files(f"{scratch}/feed", {f"f{i}.tsv": FEED_CASES[:1] for i in range(400)})
+    tracker, most = spark.sparkContext.statusTracker(), {}
+    for job in (jobs.daily_event_counts_job, jobs.daily_event_counts_small_files_job):
+        spark.sparkContext.setJobGroup(job.__name__, job.__name__)
+        job(spark, feed, f"{scratch}/{job.__name__}", n_files=1)
+        stages = {s for j in tracker.getJobIdsForGroup(job.__name__) for s in tracker.getJobInfo(j).stageIds}
+        most[job.__name__] = max(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+    cores = spark.sparkContext.defaultParallelism
+    assert most["daily_event_counts_small_files_job"] <= cores < most["daily_event_counts_job"]
