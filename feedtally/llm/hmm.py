@@ -20,10 +20,11 @@ documents all words are unseen. Rows repeated under one id are scored one by one
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ class WordClasses(dict):
     """Class of every word: frequent words and the end have their own, others go by their last bytes."""
 
     def __missing__(self, word: bytes) -> int:
-        return len(self) + zlib.crc32(word[-TAIL_BYTES:]) % N_TAILS
+        return len(self) + crc32(word[-TAIL_BYTES:]) % N_TAILS
 
 
 @dataclass
@@ -97,8 +98,11 @@ class HiddenMarkovModel:
 
 
 def _class_ids(classes: WordClasses, words: list[bytes]) -> np.ndarray:
-    ids = np.fromiter(map(classes.__getitem__, words), np.int32, len(words))
-    return np.append(ids, classes[END]).astype(np.int32)
+    ids = np.fromiter(map(classes.get, words, repeat(-1)), np.int32, len(words))
+    shared = np.flatnonzero(ids < 0)
+    own, tail = len(classes), slice(-TAIL_BYTES, None)
+    ids[shared] = [own + crc32(words[i][tail]) % N_TAILS for i in shared.tolist()]
+    return np.append(ids, np.int32(classes[END]))
 
 
 def _chunks(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
