@@ -2,9 +2,10 @@
 
 Every paragraph earns points for being there, for its length and for its commas, less the
 share of its text that is link text. The points go to the element that holds the
-paragraph and, halved, to the one above. The element with most points is the article;
-siblings that score well or hold a long paragraph with few links belong to it. All of
-their text is then written out, one line per block, in page order.
+paragraph and, halved at each step, to all above. The element with most points is the
+core of the article. What lies beside it or beside an element around it belongs to the
+article if it scores well or is a long paragraph with few links, however deep each part is
+wrapped. All of their text is then written out, one line per block, in page order.
 
 What is never article text is cut before scoring: scripts, styles, menus, page headers
 and footers, sidebars, forms, and elements whose class, id or role says advert, notice,
@@ -63,11 +64,12 @@ SIBLING_SHARE = 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "cut", "points", "text", "links")
+    __slots__ = ("tag", "parent", "cut", "points", "held", "text", "links")
 
     def __init__(self, tag: str, parent: _Element | None, cut: bool):
         self.tag, self.parent, self.cut = tag, parent, cut
-        self.points = 0.0
+        #: Points as the core of the article, and those of all text inside.
+        self.points = self.held = 0.0
         self.text = self.links = 0
 
 
@@ -163,13 +165,13 @@ def main_text(html: str | None) -> str:
         paragraph = element.tag in ("p", "pre", "blockquote", "li", "td", "dd") or element.tag[:1] == "h" and element.tag[1:].isdigit()
         holder = element.parent if paragraph else element
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
-        for share in (1.0, 0.5):
-            if holder is None:
-                break
+        share = 1.0
+        while holder is not None:
             holders[holder] = None
             holder.points += share * points
-            holder = holder.parent
+            holder, share = holder.parent, share / 2
         while element is not None:
+            element.held += points
             element.text += len(text)
             element.links += links
             element = element.parent
@@ -179,15 +181,20 @@ def main_text(html: str | None) -> str:
         holder.points *= 1 - holder.links / max(holder.text, 1)
     best = max(holders, key=lambda e: e.points)
 
+    around, above = set(), best
+    while above is not None:
+        around.add(above)
+        above = above.parent
+
     def kept(element: _Element, text: str, links: int) -> bool:
-        inside = element
-        while inside is not None and inside is not best and inside.parent is not best.parent:
-            inside = inside.parent
-        if inside is None or inside is best:
-            return inside is best
-        if inside.points >= max(1.0, SIBLING_SHARE * best.points):
+        part = element
+        while part not in around and part.parent not in around:
+            part = part.parent
+        if part is best or part.parent is best:
+            return True
+        if part not in around and part.held >= max(1.0, SIBLING_SHARE * best.points):
             return True
-        return inside.tag == "p" and len(text) >= LONG_PARAGRAPH and links < 0.25 * len(text)
+        return len(text) >= LONG_PARAGRAPH and links < 0.25 * len(text)
 
     return "\n".join(text for element, text, links in page.blocks if kept(element, text, links))
 

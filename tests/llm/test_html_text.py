@@ -39,6 +39,14 @@ def test_siblings_of_the_article_belong_to_it():
     assert main_text(f"<body><section>{part}</section><section>{part}</section></body>").count("\n") == 5
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_sections_that_wrap_their_paragraphs_stay_together(tag):
+    parts = [f"Part {i} of the story, with a few words." for i in range(12)]
+    for some in (parts[:2], parts):
+        sections = "".join(f"<section><div><p>{part}</p></div></section>" for part in some)
+        assert main_text(f"<body><{tag}>{sections}</{tag}></body>") == "\n".join(some)
+
+
 def test_every_page_has_a_text(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/odd/pages.parquet")
     found = pages.select("html", extract_main_text(F.col("html")).alias("text"))
