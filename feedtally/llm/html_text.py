@@ -3,9 +3,11 @@
 Every paragraph earns points for being there, for its length and for its commas, less the
 share of its text that is link text. The points go to the element that holds the
 paragraph and, halved at each step, to all above. The element with most points is the
-core of the article. What lies beside it or beside an element around it belongs to the
-article if it scores well or is a long paragraph with few links, however deep each part is
-wrapped. All of their text is then written out, one line per block, in page order.
+core of the article. If it lies in an article or main element, all of that element is
+kept. Elsewhere, what lies beside the core or beside an element around it is kept, however
+deep each part is wrapped, unless most of its text is links; even then it stays if it
+scores well, and so do its long paragraphs with few links. The text is written out one
+line per block, in page order.
 
 What is never article text is cut before scoring: scripts, styles, menus, page headers
 and footers, sidebars, forms, and elements whose class, id or role says advert, notice,
@@ -55,12 +57,16 @@ CUT_WORDS = frozenset(
 )
 #: Words that turn such a name into a remark on the layout, as in "has-sidebar" or "comments-open".
 STATE_WORDS = frozenset("has with no without open closed".split())
+#: Elements that say of themselves that they hold an article.
+ARTICLE_TAGS = frozenset(["article", "main"])
 #: Elements that hold the whole page and are kept whatever their class says.
 PAGE_TAGS = frozenset(["html", "body", "main"])
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LONG_PARAGRAPH = 80
 SIBLING_SHARE = 0.2
+#: Beside the core of an article, parts with this share of link text are lists of links.
+LINK_LIST_SHARE = 0.5
 
 
 class _Element:
@@ -181,18 +187,25 @@ def main_text(html: str | None) -> str:
         holder.points *= 1 - holder.links / max(holder.text, 1)
     best = max(holders, key=lambda e: e.points)
 
-    around, above = set(), best
+    core, around, above = best, set(), best
     while above is not None:
         around.add(above)
+        if above.tag in ARTICLE_TAGS:
+            core = above
         above = above.parent
 
     def kept(element: _Element, text: str, links: int) -> bool:
+        inside = element
+        while inside is not None and inside is not core:
+            inside = inside.parent
+        if inside is core:
+            return True
+        if element in around:
+            return links < LINK_LIST_SHARE * len(text)
         part = element
-        while part not in around and part.parent not in around:
+        while part.parent not in around:
             part = part.parent
-        if part is best or part.parent is best:
-            return True
-        if part not in around and part.held >= max(1.0, SIBLING_SHARE * best.points):
+        if part.links < LINK_LIST_SHARE * part.text or part.held >= max(1.0, SIBLING_SHARE * best.points):
             return True
         return len(text) >= LONG_PARAGRAPH and links < 0.25 * len(text)
 

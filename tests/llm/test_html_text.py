@@ -47,6 +47,21 @@ def test_sections_that_wrap_their_paragraphs_stay_together(tag):
         assert main_text(f"<body><{tag}>{sections}</{tag}></body>") == "\n".join(some)
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_short_blocks_beside_the_text_stay(tag):
+    long = "It rained, and then it rained again, for days. " * 20
+    page = f"<{tag}><h1>Rain</h1><p>A short lead.</p><div>{long}</div><h2>Bring</h2><ul><li>boots<li>a hat</ul></{tag}>"
+    text = f"Rain\nA short lead.\n{long.strip()}\nBring\nboots\na hat"
+    assert main_text(f"<body><ul><li><a>Home</a><li><a>About us</a></ul>{page}</body>") == text
+
+
+def test_links_stay_only_within_an_article_element():
+    long = "It rained, and then it rained again, for days. " * 20
+    parts = f"<div>{long}</div><ul><li><a>Rain in May</a><li><a>Rain in June</a></ul>"
+    assert main_text(f"<article>{parts}</article>").endswith("\nRain in May\nRain in June")
+    assert main_text(f"<div>{parts}</div>") == long.strip()
+
+
 def test_every_page_has_a_text(spark, data_root):
     pages = spark.read.parquet(f"{data_root}/odd/pages.parquet")
     found = pages.select("html", extract_main_text(F.col("html")).alias("text"))
