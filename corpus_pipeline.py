@@ -18,19 +18,22 @@ from feedtally.sources.tables import read_table
 
 #: A text of which no known language holds this share of its n-grams is not prose.
 MIN_LANGUAGE_SCORE = 0.2
+#: Texts with fewer n-grams are too short to judge: a few rare words or a name decide their score.
+MIN_JUDGED_GRAMS = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a letter, or in none of the languages that ``lang`` names, go.
 
-    Without any labelled document there is nothing to go by, and all with a letter stay.
+    Documents with letters but too few to judge stay. Without any labelled document there
+    is nothing to go by, and all with a letter stay.
     """
     filters = language.fit_language_filters(docs)
     if not filters.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), filters.identify(F.col("text")).alias("found"))
-    known = (F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
-    return rows.filter(known).select("row.*")
+    known = (F.col("found.score") >= MIN_LANGUAGE_SCORE) | (F.col("found.n_grams") < MIN_JUDGED_GRAMS)
+    return rows.filter((F.col("found.lang") != language.UNDETERMINED) & known).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

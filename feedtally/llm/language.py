@@ -3,7 +3,9 @@
 One table of bitmasks holds a Bloom filter for every language side by side: bit ``l`` of
 a slot belongs to language ``l``. Looking an n-gram up in a few slots and and-ing them
 gives all languages that hold it at once. A text's hits are counted for each language
-and corrected for the filter's false positives; the language with most hits wins.
+and corrected for the filter's false positives; the language with most hits wins. A text
+counts as if a space stood before and after it, so that its first and last words count
+like those between them.
 
 A language's filter holds the n-grams that make up at least ``min_share`` of its sample
 and are not far more usual in another language, so it has at most ``1 / min_share``
@@ -23,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,14 +47,18 @@ _LETTERS[97:123] = _LETTERS[65:91] = np.arange(97, 123)
 _LETTERS[128:] = np.arange(128, 256)
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _spaced_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of ``column`` and the bounds of its rows, with a space before and after each text."""
+    space, nothing = (pa.scalar(x, pa.large_binary()) for x in (b" ", b""))
+    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
+    return text_bytes(pc.binary_join_element_wise(space, texts, space, nothing))
+
+
+def _grams(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of ``(first position, n-gram of each position, whether it counts)``.
 
-    An n-gram counts if it lies within one row and holds no two spaces in a row.
+    An n-gram counts if it holds no two spaces in a row. Between two texts there are always two.
     """
-    last = np.zeros(len(data) + GRAM, bool)
-    for back in range(1, GRAM):
-        last[np.maximum(bounds[1:] - back, 0)] = True
     for start in range(0, len(data) - GRAM + 1, BLOCK):
         stop = min(start + BLOCK, len(data) - GRAM + 1)
         letters = _LETTERS[data[start : stop + GRAM - 1]]
@@ -61,7 +68,7 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarr
             grams = (grams << np.uint32(8)) | letters[i : i + n]
         space = letters == 32
         gaps = space[1:] & space[:-1]
-        usable = ~(last[start:stop] | gaps[:n] | gaps[1 : n + 1] | gaps[2 : n + 2])
+        usable = ~(gaps[:n] | gaps[1 : n + 1] | gaps[2 : n + 2])
         yield start, grams, usable
 
 
@@ -79,11 +86,11 @@ class LanguageFilters:
 
     def hits(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, its corrected hits by language, and its number of n-grams."""
-        data, bounds = text_bytes(column)
+        data, bounds = _spaced_bytes(column)
         found = np.zeros((len(self.languages), len(column)))
         total = np.zeros(len(column))
         bits = int(np.log2(len(self.masks)))
-        for start, grams, usable in _grams(data, bounds):
+        for start, grams, usable in _grams(data):
             mask = self.masks.dtype.type(0) - usable.astype(self.masks.dtype)
             for slots in _slots(grams, bits):
                 mask &= self.masks[slots]
@@ -101,23 +108,26 @@ class LanguageFilters:
         return np.maximum(0, (found - total * chance) / (1 - chance)), total
 
     def identify(self, text: Column) -> Column:
-        """``lang`` and ``score`` of a text: the share of its n-grams that the language holds."""
+        """``lang``, ``score`` and ``n_grams`` of a text: the score is the share of its n-grams that the language holds.
+
+        Without a language there is nothing to compare, and ``n_grams`` is 0.
+        """
+        nothing = [F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_grams")]
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+            return F.struct(*nothing)
 
-        @F.arrow_udf("struct<lang: string, score: double>")
+        @F.arrow_udf("struct<lang: string, score: double, n_grams: long>")
         def best(column: pa.Array) -> pa.Array:
             hits, total = self.hits(column)
             names = pa.array(self.languages).take(pa.array(hits.argmax(axis=0)))
             scores = hits.max(axis=0) / np.maximum(total, 1)
-            return pa.StructArray.from_arrays([names, pa.array(np.clip(scores, 0, 1))], ["lang", "score"])
+            return pa.StructArray.from_arrays(
+                [names, pa.array(np.clip(scores, 0, 1)), pa.array(total.astype(np.int64))], ["lang", "score", "n_grams"]
+            )
 
         found = best(text)
         has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-        return F.struct(
-            F.when(has_letter, found["lang"]).otherwise(F.lit(UNDETERMINED)).alias("lang"),
-            F.when(has_letter, found["score"]).otherwise(F.lit(0.0)).alias("score"),
-        )
+        return F.when(has_letter, found).otherwise(F.struct(*nothing))
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +135,8 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), dtype=object)
         for lang in set(langs):
-            data, bounds = text_bytes(batch.column("text").filter(pa.array(langs == lang)))
-            for _, grams, usable in _grams(data, bounds):
+            data, _ = _spaced_bytes(batch.column("text").filter(pa.array(langs == lang)))
+            for _, grams, usable in _grams(data):
                 found, counts = np.unique(grams[usable], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.int64()), pa.array(counts, pa.int64())],

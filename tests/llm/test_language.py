@@ -28,8 +28,8 @@ def test_masks_return_all_languages_of_an_ngram():
     filters = language.LanguageFilters(["one", "two"], masks, np.zeros(2))
     hits, total = filters.hits(pa.array(["abcdef", None, "ABCD", "zzzz", "a", "abcd bcde"]))
     assert hits.tolist() == [[2, 0, 1, 0, 0, 2], [2, 0, 0, 0, 0, 1]]
-    # Six n-grams of the last text lie in or across its two words.
-    assert total.tolist() == [3, 0, 1, 1, 0, 6]
+    # Each text has a space before and after it. Six n-grams of the last one lie in or across its two words.
+    assert total.tolist() == [5, 0, 3, 3, 0, 8]
 
 
 def test_blocks_do_not_change_hits(monkeypatch):
