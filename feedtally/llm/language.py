@@ -2,10 +2,11 @@
 
 One table of bitmasks holds a Bloom filter for every language side by side: bit ``l`` of
 a slot belongs to language ``l``. Looking an n-gram up in a few slots and and-ing them
-gives all languages that hold it at once. A text's hits are counted for each language
-and corrected for the filter's false positives; the language with most hits wins. A text
-counts as if a space stood before and after it, so that its first and last words count
-like those between them.
+gives all languages that hold it at once. Every further 64 languages have a table of their
+own with the same slots, so any number of languages fits. A text's hits are counted for
+each language and corrected for the filter's false positives; the language with most hits
+wins. A text counts as if a space stood before and after it, so that its first and last
+words count like those between them.
 
 A language's filter holds the n-grams that make up at least ``min_share`` of its sample
 and are not far more usual in another language, so it has at most ``1 / min_share``
@@ -36,7 +37,8 @@ GRAM = 4
 MAX_ROWS = 5_000
 MIN_SHARE = 2e-5
 RIVAL_SHARE = 0.25
-MAX_LANGUAGES = 64
+#: Languages whose bits fit into one mask.
+MASK_BITS = 64
 
 #: Odd multipliers of the filter's hash functions.
 HASHES = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
@@ -78,7 +80,10 @@ def _slots(grams: np.ndarray, bits: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit-sliced filters; ``languages`` in the order of their bits, most frequent first."""
+    """Bit-sliced filters; ``languages`` in the order of their bits, most frequent first.
+
+    ``masks`` is one table of slots, or a row of slots for every ``MASK_BITS`` languages.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -89,11 +94,11 @@ class LanguageFilters:
         data, bounds = _spaced_bytes(column)
         found = np.zeros((len(self.languages), len(column)))
         total = np.zeros(len(column))
-        bits = int(np.log2(len(self.masks)))
+        tables = np.atleast_2d(self.masks)
+        one = tables.dtype.type(1)
+        bits = int(np.log2(tables.shape[1]))
         for start, grams, usable in _grams(data):
-            mask = self.masks.dtype.type(0) - usable.astype(self.masks.dtype)
-            for slots in _slots(grams, bits):
-                mask &= self.masks[slots]
+            places = _slots(grams, bits)
             first = np.searchsorted(bounds, start, side="right") - 1
             last = np.searchsorted(bounds, start + len(grams), side="left")
             cuts = np.clip(bounds[first : last + 1] - start, 0, len(grams))
@@ -102,8 +107,12 @@ class LanguageFilters:
                 return np.diff(np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))[cuts])
 
             total[first:last] += per_row(usable)
-            for bit in range(len(self.languages)):
-                found[bit, first:last] += per_row((mask >> self.masks.dtype.type(bit)) & self.masks.dtype.type(1))
+            for table, begin in zip(tables, range(0, len(self.languages), MASK_BITS)):
+                mask = tables.dtype.type(0) - usable.astype(tables.dtype)
+                for slots in places:
+                    mask &= table[slots]
+                for bit, hits in enumerate(found[begin : begin + MASK_BITS]):
+                    hits[first:last] += per_row((mask >> tables.dtype.type(bit)) & one)
         chance = self.false_positives[:, None]
         return np.maximum(0, (found - total * chance) / (1 - chance)), total
 
@@ -160,8 +169,6 @@ def fit_language_filters(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).filter("lang is not null")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"{len(sizes)} languages; a mask holds {MAX_LANGUAGES}")
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
     if not languages:
         return LanguageFilters([], np.zeros(2, np.uint8), np.zeros(0))
@@ -177,13 +184,15 @@ def fit_language_filters(
 
     most = int(grams.groupby("lang").size().max()) if len(grams) else 1
     bits = max(10, int(np.ceil(np.log2(16 * most))))
-    width = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(languages) <= n)
-    masks = np.zeros(1 << bits, width)
+    width = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, MASK_BITS)) if min(len(languages), MASK_BITS) <= n)
+    masks = np.zeros((-(-len(languages) // MASK_BITS), 1 << bits), width)
     chance = np.zeros(len(languages))
-    for bit, lang in enumerate(languages):
+    own_grams = {lang: found.to_numpy(np.uint32) for lang, found in grams.groupby("lang")["gram"]}
+    for place, lang in enumerate(languages):
+        table, bit = divmod(place, MASK_BITS)
         own = np.zeros(1 << bits, bool)
-        for slots in _slots(grams.loc[grams["lang"] == lang, "gram"].to_numpy(np.uint32), bits):
+        for slots in _slots(own_grams.get(lang, np.zeros(0, np.uint32)), bits):
             own[slots] = True
-        masks |= own.astype(width) << width(bit)
-        chance[bit] = own.mean() ** len(HASHES)
+        masks[table] |= own.astype(width) << width(bit)
+        chance[place] = own.mean() ** len(HASHES)
     return LanguageFilters(languages, masks, chance)

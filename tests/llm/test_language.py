@@ -42,6 +42,19 @@ def test_blocks_do_not_change_hits(monkeypatch):
         assert np.allclose(a, b)
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    """Each of 150 languages, made up for the test, has words of its own."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(150):
+        words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(12)]
+        rows += [(2 * i, " ".join(words), f"x-{i}"), (2 * i + 1, " ".join(words[::-1]), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = language.fit_language_filters(docs)
+    found = docs.select("doc_id", filters.identify(F.col("text"))["lang"].alias("found")).collect()
+    assert len(found) == 300 and all(row.found == f"x-{row.doc_id // 2}" for row in found)
+
+
 def test_odd_rows(odd_docs, no_docs):
     filters = language.fit_language_filters(odd_docs)
     found = {r.text: r.found for r in odd_docs.select("text", filters.identify(F.col("text")).alias("found")).collect()}
