@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm import embedding_links, exact_dedup, hilbert, hmm, html_text, jaccard_join, language, line_quality, mixing, packing
+from feedtally.llm import embedding_links, exact_dedup, hilbert, hmm, html_text, jaccard_join, language, line_quality, mixing, packing, personal_data
 from feedtally.sources.tables import read_table
 
 
@@ -110,3 +110,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "hilbert_index",
     )
+
+
+def personal_data_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data. Counts and the digest cover places of strict form, ``spans`` all."""
+    found = personal_data.find_personal_data(_documents(spark, data_dir))
+
+    def listed(places: Column) -> Column:
+        return F.array_join(F.transform(places, lambda p: F.concat_ws(":", p["kind"], p["start"], p["end"])), ",")
+
+    def of_kind(places: Column, kind: str) -> Column:
+        return F.filter(places, lambda p: p["kind"] == kind)
+
+    everything = F.concat("strict", "learned")
+    by_place = [F.array_sort(of_kind(everything, kind)) for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id",
+        *[F.size(of_kind(F.col("strict"), kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+        listed(F.concat(*by_place)).alias("spans"),
+    )
