@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedtally.functions.text import render_donation, render_dump_line
 from feedtally.operators.donations import parse_donations
 from feedtally.sinks.archive import write_archive_counting
-from feedtally.sinks.files import write_text
-from feedtally.sources.archive import archive_compression, read_archive
+from feedtally.sinks.files import write_parquet, write_text
+from feedtally.sources.archive import archive_compression, read_archive, read_legacy_archive
 
 SUMMARY_SCHEMA = "processed BIGINT, errors BIGINT, written BIGINT"
 
@@ -38,3 +38,8 @@ def export_archive_job(spark: SparkSession, archive_path: str, out_path: str) ->
     audit = archive_compression(spark, [archive_path]).first()
     write_text(archive_dump_lines(read_archive(spark, archive_path)), out_path)
     return bool(audit["block_compressed"]) if audit else False
+
+
+def import_legacy_archive_job(spark: SparkSession, archive_path: str, out_path: str) -> None:
+    """Archives of the older record class as a Parquet table of ``key, donation_id, project_id, donor_city``."""
+    write_parquet(read_legacy_archive(spark, archive_path), out_path, compression="snappy")

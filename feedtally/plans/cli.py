@@ -90,6 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("archive")
     cmd.add_argument("output")
 
+    cmd = commands.add_parser("import-archive", help="archive of the older record class -> Parquet")
+    cmd.add_argument("archive")
+    cmd.add_argument("output")
+
     cmd = commands.add_parser("audit-archives", help="print each archive's compression type")
     cmd.add_argument("archives", nargs="+")
 
@@ -202,6 +206,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif command == "dump-archive":
         block = archive_jobs.export_archive_job(spark, args.archive, args.output)
         print(json.dumps({"block_compressed": block}))
+    elif command == "import-archive":
+        archive_jobs.import_legacy_archive_job(spark, args.archive, args.output)
     elif command == "audit-archives":
         for row in archive_compression(spark, args.archives).collect():
             print(json.dumps(row.asDict()))

@@ -1,4 +1,9 @@
-"""Reading donation archives back, and auditing how they are compressed."""
+"""Reading donation archives back, and auditing how they are compressed.
+
+Two kinds of archives are read. Those written by this library hold ``Text`` values, the
+fields joined by tabs. Older ones hold a record class of their own: the donation's id,
+project and city, each as a two-byte length and so many bytes of Java's modified UTF-8.
+"""
 
 from __future__ import annotations
 
@@ -8,82 +13,55 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.sinks.archive import ARCHIVED_FIELDS, TEXT_WRITABLE
+from feedtally.sinks.archive import ARCHIVED_FIELDS
+from feedtally.sources.sequence_files import open_file, read_header, read_sequence_files, text_value
+
 
-SEQUENCE_MAGIC = b"SEQ"
-# Bytes read from the start of each archive file; the compression flags follow
-# the magic, the version and the two writable class names.
-HEADER_BYTES = 4096
+def _text_entries(keys: list[bytes], values: list[bytes]) -> list[list[bytes]]:
+    return [list(map(text_value, keys)), list(map(text_value, values))]
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every archive entry as ``key, donation_id, project_id, donor_city``, duplicates kept."""
-    pairs = spark.sparkContext.sequenceFile(path, TEXT_WRITABLE, TEXT_WRITABLE)
-    entries = spark.createDataFrame(pairs, "key STRING, value STRING", verifySchema=False)
+    entries = read_sequence_files(spark, paths, _text_entries, ["key", "value"])
     fields = F.split("value", "\t", -1)
     return entries.select(
         "key", *[F.get(fields, pos).alias(name) for pos, name in enumerate(ARCHIVED_FIELDS)]
     )
 
 
-def _read_vlong(data: bytes, pos: int) -> tuple[int, int]:
-    """Hadoop's variable-length integer at ``pos``: (value, next position)."""
-    first = data[pos] - 256 if data[pos] > 127 else data[pos]
-    if first >= -112:
-        return first, pos + 1
-    size = (-119 - first) if first < -120 else (-111 - first)
-    value = int.from_bytes(data[pos + 1 : pos + size], "big")
-    negative = first < -120
-    return (~value if negative else value), pos + size
-
-
-def sequence_file_compression(header: bytes) -> str:
-    """``BLOCK``, ``RECORD`` or ``NONE``, from the first bytes of a SequenceFile."""
-    if header[:3] != SEQUENCE_MAGIC:
-        raise ValueError("not a SequenceFile")
-    version = header[3]
-    pos = 4
-    for _ in range(2):
-        length, pos = _read_vlong(header, pos)
-        pos += length
-    compressed = version >= 2 and header[pos] != 0
-    block = version >= 4 and header[pos + 1] != 0
-    if block:
-        return "BLOCK"
-    return "RECORD" if compressed else "NONE"
-
+def _java_text(raw: bytes) -> bytes:
+    """UTF-8 for Java's form of it: U+0000 in two bytes, and characters above U+FFFF as two surrogates."""
+    if b"\xc0\x80" in raw:
+        raw = raw.replace(b"\xc0\x80", b"\0")
+    if b"\xed" in raw:
+        units = raw.decode("utf-8", "surrogatepass").encode("utf-16-le", "surrogatepass")
+        raw = units.decode("utf-16-le", "replace").encode()
+    return raw
 
-# Hadoop's names for object-store schemes, and the names the Arrow file systems use.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def arrow_uri(path: str) -> str:
-    """A path as Spark lists it, written the way Arrow's file systems accept it.
-
-    Spark lists local files as ``file:/...``; Arrow wants ``file:///...``. Hadoop's
-    S3 connectors use ``s3a://`` (or ``s3n://``) where Arrow uses ``s3://``.
-    """
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:") :]
-    scheme, sep, rest = path.partition("://")
-    if sep and scheme in ARROW_SCHEMES:
-        return f"{ARROW_SCHEMES[scheme]}://{rest}"
-    return path
 
+def _record_entries(keys: list[bytes], values: list[bytes]) -> list[list[bytes]]:
+    fields: list[list[bytes]] = [[] for _ in ARCHIVED_FIELDS]
+    for value in values:
+        at = 0
+        for field in fields:
+            end = at + 2 + int.from_bytes(value[at : at + 2], "big")
+            field.append(_java_text(value[at + 2 : end]))
+            at = end
+    return [list(map(text_value, keys)), *fields]
 
-def _open_uri(path: str):
-    from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(arrow_uri(path))
-    return filesystem.open_input_stream(inner)
+def read_legacy_archive(spark: SparkSession, paths: str | Sequence[str], **options) -> DataFrame:
+    """``read_archive`` for archives whose values are of the older record class, which need not be installed."""
+    return read_sequence_files(spark, paths, _record_entries, ["key", *ARCHIVED_FIELDS], **options)
 
 
 def _file_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         kinds = []
         for path in pdf["path"]:
-            with _open_uri(path) as stream:
-                kinds.append(sequence_file_compression(stream.read(HEADER_BYTES)))
+            with open_file(path) as file:
+                kinds.append(read_header(file).compression)
         yield pd.DataFrame({"path": pdf["path"], "compression": kinds})
 
 

@@ -237,7 +237,7 @@ def _merge_archives(session: SparkSession, root: str, live: list[tuple[int, str]
         full = [path for own, path in live if own == level]
         if len(full) >= width:
             target = f"{root}/merged-{uuid.uuid4().hex}"
-            write_archive(read_archive(session, ",".join(full)), target)
+            write_archive(read_archive(session, full), target)
             _record(session, root, None, target, 0, 0, 0, level + 1, full)
             live = [one for one in live if one[0] != level] + [(level + 1, target)]
         level += 1
@@ -290,7 +290,7 @@ def read_ingested_donations(spark: SparkSession, root: str) -> DataFrame:
     folders = [] if log is None else [path for _, path in _live_archives(log)]
     if not folders:
         return spark.createDataFrame([], "key STRING, donation_id STRING, project_id STRING, donor_city STRING")
-    return read_archive(spark, ",".join(folders))
+    return read_archive(spark, folders)
 
 
 def donation_ingest_totals(spark: SparkSession, root: str) -> DataFrame:
