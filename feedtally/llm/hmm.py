@@ -105,6 +105,18 @@ def _class_ids(classes: WordClasses, words: list[bytes]) -> np.ndarray:
     return np.append(ids, np.int32(classes[END]))
 
 
+def _classify(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The classes of every text's words, as 32-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = shared.value
+        for batch in batches:
+            ids = [_class_ids(classes, _words(text)).tobytes() for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+
+    return run
+
+
 def _chunks(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Sequences of similar length together: their numbers, lengths and joined elements."""
     lengths = np.array([len(s) for s in sequences])
@@ -119,11 +131,11 @@ def _expect(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     """Expected counts of one task: a row for each class, then for moves and first states."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, first, move, emit = shared.value
+        first, move, emit = shared.value
         states = len(first)
         sums = np.zeros((len(emit) + states + 1, states))
         for batch in batches:
-            texts = [_class_ids(classes, _words(text)) for text in batch.column(0).to_pylist()]
+            texts = [np.frombuffer(ids, np.int32) for ids in batch.column(0).to_pylist()]
             for _, lengths, ids in _chunks(texts):
                 chains = Chains(lengths)
                 ids = chains.by_step(ids)
@@ -180,12 +192,12 @@ def train_hmm(
     emit = usual * np.random.default_rng(seed).uniform(0.5, 1.5, (len(sizes), states))
     emit /= emit.sum(axis=0)
     first, move = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
+    # Words are looked up once; all passes read their classes.
+    class_texts = saved(texts.mapInArrow(_classify(spark.sparkContext.broadcast(classes)), "ids binary"), "class-texts")
     for _ in range(iterations if n_tokens else 0):
-        shared = spark.sparkContext.broadcast(
-            (classes, first.astype(np.float32), move.astype(np.float32), emit.astype(np.float32))
-        )
+        shared = spark.sparkContext.broadcast((first.astype(np.float32), move.astype(np.float32), emit.astype(np.float32)))
         columns = [f"s{s}" for s in range(states)]
-        expected = texts.mapInArrow(_expect(shared), f"row int, {', '.join(f'{c} double' for c in columns)}")
+        expected = class_texts.mapInArrow(_expect(shared), f"row int, {', '.join(f'{c} double' for c in columns)}")
         summed = expected.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
         sums = np.zeros((len(emit) + states + 1, states))
         sums[summed["row"].to_numpy()] = summed[columns].to_numpy()
