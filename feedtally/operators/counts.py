@@ -9,7 +9,7 @@ the trimmed fields 0 and 1 exactly as written, so ``20150101`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.fields import dash_day, parse_int, trim_field, with_fields
@@ -62,6 +62,25 @@ def count_totals(parsed: DataFrame) -> DataFrame:
     )
 
 
+def load_totals(parsed: DataFrame) -> DataFrame:
+    """Totals per country and date in which a daily table that was loaded again counts once.
+
+    ``parsed`` also has ``table_day``. Of the deliveries that hold a country of one day's
+    table, only the latest counts, of those that arrived together the one with the greatest
+    file name. Counts are summed up by delivery first, so few rows are compared.
+    """
+    delivery = F.struct("arrived_at", "file_name")
+    lines = parsed.filter(F.col("reason").isNull()).select("table_day", "country", "date", "count", *PROVENANCE)
+    per_load = (
+        lines.dropDuplicates(["table_day", *PROVENANCE])
+        .groupBy("table_day", "country", "date", "file_name", "arrived_at")
+        .agg(F.sum(F.col("count").cast("long")).alias("total"))
+    )
+    latest = F.max(delivery).over(Window.partitionBy("table_day", "country"))
+    current = per_load.withColumn("_latest", latest).filter(F.col("_latest") == delivery)
+    return current.groupBy("country", "date").agg(F.sum("total").alias("total"))
+
+
 def table_reconciliation(parsed_counts: DataFrame, event_counts: DataFrame) -> DataFrame:
     """Where the count tables and fresh event counts disagree.
 
@@ -69,7 +88,7 @@ def table_reconciliation(parsed_counts: DataFrame, event_counts: DataFrame) -> D
     country and date whose two totals differ; a total is NULL where its side has no
     line, and NULL differs from 0. A table's date of eight digits is dashed first.
     """
-    date = F.when(F.col("date").rlike("^[0-9]{8}$"), dash_day(F.col("date"))).otherwise(F.col("date"))
+    date = F.when(F.col("date").rlike(r"\A[0-9]{8}\z"), dash_day(F.col("date"))).otherwise(F.col("date"))
     tables = count_totals(parsed_counts.withColumn("date", date)).select(
         "country", "date", F.col("total").alias("table_count")
     )
@@ -133,3 +152,17 @@ COUNT_TABLE_CONFLICTS_SQL = _PARSED_COUNTS_SQL.replace(
 SELECT table_day, country, date, count(*) AS deliveries, min(total) AS lowest, max(total) AS highest
 FROM totals GROUP BY table_day, country, date HAVING min(total) <> max(total)
 """
+
+COUNT_LOAD_TOTALS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT table_day, file_name, arrived_at, line_no, {fields('value')} AS f FROM count_loads
+), valid AS (
+  SELECT table_day, file_name, arrived_at, {trimmed('f[1]')} AS country, {trimmed('f[2]')} AS date,
+         {integer(trimmed('f[3]'))} AS count
+  FROM lines WHERE len(f) >= 3
+), current AS (
+  SELECT * FROM valid WHERE count IS NOT NULL
+  QUALIFY (arrived_at, encode(file_name)) = max((arrived_at, encode(file_name))) OVER (PARTITION BY table_day, country)
+)
+SELECT country, date, CAST(sum(count) AS BIGINT) AS total FROM current GROUP BY country, date
+"""

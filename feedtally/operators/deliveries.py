@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions.fields import TAB, split_fields, trim_field
+from feedtally.operators.sql_text import fields, trimmed
+
 FILE_KEY = ["source", "file_name"]
 
 
@@ -76,6 +79,48 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return kept.groupBy("file_name", "line_no", "arrived_at").agg(F.any_value("value").alias("value"))
 
 
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+
+
+def field_profile(lines: DataFrame) -> DataFrame:
+    """What each field position of a delivery holds, to find columns that shifted or broke.
+
+    One row per delivery and position that a line of it has: how many lines have the field
+    (``present``), with more than white space in it (``filled``), and with a plain number in
+    it (``numbers``); lengths and first and last value of the filled ones. Lines are split
+    once and summed up inside tasks before one row per task and position is shuffled.
+    """
+    # Splitting an empty line would give one empty field.
+    filled = lines.filter(F.rtrim("value", F.lit(TAB)) != "")
+    placed = filled.select("file_name", "arrived_at", F.posexplode(split_fields(F.col("value"))).alias("position", "_field"))
+    texts = placed.select("file_name", "arrived_at", "position", trim_field(F.col("_field")).alias("_text"))
+    text = F.when(F.col("_text") != "", F.col("_text"))
+    return texts.groupBy("file_name", "arrived_at", "position").agg(
+        F.count(F.lit(1)).alias("present"),
+        F.count(text).alias("filled"),
+        F.count_if(text.rlike(NUMBER_PATTERN)).alias("numbers"),
+        F.min(F.char_length(text)).alias("shortest"),
+        F.max(F.char_length(text)).alias("longest"),
+        F.min(text).alias("lowest"),
+        F.max(text).alias("highest"),
+    )
+
+
+FIELD_PROFILE_SQL = f"""
+WITH split AS (
+  SELECT file_name, arrived_at, {fields('value')} AS f FROM feed_lines WHERE rtrim(value, chr(9)) <> ''
+), flat AS (
+  SELECT file_name, arrived_at, unnest(generate_series(0, len(f) - 1)) AS position, unnest(f) AS field FROM split
+), texts AS (
+  SELECT file_name, arrived_at, position, nullif({trimmed('field')}, '') AS text FROM flat
+)
+SELECT file_name, arrived_at, CAST(position AS INTEGER) AS position, count(*) AS present, count(text) AS filled,
+       count(*) FILTER (WHERE regexp_full_match(text, '[+-]?[0-9]+([.][0-9]+)?')) AS numbers,
+       CAST(min(length(text)) AS INTEGER) AS shortest, CAST(max(length(text)) AS INTEGER) AS longest,
+       decode(min(encode(text))) AS lowest, decode(max(encode(text))) AS highest
+FROM texts GROUP BY file_name, arrived_at, position
+"""
+
 LATEST_DELIVERIES_SQL = """
 SELECT DISTINCT file_name, line_no, arrived_at, value FROM feed_lines
 QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY file_name)

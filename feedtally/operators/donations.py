@@ -109,6 +109,20 @@ def donations_by_id(parsed: DataFrame, spark: SparkSession | None = None) -> Dat
     return numbered.select(pos.cast("long").alias("pos"), *DONATION_COLUMNS)
 
 
+def versions_over_time(arrivals: DataFrame) -> DataFrame:
+    """Spans in which a donation kept one project and city, from what it was at each of its arrivals."""
+    by_arrival = Window.partitionBy("donation_id").orderBy("arrived_at")
+    state = F.struct("project_id", "donor_city")
+    changed = arrivals.withColumn("_before", F.lag(state).over(by_arrival)).filter(~F.col("_before").eqNullSafe(state))
+    return changed.select(
+        "donation_id",
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(by_arrival).alias("valid_to"),
+        "project_id",
+        "donor_city",
+    )
+
+
 _PARSED_DONATIONS_SQL = f"""
 WITH split AS (
   SELECT file_name, arrived_at, line_no, value, {fields('value')} AS f FROM donation_lines
@@ -128,6 +142,20 @@ QUALIFY (arrived_at, encode(file_name), line_no)
         = max((arrived_at, encode(file_name), line_no)) OVER (PARTITION BY donation_id)
 """
 
+DONATION_HISTORY_SQL = _PARSED_DONATIONS_SQL + """
+, arrivals AS (
+  SELECT DISTINCT donation_id, arrived_at, project_id, donor_city FROM parsed WHERE valid AND donation_id <> ''
+  QUALIFY (encode(file_name), line_no) = max((encode(file_name), line_no)) OVER (PARTITION BY donation_id, arrived_at)
+), changes AS (
+  SELECT * FROM arrivals
+  QUALIFY (project_id, donor_city) IS DISTINCT FROM
+          lag((project_id, donor_city)) OVER (PARTITION BY donation_id ORDER BY arrived_at)
+)
+SELECT donation_id, arrived_at AS valid_from,
+       lead(arrived_at) OVER (PARTITION BY donation_id ORDER BY arrived_at) AS valid_to, project_id, donor_city
+FROM changes
+"""
+
 DONATION_LOAD_SUMMARY_SQL = _PARSED_DONATIONS_SQL + """
 SELECT count(*) AS processed, count(*) FILTER (WHERE NOT valid) AS errors FROM parsed
 """

@@ -337,6 +337,13 @@ FROM parsed WHERE reason IS NULL AND year IN (2015, 2016)
 GROUP BY country, dashed
 """
 
+DAILY_EVENT_COUNTS_CORRECTED_SQL = DAILY_EVENT_COUNTS_SQL.replace(
+    "FROM feed_lines",
+    """FROM (SELECT DISTINCT file_name, arrived_at, line_no, value FROM feed_lines
+        QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY file_name))""",
+    1,
+)
+
 RAW_DAILY_EVENT_COUNTS_SQL = _PARSED_FEED_SQL + """
 SELECT country, day AS date, CAST(count(*) AS INTEGER) AS count
 FROM parsed WHERE lenient

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions.counting import row_count
 from feedtally.functions.text import tokens
 
 DEFAULT_TOP_K = 100
+DEFAULT_PHRASES = ("of the", "the the", "the of the")
 # Log2 of the number of HyperLogLog buckets for the distinct-token estimate: 2^16
 # buckets give about 0.4% relative standard error, so a 3% error is over seven
 # standard errors away, for a sketch of 32 KB per task.
@@ -44,6 +47,73 @@ def word_index(lines: DataFrame) -> DataFrame:
     )
 
 
+def find_phrases(places: DataFrame, phrases: Sequence[str]) -> DataFrame:
+    """Where the tokens of each phrase follow one another, from the places of single tokens.
+
+    ``places`` are ``word_occurrences`` with ``line``, a number that also tells copies of a
+    line apart. A token found at position ``p`` that is the phrase's ``i``-th says that the
+    phrase may start at ``p - i``; it does where all its tokens say so. A phrase given twice
+    counts once, and one without tokens occurs nowhere.
+    """
+    spark = places.sparkSession
+    given = spark.createDataFrame([(phrase,) for phrase in dict.fromkeys(phrases)], "phrase STRING")
+    parts = given.withColumn("_tokens", tokens(F.col("phrase"))).select(
+        "phrase", F.size("_tokens").alias("_size"), F.posexplode("_tokens").alias("_at", "word")
+    )
+    wanted = {row["word"] for row in parts.select("word").distinct().collect()}
+    # The list reaches the scan of an index sorted by word; the join is with the caller's own few phrases.
+    found = places.filter(F.col("word").isin(*wanted)).join(F.broadcast(parts), "word")
+    starts = found.groupBy("phrase", "_size", "line", *PROVENANCE, (F.col("position") - F.col("_at")).alias("position")).count()
+    return starts.filter((F.col("count") == F.col("_size")) & (F.col("position") > 0)).select("phrase", *PROVENANCE, "position")
+
+
+#: Letters, of any script.
+LETTERS = r"\p{L}"
+
+
+def spelling_variants(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """All pairs of words that are one inserted, missing or different letter apart.
+
+    Tokens count without what surrounds their letters, in lower case, and not at all if
+    something else is left inside. Words are not compared pair by pair: two words of one
+    length differ in one letter if they are equal without it, and a longer word equals a
+    shorter one without one of its letters. Each word is therefore listed once for each of its letters, by
+    a hash of the rest, and those that meet are compared.
+    """
+    bare = F.regexp_replace(F.col("word"), rf"\A[^{LETTERS}]++|(?<={LETTERS})[^{LETTERS}]++\z", "")
+    letters = words(lines, text_col).groupBy("word").count().select(bare.alias("word"), "count")
+    vocabulary = (
+        letters.filter(F.col("word").rlike(rf"\A{LETTERS}+\z"))
+        .groupBy(F.lower("word").alias("word"))
+        .agg(F.sum("count").alias("count"))
+    )
+    cut = vocabulary.select(
+        "word", "count", F.posexplode(F.transform(F.sequence(F.lit(1), F.char_length("word")), _without_letter)).alias("_at", "_rest")
+    )
+    one, other = cut.alias("one"), cut.alias("other")
+    same_length = one.join(other, ["_rest", "_at"]).filter("one.word < other.word")
+    whole = vocabulary.withColumn("_rest", F.xxhash64("word")).alias("other")
+    longer = one.join(whole, "_rest").filter(F.char_length("one.word") == F.char_length("other.word") + 1)
+    pair = [F.struct(F.col(f"{side}.count"), F.col(f"{side}.word")) for side in ("one", "other")]
+    pairs = same_length.select(*pair).toDF("one", "other").union(longer.select(*pair).toDF("one", "other"))
+    near = pairs.filter(F.levenshtein("one.word", "other.word", 1) == 1).distinct()
+    first = (F.col("one.count") > F.col("other.count")) | (
+        (F.col("one.count") == F.col("other.count")) & (F.col("one.word") < F.col("other.word"))
+    )
+    word, variant = F.when(first, F.col("one")).otherwise(F.col("other")), F.when(first, F.col("other")).otherwise(F.col("one"))
+    return near.select(word.alias("w"), variant.alias("v")).select(
+        F.col("w.word").alias("word"),
+        F.col("v.word").alias("variant"),
+        F.col("w.count").alias("word_count"),
+        F.col("v.count").alias("variant_count"),
+    )
+
+
+def _without_letter(at: Column) -> Column:
+    word = F.col("word")
+    return F.xxhash64(F.concat(F.substring(word, F.lit(1), at - 1), F.substring(word, at + 1, F.char_length(word))))
+
+
 def word_counts(lines: DataFrame, text_col: str = "value", count_type: str = "int") -> DataFrame:
     """Occurrences per distinct token.
 
@@ -121,3 +191,30 @@ SELECT word, CAST(count(*) AS INTEGER) AS count
 FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
 GROUP BY word
 """
+
+# DEFAULT_PHRASES, looked up at every position of every line.
+PHRASE_SEARCH_SQL = """
+WITH toks AS (
+  SELECT file_name, arrived_at, line_no, regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM text_lines
+), starts AS (SELECT *, unnest(generate_series(1, len(t))) AS position FROM toks),
+phrases AS (
+  SELECT phrase, string_split(phrase, ' ') AS p FROM (VALUES ('of the'), ('the the'), ('the of the')) v(phrase)
+)
+SELECT phrase, file_name, arrived_at, line_no, CAST(position AS INTEGER) AS position
+FROM starts JOIN phrases ON t[position : position + len(p) - 1] = p
+"""
+
+SPELLING_VARIANTS_SQL = """
+WITH toks AS (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS token FROM text_lines),
+bare AS (SELECT regexp_replace(token, '^\\P{L}+|\\P{L}+$', '', 'g') AS word FROM toks),
+vocabulary AS (
+  SELECT lower(word) AS word, count(*) AS n FROM bare WHERE regexp_full_match(word, '\\p{L}+') GROUP BY lower(word)
+)
+SELECT a.word, b.word AS variant, a.n AS word_count, b.n AS variant_count
+FROM vocabulary a JOIN vocabulary b ON (a.n > b.n OR (a.n = b.n AND encode(a.word) < encode(b.word)))
+ AND abs(length(a.word) - length(b.word)) <= 1
+WHERE len(list_filter(generate_series(1, greatest(length(a.word), length(b.word))), lambda i:
+  CASE WHEN length(a.word) = length(b.word) THEN a.word[:i-1] || a.word[i+1:] = b.word[:i-1] || b.word[i+1:]
+       WHEN length(a.word) > length(b.word) THEN a.word[:i-1] || a.word[i+1:] = b.word
+       ELSE b.word[:i-1] || b.word[i+1:] = a.word END)) > 0
+"""

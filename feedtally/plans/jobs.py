@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.text import tab_join
+from feedtally.functions.text import tab_join, tokens
 from feedtally.operators import counts, deliveries, events, words
 from feedtally.sinks.files import as_tab_lines, laid_out, write_parquet, write_text
 from feedtally.sources.landing import (
@@ -293,6 +293,24 @@ def word_index_job(lines: DataFrame, out_path: str, n_files: int = DEFAULT_OUTPU
     ).parquet(out_path)
 
 
+def place_index_job(lines: DataFrame, out_path: str) -> None:
+    """Write every place of every token, arranged by token, to be searched with ``search_phrases``.
+
+    The files are ranges of tokens and lines, so a frequent token spreads over several.
+    """
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    places = numbered.select("line", *words.PROVENANCE, F.posexplode(tokens(F.col("value"))).alias("_at", "word")).select(
+        "word", "line", *words.PROVENANCE, (F.col("_at") + 1).alias("position")
+    )
+    # Line numbers follow the scan; saving them with the index fixes them.
+    places.repartitionByRange("word", "line").sortWithinPartitions("word", "line", "position").write.mode("errorifexists").parquet(out_path)
+
+
+def search_phrases(spark: SparkSession, index_path: str, phrases: Iterable[str] = words.DEFAULT_PHRASES) -> DataFrame:
+    """Where the phrases occur, from a written index; only the parts that hold their tokens are read."""
+    return words.find_phrases(spark.read.parquet(index_path), list(phrases))
+
+
 def feed_compaction_job(lines: DataFrame, out_path: str, file_bytes: int = 512 * 1024 * 1024) -> None:
     """Rewrite feed lines as one Parquet table of each file's latest delivery, in few large files.
 

@@ -8,11 +8,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.functions.counting import row_count
-from feedtally.operators import donations, events
+from feedtally.functions.counting import as_count, row_count
+from feedtally.operators import deliveries, donations, events
 from feedtally.session import checkpoint_root
-from feedtally.sinks.count_table import merge_batches, merge_counts, pending_batches
-from feedtally.sinks.version_table import merge_versions
+from feedtally.sinks.count_table import (
+    COMMIT_SCHEMA,
+    COMMITS,
+    is_applied,
+    merge_batches,
+    merge_counts,
+    pending_batches,
+    read_count_table,
+    read_log,
+)
+from feedtally.sinks.version_table import merge_versions, read_version_table
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -83,16 +92,117 @@ def merge_deliveries_by_day(
     return days
 
 
+NEWEST_LINE = ["arrived_at", "file_name", "line_no"]
+
+
 def merge_donations(spark: SparkSession, lines: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Upsert the donations of newly delivered lines into ``table``, the newest version of each.
 
     The newest line of a donation id is that with the latest arrival, then the greatest
     file name, then the greatest line number; its empty fields replace older values too.
-    Lines that name no donation are appended to ``quarantine``.
+    Lines that name no donation go to the table ``quarantine``, each once however often
+    it is merged.
     """
+    named = _merge_named(spark, lines, quarantine)
+    merge_versions(spark, table, named, ["donation_id"], NEWEST_LINE)
+
+
+def read_donations(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of each donation merged so far."""
+    return read_version_table(spark, table, ["donation_id"], NEWEST_LINE)
+
+
+def _merge_named(spark: SparkSession, lines: DataFrame, quarantine: str | None) -> DataFrame:
+    """The donations of ``lines``; those that name none are merged into ``quarantine``."""
     parsed = donations.parse_donations(lines)
     named = F.col("valid") & (F.col("donation_id") != "")
-    rows = parsed.filter(named).select(*donations.DONATION_COLUMNS, *donations.PROVENANCE)
-    merge_versions(spark, table, rows, "donation_id", ["arrived_at", "file_name", "line_no"])
     if quarantine:
-        parsed.filter(~named).select(*donations.PROVENANCE, "value").write.mode("append").parquet(quarantine)
+        rejected = parsed.filter(~named).select(*donations.PROVENANCE, "value")
+        merge_versions(spark, quarantine, rejected, rejected.columns, donations.PROVENANCE)
+    return parsed.filter(named).select(*donations.DONATION_COLUMNS, *donations.PROVENANCE)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame | None:
+    """The lines that merges set aside."""
+    return read_version_table(spark, quarantine, [*donations.PROVENANCE, "value"], donations.PROVENANCE)
+
+
+def merge_donation_history(spark: SparkSession, lines: DataFrame, table: str, quarantine: str | None = None) -> None:
+    """Add newly delivered lines to the history of each donation, in whatever order deliveries are loaded.
+
+    The table keeps what each donation was at each of its arrivals. Spans are drawn from
+    that when it is read: a late delivery can split a span whose later arrivals only
+    repeated it, so those have to be known.
+    """
+    named = _merge_named(spark, lines, quarantine)
+    merge_versions(spark, table, named, ["donation_id", "arrived_at"], ["file_name", "line_no"])
+
+
+def read_donation_history(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every version of each donation, from its first arrival to that of the next version."""
+    arrivals = read_version_table(spark, table, ["donation_id", "arrived_at"], ["file_name", "line_no"])
+    return None if arrivals is None else donations.versions_over_time(arrivals)
+
+
+COUNTED_DELIVERIES = "deliveries"
+
+
+def _counted_deliveries(spark: SparkSession, table: str) -> DataFrame | None:
+    """What each merged delivery counted: rows of batches whose changes are in the table."""
+    written = read_log(spark, f"{table}/{COUNTED_DELIVERIES}", DELIVERY_COUNTS_SCHEMA)
+    if written is None:
+        return None
+    # A batch that failed half-way and ran again was written twice, with the same rows.
+    log = read_log(spark, f"{table}/{COMMITS}", COMMIT_SCHEMA)
+    return None if log is None else written.join(log.select("batch_id"), "batch_id", "left_semi").drop("batch_id").distinct()
+
+
+DELIVERY_COUNTS_SCHEMA = "file_name STRING, arrived_at TIMESTAMP, country STRING, date STRING, count BIGINT, batch_id STRING"
+
+
+def merge_corrected_deliveries(
+    spark: SparkSession, lines: DataFrame, table: str, batch_id: str, years: Iterable[int] = events.DEFAULT_YEARS
+) -> bool:
+    """Update daily event counts with whole deliveries; one that replaces another takes back what that counted.
+
+    Beside the counts, the table keeps what the deliveries of each file counted. A batch's
+    changes are the counts of every file's latest delivery in it, less those of the file's
+    delivery before, if that was older; a delivery older than what is known changes nothing.
+    Both are read only once the batch is in the commit log, so it counts once. Returns False
+    if it is there already.
+    """
+    if is_applied(spark, table, batch_id):
+        return False
+    checkpoint_root(spark)
+    place = ["file_name", "arrived_at"]
+    delivered = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    parsed = events.parse_events(deliveries.latest_deliveries(lines))
+    valid = parsed.filter(F.col("reason").isNull() & F.col("year").isin(list(years)))
+    counted = valid.groupBy(*place, "country", "date").agg(F.count(F.lit(1)).alias("count"))
+    # A delivery without anything to count still replaces the one before.
+    counts = delivered.join(counted, place, "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    earlier = _counted_deliveries(spark, table)
+    if earlier is None:
+        news, changes = counts, counts
+    else:
+        known = earlier.groupBy("file_name").agg(F.max("arrived_at").alias("known_at"))
+        news = counts.join(known, "file_name", "left").filter("known_at IS NULL OR known_at < arrived_at")
+        replaced = news.filter("known_at IS NOT NULL").select("file_name", F.col("known_at").alias("arrived_at")).distinct()
+        taken_back = earlier.join(replaced, place, "left_semi").withColumn("count", -F.col("count"))
+        news = news.drop("known_at")
+        changes = news.unionByName(taken_back)
+    changes = (
+        changes.filter("country IS NOT NULL")
+        .groupBy("country", "date")
+        .agg(F.sum("count").alias("count"))
+        .filter("count != 0")
+        .checkpoint(eager=True)
+    )
+    news.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{table}/{COUNTED_DELIVERIES}")
+    return merge_counts(spark, table, batch_id, changes, ["country", "date"])
+
+
+def read_corrected_counts(spark: SparkSession, table: str, count_type: str = "int") -> DataFrame:
+    """Counts of each country and dashed day that has any."""
+    counts = read_count_table(spark, table, "country STRING, date STRING, count BIGINT").filter("count != 0")
+    return counts.select("country", "date", as_count(F.col("count"), count_type).alias("count"))

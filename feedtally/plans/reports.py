@@ -233,3 +233,18 @@ WITH feed AS (
 SELECT country, date, feed_count, table_count FROM feed FULL JOIN tables USING (country, date)
 WHERE feed_count IS DISTINCT FROM table_count
 """
+
+
+def count_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the daily count tables, each country of a day as last loaded."""
+    return counts.load_totals(counts.parse_count_lines(read_table(spark, data_dir, "count_loads")))
+
+
+def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every field position of every feed delivery holds."""
+    return deliveries.field_profile(read_line_table(spark, data_dir, FEED_LINES))
+
+
+def word_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the free text that are one letter apart, the more frequent one first."""
+    return words.spelling_variants(_text(spark, data_dir))

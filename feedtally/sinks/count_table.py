@@ -89,7 +89,7 @@ def pending_batches(spark: SparkSession, table: str, batch_ids: DataFrame) -> Da
     return batch_ids.join(log.select("batch_id"), "batch_id", "left_anti")
 
 
-def _head(spark: SparkSession, table: str) -> Head:
+def table_head(spark: SparkSession, table: str) -> Head:
     """The table's head from its commit log: one row for the snapshot, the few deltas after it."""
     log = _commits(spark, table)
     if log is None:
@@ -122,7 +122,7 @@ def _summed(rows: DataFrame, keys: Sequence[str], count_col: str, count_type) ->
 
 def read_count_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The table after the last applied batch (empty before the first)."""
-    head = _head(spark, table)
+    head = table_head(spark, table)
     empty = spark.createDataFrame([], schema)
     keys, count_col = empty.columns[:-1], empty.columns[-1]
     rows = _table_rows(spark, head, keys, count_col)
@@ -179,7 +179,7 @@ def merge_counts(
     """
     if is_applied(spark, table, str(batch_id)):
         return False
-    head = _head(spark, table)
+    head = table_head(spark, table)
     _write_merge(spark, table, str(batch_id), batch_counts, keys, count_col, head, compact_every)
     return True
 
@@ -212,7 +212,7 @@ class CountTableWriter:
         if self._head is None:
             if is_applied(spark, self.table, batch_id):
                 return False
-            self._head = _head(spark, self.table)
+            self._head = table_head(spark, self.table)
         self._head = _write_merge(
             spark, self.table, batch_id, batch_counts, self.keys, self.count_col, self._head, self.compact_every
         )
@@ -246,7 +246,7 @@ def merge_batches(
     ids = sorted(batch_ids or (row["batch_id"] for row in pending.select("batch_id").distinct().collect()))
     if not ids:
         return []
-    head = _head(spark, table)
+    head = table_head(spark, table)
     count_type = batches.schema[count_col].dataType
     merged = pending.select(*keys, count_col)
     earlier = _table_rows(spark, head, keys, count_col)

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day, merge_donations
+from feedtally.plans.merge import merge_deliveries_by_day, merge_delivery_day, merge_donations, read_donations, read_quarantine
 from feedtally.sinks.count_table import (
     CountTableWriter,
     is_applied,
@@ -19,7 +19,6 @@ from feedtally.sinks.count_table import (
     pending_batches,
     read_count_table,
 )
-from feedtally.sinks.version_table import read_version_table
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
@@ -279,9 +278,9 @@ def test_donation_merge_keeps_newest_versions(spark, scratch):
     for name, batches in (("ordered", (1, 2)), ("mixed", (2, 1, 2))):
         for us in batches:
             merge_donations(spark, lines.filter(F.col("us") == us).drop("us"), f"{scratch}/{name}", f"{scratch}/q-{name}")
-        table = read_version_table(spark, f"{scratch}/{name}")
+        table = read_donations(spark, f"{scratch}/{name}")
         assert {(r["donation_id"], r["project_id"], r["donor_city"]) for r in table.collect()} == expected
-    assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/q-ordered").collect()) == ["\tp\tc", "d3,p"]
+    assert sorted(r["value"] for r in read_quarantine(spark, f"{scratch}/q-ordered").collect()) == ["\tp\tc", "d3,p"]
 
 
 def test_donation_archives_are_merged(spark, scratch):
