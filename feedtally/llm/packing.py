@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -35,6 +36,10 @@ SEQUENCE = 1024
 WINDOW_SEQUENCES = 64
 LANE_TOKENS = 1 << 22
 END_TOKEN = 0
+#: What a text may hold as one token, whose id follows those of the vocabulary.
+TEXT_END = "<|endoftext|>"
+#: The pattern below fails on white space much longer than this, so that is encoded by itself.
+LONG_SPACE = regex.compile(r"\p{White_Space}{1000,}")
 
 #: How byte-level BPE vocabularies of this kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +50,24 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """The vocabulary in a file of ``base64(token) rank`` lines; loaded once by each process."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={TEXT_END: len(ranks)})
+
+
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of a whole text.
+
+    The split pattern takes a run of white space but for its last character, which stays
+    with what follows, as one piece, and all of it where a text or a part of it ends. Long runs are cut out and encoded as that.
+    """
+    ids, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        ends = space.end() == len(text) or text.startswith(TEXT_END, space.end())
+        end = space.end() - (not ends)
+        ids.append(encoding.encode_to_numpy(text[start : space.start()], allowed_special="all"))
+        ids.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        start = end
+    ids.append(encoding.encode_to_numpy(text[start:], allowed_special="all"))
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
 
 def _id_type(encoding: tiktoken.Encoding) -> np.dtype:
@@ -66,7 +88,7 @@ def _tokenize(path: str):
                 batch = whole.slice(first, 1000)
                 ids, starts, sizes = [], [], []
                 for source, text in zip(batch.column("source").to_pylist(), batch.column("text").to_pylist()):
-                    ids.append(encoding.encode_to_numpy(text or "").astype(dtype).tobytes() + end)
+                    ids.append(encode(encoding, text or "").astype(dtype).tobytes() + end)
                     sizes.append(len(ids[-1]) // dtype.itemsize)
                     starts.append(queued.get(source, 0))
                     queued[source] = starts[-1] + sizes[-1]

@@ -15,7 +15,6 @@ from feedtally.llm import packing
 def reference():
     """The same vocabulary as read by another library."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -53,3 +52,13 @@ def test_windows_keep_shares():
 
 def test_empty_table(no_docs, vocabulary):
     assert packing.pack(no_docs, vocabulary).count() == 0
+
+
+def test_ids_of_odd_texts(vocabulary, reference):
+    """Long white space of every kind, before words, at ends and beside special tokens."""
+    encoding = packing.load_encoding(vocabulary)
+    spaces = [" " * 1_000_000, "\n" * 1_500, " \t" * 800, "\u3000" * 1_200, " " * 999, "\x1f" * 1_100, "\x85 " * 700]
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "", " "]
+    texts += [before + space + after for space in spaces for before in ("", "a", "<|endoftext|>") for after in ("", "b", "<|endoftext|>", "!")]
+    for text in texts:
+        assert packing.encode(encoding, text).tolist() == reference(text), text[:20]
