@@ -67,8 +67,8 @@ def find_phrases(places: DataFrame, phrases: Sequence[str]) -> DataFrame:
     return starts.filter((F.col("count") == F.col("_size")) & (F.col("position") > 0)).select("phrase", *PROVENANCE, "position")
 
 
-#: Letters, of any script.
-LETTERS = r"\p{L}"
+#: A token whose letters, of any script, stand together.
+WORD_IN_TOKEN = r"\A\P{L}*+(\p{L}++)\P{L}*+\z"
 
 
 def spelling_variants(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -80,23 +80,22 @@ def spelling_variants(lines: DataFrame, text_col: str = "value") -> DataFrame:
     shorter one without one of its letters. Each word is therefore listed once for each of its letters, by
     a hash of the rest, and those that meet are compared.
     """
-    bare = F.regexp_replace(F.col("word"), rf"\A[^{LETTERS}]++|(?<={LETTERS})[^{LETTERS}]++\z", "")
-    letters = words(lines, text_col).groupBy("word").count().select(bare.alias("word"), "count")
-    vocabulary = (
-        letters.filter(F.col("word").rlike(rf"\A{LETTERS}+\z"))
-        .groupBy(F.lower("word").alias("word"))
-        .agg(F.sum("count").alias("count"))
-    )
+    word = F.regexp_extract("word", WORD_IN_TOKEN, 1)
+    bare = words(lines, text_col).groupBy("word").count().select(word.alias("word"), "count").filter("word != ''")
+    vocabulary = bare.groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
+    places = F.sequence(F.lit(1), F.char_length("word"))
     cut = vocabulary.select(
-        "word", "count", F.posexplode(F.transform(F.sequence(F.lit(1), F.char_length("word")), _without_letter)).alias("_at", "_rest")
+        "word", "count", F.posexplode(F.transform(places, lambda at: F.xxhash64(_without_letter(F.col("word"), at)))).alias("_at", "_rest")
     )
     one, other = cut.alias("one"), cut.alias("other")
-    same_length = one.join(other, ["_rest", "_at"]).filter("one.word < other.word")
     whole = vocabulary.withColumn("_rest", F.xxhash64("word")).alias("other")
-    longer = one.join(whole, "_rest").filter(F.char_length("one.word") == F.char_length("other.word") + 1)
+    rest = [_without_letter(F.col(f"{side}.word"), F.col("_at") + 1) for side in ("one", "other")]
+    # Equal hashes are not taken for equal letters.
+    same_length = one.join(other, ["_rest", "_at"]).filter("one.word < other.word").filter(rest[0] == rest[1])
+    longer = one.join(whole, "_rest").filter(rest[0] == F.col("other.word"))
     pair = [F.struct(F.col(f"{side}.count"), F.col(f"{side}.word")) for side in ("one", "other")]
-    pairs = same_length.select(*pair).toDF("one", "other").union(longer.select(*pair).toDF("one", "other"))
-    near = pairs.filter(F.levenshtein("one.word", "other.word", 1) == 1).distinct()
+    # A doubled letter can be left out in two places.
+    near = same_length.select(*pair).toDF("one", "other").union(longer.select(*pair).toDF("one", "other")).distinct()
     first = (F.col("one.count") > F.col("other.count")) | (
         (F.col("one.count") == F.col("other.count")) & (F.col("one.word") < F.col("other.word"))
     )
@@ -109,9 +108,8 @@ def spelling_variants(lines: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
-def _without_letter(at: Column) -> Column:
-    word = F.col("word")
-    return F.xxhash64(F.concat(F.substring(word, F.lit(1), at - 1), F.substring(word, at + 1, F.char_length(word))))
+def _without_letter(word: Column, at: Column) -> Column:
+    return F.concat(F.substring(word, F.lit(1), at - 1), F.substring(word, at + 1, F.char_length(word)))
 
 
 def word_counts(lines: DataFrame, text_col: str = "value", count_type: str = "int") -> DataFrame:

@@ -36,6 +36,9 @@ CASES = [
     (reports.donation_load_summary, donations.DONATION_LOAD_SUMMARY_SQL),
     (reports.donation_line_rejects, donations.DONATION_LINE_REJECTS_SQL),
     (reports.donation_id_collisions, donations.DONATION_ID_COLLISIONS_SQL),
+    (reports.count_load_totals, counts.COUNT_LOAD_TOTALS_SQL),
+    (reports.feed_field_profile, deliveries.FIELD_PROFILE_SQL),
+    (reports.word_spelling_variants, words.SPELLING_VARIANTS_SQL),
 ]
 
 

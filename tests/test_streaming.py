@@ -280,7 +280,8 @@ def test_donation_merge_keeps_newest_versions(spark, scratch):
             merge_donations(spark, lines.filter(F.col("us") == us).drop("us"), f"{scratch}/{name}", f"{scratch}/q-{name}")
         table = read_donations(spark, f"{scratch}/{name}")
         assert {(r["donation_id"], r["project_id"], r["donor_city"]) for r in table.collect()} == expected
-    assert sorted(r["value"] for r in read_quarantine(spark, f"{scratch}/q-ordered").collect()) == ["\tp\tc", "d3,p"]
+        # Merged again or not, a bad line is set aside once.
+        assert sorted(r["value"] for r in read_quarantine(spark, f"{scratch}/q-{name}").collect()) == ["\tp\tc", "d3,p"]
 
 
 def test_donation_archives_are_merged(spark, scratch):
