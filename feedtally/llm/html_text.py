@@ -10,8 +10,9 @@ scores well, and so do its long paragraphs with few links. The text is written o
 line per block, in page order.
 
 What is never article text is cut before scoring: scripts, styles, menus, page headers
-and footers, sidebars, forms, and elements whose class, id or role says advert, notice,
-comments or the like.
+and footers, sidebars, forms, and elements whose class, id or role as a whole says advert,
+notice, comments or the like. An article's own header stays, as it holds the title. Time
+grows with the length of a page, however deep its elements are nested.
 
 Defined results: null, empty and text-free pages give an empty text. Markup may be
 broken: unclosed elements end where their parent ends, and a new paragraph ends an open
@@ -21,6 +22,7 @@ one. Pages without any paragraph element are scored on their bare text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -47,20 +49,26 @@ CLOSES = {
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "option": (frozenset(["option"]), frozenset(["select"])),
 }
-#: Words in a class, id or role that mark an element as not part of the article.
+#: A class, id or role made up of such words marks an element as not part of the article.
 CUT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising adbox adsense banner sponsor sponsored promo promotion "
-    "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead complementary contentinfo "
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer copyright masthead complementary contentinfo "
     "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login "
     "share sharing social related recommended recommendations widget pagination pager search "
     "comment comments disqus reply replies".split()
 )
-#: Words that turn such a name into a remark on the layout, as in "has-sidebar" or "comments-open".
-STATE_WORDS = frozenset("has with no without open closed".split())
+#: Words that may stand beside them and say where or how it is laid out.
+LAYOUT_WORDS = frozenset(
+    "site page top bottom left right main primary secondary global mobile sticky wrapper wrap container inner outer box "
+    "area section block list item items link links button buttons bar form slot unit posts articles stories post entry "
+    "article user reader div wp js".split()
+)
+#: The page's header, not that of an article, which holds its title.
+HEADER_WORDS = frozenset("header site top global mobile sticky wrapper wrap container inner bar".split())
 #: Elements that say of themselves that they hold an article.
 ARTICLE_TAGS = frozenset(["article", "main"])
-#: Elements that hold the whole page and are kept whatever their class says.
-PAGE_TAGS = frozenset(["html", "body", "main"])
+#: Elements that are kept whatever their class says: blogs write an article's topics there.
+KEPT_TAGS = frozenset(["html", "body", "main", "article"])
 
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 LONG_PARAGRAPH = 80
@@ -70,13 +78,17 @@ LINK_LIST_SHARE = 0.5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "cut", "points", "held", "text", "links")
+    __slots__ = ("tag", "parent", "cut", "in_article", "scored", "points", "held", "text", "links", "part")
 
     def __init__(self, tag: str, parent: _Element | None, cut: bool):
         self.tag, self.parent, self.cut = tag, parent, cut
-        #: Points as the core of the article, and those of all text inside.
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        #: Points as the core of the article (if any paragraph lies inside), and those of all text inside.
+        self.scored = False
         self.points = self.held = 0.0
         self.text = self.links = 0
+        #: The outermost element around this one that is not around the core.
+        self.part: _Element | None = None
 
 
 class _Blocks(HTMLParser):
@@ -84,7 +96,10 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = _Element("", None, False)
+        self.at = _Element("", None, False)
+        #: All elements, parents first, and how many of each tag are open.
+        self.elements = [self.at]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[_Element, str, int]] = []
         self.pieces: list[str] = []
         self.links = 0
@@ -103,9 +118,13 @@ class _Blocks(HTMLParser):
         """Close ``element`` and all that is open inside it."""
         if element.tag not in INLINE_TAGS or self.at is not element:
             self.end_block()
-        self.at = element.parent
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def nearest(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> _Element | None:
+        if not any(self.open[tag] for tag in tags):
+            return None
         element = self.at
         while element.parent is not None and element.tag not in within:
             if element.tag in tags:
@@ -126,7 +145,11 @@ class _Blocks(HTMLParser):
                 self.leave(paragraph)
             if tag in CLOSES and (open_one := self.nearest(*CLOSES[tag])):
                 self.leave(open_one)
-        self.at = _Element(tag, self.at, self.at.cut or tag in CUT_TAGS or _cut_by_name(tag, attrs))
+        own_header = tag == "header" and self.at.in_article
+        cut = self.at.cut or tag in CUT_TAGS and not own_header or _cut_by_name(tag, attrs, self.at.in_article)
+        self.at = _Element(tag, self.at, cut)
+        self.elements.append(self.at)
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -138,23 +161,23 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.at.cut:
             self.pieces.append(data)
-            if self.nearest(frozenset(["a"])):
+            if self.open["a"]:
                 self.links += len(data)
 
 
-def _cut_by_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in PAGE_TAGS:
-        return False
+def _cut_by_name(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        if value and name in ("class", "id", "role"):
-            for mark in value.split():
-                words = {w.lower() for w in _WORDS.findall(mark)}
-                if words & CUT_WORDS and not words & STATE_WORDS:
-                    return True
         if value and name == "style" and "display:none" in value.replace(" ", "").lower():
             return True
+        if value and name in ("class", "id", "role") and tag not in KEPT_TAGS:
+            for mark in value.split():
+                words = {word.lower() for word in _WORDS.findall(mark)}
+                if words & CUT_WORDS and words <= CUT_WORDS | LAYOUT_WORDS:
+                    return True
+                if "header" in words and words <= HEADER_WORDS and not in_article:
+                    return True
     return False
 
 
@@ -166,26 +189,27 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    holders: dict[_Element, None] = {}
     for element, text, links in page.blocks:
         paragraph = element.tag in ("p", "pre", "blockquote", "li", "td", "dd") or element.tag[:1] == "h" and element.tag[1:].isdigit()
         holder = element.parent if paragraph else element
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
-        share = 1.0
-        while holder is not None:
-            holders[holder] = None
-            holder.points += share * points
-            holder, share = holder.parent, share / 2
-        while element is not None:
-            element.held += points
-            element.text += len(text)
-            element.links += links
-            element = element.parent
-    if not holders:
+        holder.points += points
+        holder.scored = True
+        element.held += points
+        element.text += len(text)
+        element.links += links
+    if not page.blocks:
         return ""
-    for holder in holders:
-        holder.points *= 1 - holder.links / max(holder.text, 1)
-    best = max(holders, key=lambda e: e.points)
+    # Children come after their parents, so one pass from the end hands everything upward.
+    for element in reversed(page.elements[1:]):
+        above = element.parent
+        above.points += element.points / 2
+        above.scored |= element.scored
+        above.held += element.held
+        above.text += element.text
+        above.links += element.links
+    best = max((e for e in page.elements if e.scored), key=lambda e: e.points * (1 - e.links / max(e.text, 1)))
+    best_points = best.points * (1 - best.links / max(best.text, 1))
 
     core, around, above = best, set(), best
     while above is not None:
@@ -193,19 +217,20 @@ def main_text(html: str | None) -> str:
         if above.tag in ARTICLE_TAGS:
             core = above
         above = above.parent
+    inside = {core}
+    for element in page.elements[1:]:
+        if element.parent in inside:
+            inside.add(element)
+        if element not in around:
+            element.part = element.parent.part or element
 
     def kept(element: _Element, text: str, links: int) -> bool:
-        inside = element
-        while inside is not None and inside is not core:
-            inside = inside.parent
-        if inside is core:
+        if element in inside:
             return True
         if element in around:
             return links < LINK_LIST_SHARE * len(text)
-        part = element
-        while part.parent not in around:
-            part = part.parent
-        if part.links < LINK_LIST_SHARE * part.text or part.held >= max(1.0, SIBLING_SHARE * best.points):
+        part = element.part
+        if part.links < LINK_LIST_SHARE * part.text or part.held >= max(1.0, SIBLING_SHARE * best_points):
             return True
         return len(text) >= LONG_PARAGRAPH and links < 0.25 * len(text)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +69,28 @@ def test_every_page_has_a_text(spark, data_root):
     found = pages.select("html", extract_main_text(F.col("html")).alias("text"))
     assert found.filter("text is null").isEmpty()
     assert found.filter("html is not null and text = ''").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post category-social tag-search'>{STORY}</article>",
+        f"<div class='post category-social tag-search has-sidebar comments-open'>{STORY}</div>",
+        f"<div class=header>News, weather, and sports</div><div>{STORY}</div><div class=copyright>By us, in 2020</div>",
+        f"<div class=site-header>News, weather</div><div>{STORY}</div><div class=post-comments><p>Great, great, great</div>",
+    ],
+)
+def test_names_are_read_as_a_whole(page):
+    assert main_text(f"<body>{page}</body>") == TEXT
+
+
+def test_an_article_keeps_its_own_header():
+    article = f"<article><header class=header><h1>Rain</h1></header>{STORY}</article>"
+    assert main_text(f"<header><h1>The Daily Rain</h1></header>{article}") == "Rain\n" + TEXT
+
+
+def test_deep_pages_take_linear_time():
+    began = time.process_time()
+    assert main_text("<div>word " * 50_000).count("word") == 50_000
+    assert main_text("<div><a>" * 50_000 + STORY) is not None
+    assert time.process_time() - began < 10
