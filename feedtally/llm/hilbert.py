@@ -5,8 +5,8 @@ coordinates of a cell, and the place of the cell on a Hilbert curve is the sort
 Neighbours on the curve are neighbours in every dimension, so runs of the sorted rows
 cover small boxes, and readers can skip most files on a filter over any dimension.
 
-Defined results: a null lies below every value. Text dimensions compare by their first
-seven bytes. Rows in one cell follow by id and text, so copies of one row or one very
+Defined results: a null lies below every value. Texts of any length compare as a whole, in
+byte order. Rows in one cell follow by id and text, so copies of one row or one very
 common cell still spread over tasks. The empty table gives an empty table.
 """
 
@@ -52,13 +52,21 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(docs: DataFrame, name: str) -> Column:
-    """A column as a number that keeps its order; null lies below every value."""
+def _as_number(docs: DataFrame, name: str, bits: int) -> Column:
+    """A column as a number that keeps its order; null lies below every value.
+
+    Texts are counted off against cuts that split the sorted distinct texts evenly.
+    """
     value = F.col(name)
     if isinstance(docs.schema[name].dataType, StringType):
-        head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0")
-        value = F.conv(head, 16, 10)
-    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
+        distinct = ranked(docs.select(value.alias("value")).filter("value IS NOT NULL").distinct(), "value", name="text-values")
+        step = F.floor(F.col("rank") * (1 << bits) / F.col("n_rows"))
+        before = F.floor((F.col("rank") - 1) * (1 << bits) / F.col("n_rows"))
+        # At most 2 ** bits texts, however many there are.
+        cuts = sorted((row["value"] for row in distinct.filter(step != before).collect()), key=str.encode)
+        if cuts:
+            value = F.when(value.isNotNull(), F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= value)))
+    return F.coalesce(value.try_cast("double"), F.lit(float("-inf")))
 
 
 def with_hilbert_index(rows: DataFrame, dims: list[str], bits: int = BITS) -> DataFrame:
@@ -91,7 +99,7 @@ def hilbert_shards(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = F.octet_length(text).cast("long")
-    places = [size.cast("double") if d == "n_bytes" else _as_number(docs, d) for d in dims]
+    places = [size.cast("double") if d == "n_bytes" else _as_number(docs, d, bits) for d in dims]
     numbers = [f"dim_{i}" for i in range(len(dims))]
     narrow = saved(
         docs.select(
@@ -121,7 +129,7 @@ def write_hilbert_clustered(
     """Write whole rows as about ``n_files`` Parquet files, each a run of the curve through ``dims``."""
     numbers = [f"_dim_{i}" for i in range(len(dims))]
     placed = with_hilbert_index(
-        docs.select(F.struct("*").alias("row"), *[_as_number(docs, d).alias(n) for d, n in zip(dims, numbers)]),
+        docs.select(F.struct("*").alias("row"), *[_as_number(docs, d, bits).alias(n) for d, n in zip(dims, numbers)]),
         numbers,
         bits,
     )

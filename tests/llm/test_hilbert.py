@@ -46,3 +46,15 @@ def test_files_cover_small_boxes(spark, scratch):
         )
         hit = ranges.filter(f"`min({name})` <= 520 and `max({name})` >= 480").count()
         assert hit <= 10
+
+
+def test_texts_with_one_beginning_get_cells_of_their_own(spark):
+    rows = [(i, None, f"commoncrawl-{'x' * 300}-{2010 + i % 12}" if i % 13 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cells = collections.defaultdict(set)
+    source = dict((row[0], row[2]) for row in rows)
+    for row in hilbert.hilbert_shards(docs, n_shards=4, dims=("source",)).collect():
+        cells[source[row.doc_id]].add(row.hilbert_index)
+    assert all(len(cell) == 1 for cell in cells.values()) and len(set.union(*cells.values())) == 13
+    in_order = sorted(cells, key=lambda name: min(cells[name]))
+    assert in_order == [None, *sorted(name for name in cells if name)]
