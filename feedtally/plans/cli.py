@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     cmd = commands.add_parser("word-index", help="text landing folder -> index of words by file and line")
     cmd.add_argument("landing")
     cmd.add_argument("output")
-    cmd.add_argument("--files", type=int, default=jobs.DEFAULT_OUTPUT_FILES)
+    cmd.add_argument("--files", type=int)
 
     cmd = commands.add_parser("compact-feed", help="text landing folder -> each file's latest delivery, few large files")
     cmd.add_argument("landing")
@@ -81,6 +81,14 @@ def _parser() -> argparse.ArgumentParser:
     cmd.add_argument("output")
     cmd.add_argument("--format", default="records", choices=["records", "text"], help="landing file format")
 
+    cmd = commands.add_parser("index-places", help="text landing folder -> index of every word's places")
+    cmd.add_argument("landing")
+    cmd.add_argument("output")
+
+    cmd = commands.add_parser("search-phrases", help="print where phrases occur, from an index of places")
+    cmd.add_argument("index")
+    cmd.add_argument("phrases", nargs="+")
+
     cmd = commands.add_parser("archive-donations", help="donation text -> SequenceFile archive")
     cmd.add_argument("input")
     cmd.add_argument("archive")
@@ -198,6 +206,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
             jobs.feed_compaction_job(read_landed_text_numbered(spark, args.landing), args.output)
     elif command == "typed-ingest":
         jobs.typed_event_ingest_job(spark, args.landing, args.output, args.format)
+    elif command == "index-places":
+        jobs.place_index_job(read_landed_text_numbered(spark, args.landing), args.output)
+    elif command == "search-phrases":
+        jobs.search_phrases(spark, args.index, args.phrases).show(1000, truncate=False)
     elif command == "archive-donations":
         summary = archive_jobs.archive_donations_job(
             spark, read_text_lines(spark, args.input), args.archive, args.compression

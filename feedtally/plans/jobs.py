@@ -238,7 +238,7 @@ def typed_event_ingest_job(
 ) -> None:
     """Load a landing folder of feed deliveries into a typed event table and a quarantine.
 
-    ``landing_format`` is ``records`` (JSON lines carrying each line's number)
+    ``landing_format`` is ``records`` (each line after its number and a tab)
     or ``text`` (the delivered text files; line numbers are counted on the
     cluster). Every line keeps its delivery and line number. Valid lines go to
     ``<out>/outcome=typed`` as (country, dashed day, year); rejected lines go to
@@ -285,12 +285,15 @@ def read_ingest_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
     return table.filter(F.col(OUTCOME) == QUARANTINE).select(*events.PROVENANCE, "reason", "value")
 
 
-def word_index_job(lines: DataFrame, out_path: str, n_files: int = DEFAULT_OUTPUT_FILES) -> None:
-    """Write the word index of text lines, arranged by word: a look-up reads one file's few row groups."""
-    index = words.word_index(lines)
-    index.repartitionByRange(n_files, "word").sortWithinPartitions("word", "file_name").write.mode(
-        "errorifexists"
-    ).parquet(out_path)
+def word_index_job(lines: DataFrame, out_path: str, n_files: int | None = None) -> None:
+    """Write the word index of text lines, arranged by word: a look-up reads few files' few row groups.
+
+    The files are ranges of words and text files, so a word that is everywhere spreads over
+    several. Without ``n_files`` their number follows the size of the index.
+    """
+    order, files = ["word", "file_name", "arrived_at"], [] if n_files is None else [n_files]
+    index = words.word_index(lines).repartitionByRange(*files, *order)
+    index.sortWithinPartitions(*order).write.mode("errorifexists").parquet(out_path)
 
 
 def place_index_job(lines: DataFrame, out_path: str) -> None:
@@ -322,8 +325,12 @@ def feed_compaction_job(lines: DataFrame, out_path: str, file_bytes: int = 512 *
         compacted.sortWithinPartitions("file_name", "line_no").write.mode("errorifexists").parquet(out_path)
 
 
-# Folder names can't be empty, but a year text can.
+# Folder names can't be empty, but a year text can. Nor can they be as long as one can, for
+# instance a URL in a shifted line: such a table is named by a digest, and a list tells the text.
 YEAR_FOLDER = "year-"
+LONG_YEAR_FOLDER = "digest-"
+LONGEST_YEAR = 60
+LONG_YEARS = "_long_years"
 
 
 def yearly_event_tables_job(
@@ -337,9 +344,17 @@ def yearly_event_tables_job(
     """
     parsed = events.parse_events(read_text_lines(spark, feed_path))
     counted = events.yearly_counts(parsed if year is None else parsed.filter(F.col("year_text") == year))
-    table = F.concat(F.lit(YEAR_FOLDER), "year").alias("table")
-    lines = counted.select(table, tab_join("country", "date", F.col("count").cast("string")).alias("value"))
-    lines.write.mode("errorifexists").partitionBy("table").text(out_path)
+    short = F.octet_length("year") <= LONGEST_YEAR
+    digest = F.concat(F.lit(LONG_YEAR_FOLDER), F.sha2("year", 256))
+    table = F.when(short, F.concat(F.lit(YEAR_FOLDER), "year")).otherwise(digest).alias("table")
+    counted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = counted.select(table, tab_join("country", "date", F.col("count").cast("string")).alias("value"))
+        lines.write.mode("errorifexists").partitionBy("table").text(out_path)
+        # Readers of the tables skip names that start like this.
+        counted.filter(~short).select(digest.alias("table"), "year").distinct().write.parquet(f"{out_path}/{LONG_YEARS}")
+    finally:
+        counted.unpersist()
     if rejects_path:
         rejected = parsed.filter(~F.col("lenient"))
         write_text(rejected.select(tab_join(F.lit(events.REJECT_FIELDS), "value").alias("value")), rejects_path)
@@ -348,4 +363,6 @@ def yearly_event_tables_job(
 def read_yearly_event_tables(spark: SparkSession, path: str) -> DataFrame:
     """``year`` and ``value`` (the line) of every yearly table."""
     tables = spark.read.schema("value STRING, table STRING").text(path)
-    return tables.select(F.substring("table", len(YEAR_FOLDER) + 1, 1 << 30).alias("year"), "value")
+    long = spark.read.schema("table STRING, year STRING").parquet(f"{path}/{LONG_YEARS}")
+    year = F.coalesce("year", F.substring("table", len(YEAR_FOLDER) + 1, 1 << 30))
+    return tables.join(long, "table", "left").select(year.alias("year"), "value")

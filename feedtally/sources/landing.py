@@ -172,11 +172,11 @@ def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
 def _records(landed: DataFrame) -> DataFrame:
     """Cut ``<line number><tab><line>`` records at their first tab."""
     record = decoded(F.col("value"))
-    number = F.regexp_extract(record, r"^([0-9]{1,9})\t", 1)
-    numbered = number != ""
+    number = F.regexp_extract(record, r"^([0-9]{1,10})\t", 1)
+    numbered = number.try_cast("int").isNotNull()
     return _with_delivery(
         landed,
-        F.when(numbered, number.cast("int")).alias("line_no"),
+        number.try_cast("int").alias("line_no"),
         F.when(numbered, F.substring(record, F.length(number) + 2, F.length(record))).otherwise(record).alias("value"),
     )
 

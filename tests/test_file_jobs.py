@@ -271,6 +271,15 @@ def test_table_jobs_equal_sql(spark, data_root, scratch):
     assert {r["year"] for r in jobs.read_yearly_event_tables(spark, f"{scratch}/one").collect()} == {"2014"}
 
 
+def test_yearly_tables_of_long_year_texts(spark, scratch):
+    """Made-up shifted lines have a URL where the year should be."""
+    years = ["2015", "", "http://example.org/" + "x/" * 400, "\u6f22" * 90]
+    feed = _write_files(f"{scratch}/feed", {"a.tsv": [_feed_line("20150101", year, "US", "end") for year in years]})
+    jobs.yearly_event_tables_job(spark, feed, f"{scratch}/years")
+    found = jobs.read_yearly_event_tables(spark, f"{scratch}/years").collect()
+    assert sorted(map(tuple, found)) == sorted((year, "US\t20150101\t1") for year in years)
+
+
 def test_raw_counts_spread_one_country_over_files(spark, scratch):
     lines = [_feed_line(f"2015{m:02d}{d:02d}", "2015", "US", "end") for m in range(1, 5) for d in range(1, 11)]
     feed = _write_files(f"{scratch}/feed", {"a.tsv": lines})
