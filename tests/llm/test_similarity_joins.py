@@ -127,7 +127,7 @@ def test_codes_rule_out_no_similar_pair():
     other -= (other * base).sum(axis=1, keepdims=True) * base
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     near = 0.9 * base + np.sqrt(1 - 0.81) * other
-    likely = embedding_links.likely_pairs(np.concatenate([base, near]), 0.9)
+    likely = embedding_links.likely_pairs(*embedding_links.binary_codes(np.concatenate([base, near])), 0.9)
     assert all(likely[i, 300 + i] for i in range(300))
     assert likely[:300, :300].mean() < 0.02
 
