@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedtally.llm.arrow_text import row_blocks, text_bytes
 from feedtally.llm.common import saved
-from feedtally.llm.near_groups import LINK_SCHEMA, class_links, first_half, groups_of_rows, in_blocks
+from feedtally.llm.near_groups import LINK_SCHEMA, class_links, first_half, groups_of_rows, in_blocks, left_apart, outside_blocks
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -104,7 +104,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column("doc_id").slice(first, last - first),
                     pa.array([hashlib.md5(m.tobytes()).digest() if len(m) else None for m in members], pa.binary()),
                     pa.FixedSizeListArray.from_arrays(pa.array(tokens.view(np.int32).ravel()), TOKENS).cast(pa.list_(pa.int32())),
-                    # Exact comparison needs no more than 32 bits within a bucket.
+                    # With 32 bits, a run passes for one of another set with a chance of that set's size in 4 billion.
                     pa.array([(m >> np.uint64(32)).astype("<u4").tobytes() for m in members], pa.binary()),
                 ],
                 ["doc_id", "class_id", "tokens", "members"],
@@ -160,12 +160,18 @@ def near_duplicates(
     threshold: float = THRESHOLD,
     recall: float = RECALL,
     bucket: int = BUCKET,
+    count_links: bool = True,
 ) -> DataFrame:
     """Every document with its near-duplicate group.
 
     Columns: ``doc_id``; ``n_links``, the other documents at least ``threshold`` similar;
     ``group_id``, the smallest id reachable over links; ``kept``, true for one document
     of each group, that with the smallest id.
+
+    Counting links takes a comparison of all pairs in a bucket. With ``count_links`` off
+    there is no ``n_links``, the groups are the same, and texts already known to hang
+    together are not compared again: a large group of near copies then costs in
+    proportion to its size.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -214,34 +220,46 @@ def near_duplicates(
             )
         )
 
-    paths = settled.groupBy("class_id").agg(F.collect_list(F.struct("run", "key", "met")).alias("paths"))
-    compared = (
-        classes.select("class_id", "copies", "row")
-        .join(paths, "class_id")
-        .join(sets.select("row", "members"), "row")
-        .select("*", F.explode("paths").alias("path"))
-        .select(
-            "class_id",
-            "copies",
-            "members",
-            "path",
-            F.transform("paths", lambda p: F.struct(p["run"].alias("run"), p["key"].alias("key"))).alias("taken"),
+    def with_sets(paths: DataFrame) -> DataFrame:
+        """One row for each path of a class, with the class's set and all its paths."""
+        path = F.struct(*[name for name in paths.columns if name != "class_id"])
+        return (
+            classes.select("class_id", "copies", "row")
+            .join(paths.groupBy("class_id").agg(F.collect_list(path).alias("paths")), "class_id")
+            .join(sets.select("row", "members"), "row")
+            .select("*", F.explode("paths").alias("path"))
+            .select(
+                "class_id",
+                "copies",
+                "members",
+                "path",
+                F.transform("paths", lambda p: F.struct(p["run"].alias("run"), p["key"].alias("key"))).alias("taken"),
+            )
         )
-    )
-    links = (
-        in_blocks(compared, bucket)
-        .select("*", F.col("path.run").alias("run"), F.col("path.key").alias("key"))
-        .drop("path")
-        .groupBy("key", "from_block", "to_block")
-        .applyInArrow(_compare(threshold, runs * BRANCHES**FURTHER_STEPS), LINK_SCHEMA)
-    )
+
+    def links_among(dealt: DataFrame) -> DataFrame:
+        return (
+            dealt.select("*", F.col("path.run").alias("run"), F.col("path.key").alias("key"))
+            .drop("path")
+            .groupBy("key", "from_block", "to_block")
+            .applyInArrow(_compare(threshold, runs * BRANCHES**FURTHER_STEPS), LINK_SCHEMA)
+        )
+
+    links = links_among(in_blocks(with_sets(settled), bucket, every=count_links))
+    crowded = settled.filter(F.col("met") > bucket)
+    if not count_links and not crowded.isEmpty():
+        links = saved(links, "first-links")
+        apart = left_apart(crowded, links)
+        if not apart.isEmpty():
+            links = links.unionByName(links_among(outside_blocks(with_sets(apart), bucket)))
     rows = sets.withColumnRenamed("doc_id", "id")
-    return groups_of_rows(rows, classes, links).withColumnRenamed("id", "doc_id")
+    found = groups_of_rows(rows, classes, links).withColumnRenamed("id", "doc_id")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The rows of ``docs`` without those that a group does not keep. Rows that share an id stay or go together."""
-    verdicts = near_duplicates(docs, id_col, text_col, **how)
+    verdicts = near_duplicates(docs, id_col, text_col, count_links=False, **how)
     dropped = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("stays")).filter(~F.col("stays"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
     return rows.join(dropped, F.col("id") == F.col("doc_id"), "left_anti").select("row.*")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.llm.common import saved
@@ -49,22 +49,76 @@ def connected_components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def in_blocks(paths: DataFrame, bucket: int) -> DataFrame:
+def in_blocks(paths: DataFrame, bucket: int, every: bool = True) -> DataFrame:
     """Deal the rows of each ``path.key`` to tasks of at most about two blocks of ``bucket`` rows.
 
     ``path.met`` is how many rows share the key. Each row has its ``block`` and goes to
-    one task for every other block, so each pair of rows meets exactly once.
+    one task for every other block, so each pair of rows meets exactly once. Unless
+    ``every`` is set, blocks meet only themselves and the first one, so the rows dealt
+    stay in proportion to those given; :func:`left_apart` then finds who still has to meet.
     """
+    blocks = paths.withColumn("blocks", F.ceil(F.col("path.met") / bucket).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
+    )
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    if not every:
+        others = F.when(F.col("block") == 0, others).otherwise(F.array(F.lit(0), F.col("block")))
     return (
-        paths.withColumn("blocks", F.ceil(F.col("path.met") / bucket).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        blocks.select("*", F.explode(others).alias("other"))
         .withColumn("from_block", F.least("block", "other"))
         .withColumn("to_block", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
 
 
+def left_apart(paths: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of ``class_id, run, key, met`` on paths where not all hang together over ``links`` yet.
+
+    Added are ``outside``, false for the largest group on a path, whose rows need not meet
+    each other, and ``n_outside``, how many rows are not in it.
+    """
+    groups = connected_components(links.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
+    placed = saved(
+        paths.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
+            "component", F.coalesce("component", "class_id")
+        ),
+        "grouped-paths",
+    )
+    largest = (
+        placed.groupBy("key", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key")
+        .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+        .select("key", F.col("largest.component").alias("main"), (F.col("n") - F.col("largest.n")).alias("n_outside"))
+        .filter("n_outside > 0")
+    )
+    apart = placed.join(saved(largest, "split-paths"), "key").withColumn("outside", F.col("component") != F.col("main"))
+    return saved(apart.drop("component", "main"), "rows-apart")
+
+
+def outside_blocks(paths: DataFrame, bucket: int) -> DataFrame:
+    """Deal the rows of :func:`left_apart` (in ``path``) so that those outside meet every row of their path.
+
+    Blocks of rows outside have numbers below zero.
+    """
+
+    def block_of(rows: Column) -> tuple[Column, Column]:
+        blocks = F.ceil(rows / bucket).cast("int")
+        return F.pmod(F.xxhash64("class_id"), blocks).cast("int"), F.sequence(F.lit(0), blocks - 1)
+
+    block, blocks = block_of(F.col("path.met"))
+    own, outside = block_of(F.col("path.n_outside"))
+
+    def task(low: Column, high: Column, at: Column) -> Column:
+        return F.struct((-1 - low).alias("from_block"), high.alias("to_block"), at.alias("block"))
+
+    tasks = F.concat(
+        F.transform(outside, lambda other: task(other, block, block)),
+        F.when(F.col("path.outside"), F.transform(blocks, lambda other: task(own, other, -1 - own))).otherwise(F.array()),
+    )
+    return paths.select("*", F.inline(tasks))
+
+
 def first_half(bucket: pa.Table, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Similar pairs of a task's rows, each once; in a task for two blocks only those across."""
     similar = np.triu(similar, 1)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from feedtally.llm import embedding_links, jaccard_join
+from feedtally.llm import embedding_links, jaccard_join, near_groups
 from feedtally.llm.near_groups import connected_components
 
 
@@ -55,6 +55,37 @@ def test_jaccard_join(spark, near_texts, bucket):
     assert {i: g for i, (_, g) in found.items()} == {i: g for i, (_, g) in expected.items()}
     missed = sum(n for n, _ in expected.values()) - sum(n for n, _ in found.values())
     assert 0 <= missed <= 0.002 * sum(n for n, _ in expected.values())
+    groups = jaccard_join.near_duplicates(docs, bucket=bucket, count_links=False).collect()
+    assert {r.doc_id: r.group_id for r in groups} == {i: g for i, (_, g) in expected.items()}
+
+
+def test_rows_left_apart_meet_the_rest(spark):
+    """Two halves of a path that share no link yet: every pair across meets, with bounded tasks."""
+    ids = [i.to_bytes(2, "big") for i in range(90)]
+    paths = spark.createDataFrame([(i, 0, 7, 90) for i in ids] + [(i, 1, 8, 60) for i in ids[:60]], "class_id binary, run int, key long, met long")
+    links = spark.createDataFrame([(i, ids[0] if n < 60 else i) for n, i in enumerate(ids)], "class_id binary, root binary")
+    apart = near_groups.left_apart(paths, links)
+    assert {(r.key, r.n_outside) for r in apart.collect()} == {(7, 30)}
+    path = near_groups.F.struct("run", "key", "met", "outside", "n_outside").alias("path")
+    tasks = {}
+    for row in near_groups.outside_blocks(apart.select("class_id", path), 10).collect():
+        tasks.setdefault((row.from_block, row.to_block), []).append((row.class_id, row.block))
+    met = {
+        frozenset((a, b)) for (low, high), rows in tasks.items() for a, at in rows if at == low for b, other in rows if other == high
+    }
+    assert {frozenset((a, b)) for a in ids[60:] for b in ids} == met
+    assert max(map(len, tasks.values())) < 50
+    assert sum(map(len, tasks.values())) == 90 * 3 + 30 * 9
+
+
+def test_near_copies_are_dealt_in_proportion(spark):
+    """Twice the near copies on a path are about twice the rows, unless every pair has to meet."""
+    def dealt(n: int, every: bool) -> int:
+        rows = spark.range(n).selectExpr("cast(cast(id as string) as binary) class_id", f"struct({n}L as met) path")
+        return near_groups.in_blocks(rows, 50, every).count()
+
+    assert dealt(4000, False) < 2.2 * dealt(2000, False) < 2.2 * 3.3 * 2000
+    assert dealt(4000, True) == 4 * dealt(2000, True)
 
 
 def test_hashed_runs_are_the_word_runs(odd_texts):
