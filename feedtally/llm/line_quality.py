@@ -6,8 +6,8 @@ and whether neighbouring lines agree. Forward-backward recursion gives each line
 chance of being good, and a document's score is their mean, weighted by length.
 
 The weights are fitted on documents labelled as a whole, all of whose lines take the
-label: a bounded sample of about ``max_rows`` labelled rows. Every text is then read as
-a whole.
+label: a bounded sample of about ``max_rows`` labelled rows with no more than ``max_lines``
+lines in all. Every text is then scored as a whole.
 
 Defined results: a text without any character, null or empty, has no lines; it scores
 what such texts among the labelled ones suggest, 0 if there are none. Rows without a
@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.llm.arrow_text import row_blocks, text_bytes
 from feedtally.llm.chains import Chains
 
 MAX_ROWS = 5_000
+MAX_LINES = 500_000
 STEPS = 500
 LEARNING_RATE = 0.1
 SHRINKAGE = 1e-4
@@ -142,10 +143,18 @@ def _good_lines(lean: np.ndarray, move: np.ndarray, chains: Chains) -> tuple[np.
 
 
 def fit_line_field(
-    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", max_rows: int = MAX_ROWS
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "quality",
+    max_rows: int = MAX_ROWS,
+    max_lines: int = MAX_LINES,
 ) -> LineField:
     """Fit the field on about ``max_rows`` labelled rows, picked by a hash of their id.
 
+    Rows are taken in the order of that hash until they have ``max_lines`` lines, which
+    bounds what is gathered for fitting; a single text of more lines is passed over.
+
     Gradient ascent on the likelihood of the labels: observed minus expected features.
     """
     rows = labelled.select(
@@ -154,6 +163,13 @@ def fit_line_field(
     share = max_rows / max(rows.count(), 1)
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
 
+    # About ``max_rows`` rows of two numbers pass through the running sum.
+    n_lines = 1 + F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\n"))
+    sizes = rows.filter(place < share).select(place.alias("place"), n_lines.alias("lines")).filter(F.col("lines") <= max_lines)
+    so_far = F.sum("lines").over(Window.orderBy("place").rangeBetween(Window.unboundedPreceding, 0))
+    last = sizes.select("place", so_far.alias("so_far")).filter(F.col("so_far") <= max_lines).agg(F.max("place")).first()[0]
+    picked = (place < share) & (place <= F.lit(-1.0 if last is None else last)) & (n_lines <= max_lines)
+
     @F.arrow_udf("array<float>")
     def features(column: pa.Array) -> pa.Array:
         data, bounds = text_bytes(column)
@@ -161,7 +177,7 @@ def fit_line_field(
         ends = np.concatenate(([0], np.cumsum(per_row))) * 3 * LINE_FEATURES
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.ravel(), pa.float32()))
 
-    sample = rows.filter(place < share).select("label", features("text").alias("lines")).toPandas()
+    sample = rows.filter(picked).select("label", features("text").alias("lines")).toPandas()
     per_row = np.array([len(lines) // (3 * LINE_FEATURES) for lines in sample["lines"]], dtype=np.int64)
     labels = sample["label"].to_numpy(float)
     empty = labels[per_row == 0]

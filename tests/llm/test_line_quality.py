@@ -61,3 +61,17 @@ def test_odd_rows(spark, odd_docs, odd_texts, no_docs):
         scores = [r[0] for r in odd_docs.select(field.score(F.col("text"))).collect()]
         assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
         assert field.scores(pa.array([None, ""])).tolist() == [field.empty_score] * 2
+
+
+def test_lines_gathered_for_fitting_are_bounded(spark, monkeypatch):
+    """However many lines the labelled texts have, fitting sees no more than it is told to."""
+    seen = []
+    chains = line_quality.Chains
+    monkeypatch.setattr(line_quality, "Chains", lambda lengths: seen.append(int(lengths.sum())) or chains(lengths))
+    rows = [(i, ("ALL CAPS $$$\n" if i % 2 else "a calm line of prose\n") * (1 + i % 40), i % 2 ^ 1) for i in range(300)]
+    rows.append((300, "SHOUT\n" * 5_000, 0))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = line_quality.fit_line_field(labelled, max_lines=1_000)
+    assert 800 < seen[0] <= 1_000
+    good, bad = field.scores(line_quality.pa.array(["a calm line of prose\n", "ALL CAPS $$$\n"]))
+    assert good > 0.5 > bad
