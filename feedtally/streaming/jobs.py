@@ -261,6 +261,9 @@ def donation_ingest_stream(
     folders, and a micro-batch found in the commit log is not written again. Every
     ``archives_per_level`` folders are merged into one, and as many merged ones into a
     larger one, so readers list few folders after any number of micro-batches.
+
+    Only one stream may write to ``root`` at a time: two would disturb each other's commits
+    and could both merge the same folder. Give each its own and read them together.
     """
     lines = stream_landed_text(spark, landing, max_files_per_trigger, processed_dir)
     # Only the first micro-batch of a run can be a replay of one committed
