@@ -8,10 +8,15 @@ Rows equal in file_name, arrived_at and line_no are capture copies of one line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtally.functions.fields import TAB, split_fields, trim_field
+from feedtally.functions.fields import TAB, TRIMMED_CHARS
 from feedtally.operators.sql_text import fields, trimmed
 
 FILE_KEY = ["source", "file_name"]
@@ -81,29 +86,70 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
+_DELIVERY_FIELD = ["file_name", "arrived_at", "position"]
+# How each figure of a field comes from single fields and, in the same way, from parts of them.
+_FIGURES = {
+    "present": ("sum", "long"),
+    "filled": ("sum", "long"),
+    "numbers": ("sum", "long"),
+    "shortest": ("min", "int"),
+    "longest": ("max", "int"),
+    "lowest": ("min", "string"),
+    "highest": ("max", "string"),
+}
+
+
+def _batch_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The field profile of each batch of ``file_name, arrived_at, value`` by itself."""
+    for batch in batches:
+        lines = pa.table({"file_name": batch.column("file_name"), "arrived_at": batch.column("arrived_at")})
+        value = pc.ascii_rtrim(batch.column("value"), characters=TAB)
+        # Splitting an empty line would give one empty field.
+        some = pc.not_equal(value, "")
+        split = pc.split_pattern(value.filter(some), TAB)
+        line = pc.list_parent_indices(split).to_numpy()
+        first = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        text = pc.ascii_trim(pc.list_flatten(split), characters=TRIMMED_CHARS)
+        filled = pc.not_equal(text, "")
+        text = pc.if_else(filled, text, pa.scalar(None, text.type))
+        length = pc.utf8_length(text)
+        fields = lines.filter(some).take(pa.array(line))
+        figures = {
+            "position": pa.array((np.arange(len(line)) - first[line]).astype(np.int32)),
+            "present": pa.array(np.ones(len(line), np.int64)),
+            "filled": filled.cast(pa.int64()),
+            "numbers": pc.match_substring_regex(text, NUMBER_PATTERN).fill_null(False).cast(pa.int64()),
+            "shortest": length,
+            "longest": length,
+            "lowest": text,
+            "highest": text,
+        }
+        for name, column in figures.items():
+            fields = fields.append_column(name, column)
+        summed = fields.group_by(_DELIVERY_FIELD).aggregate([(name, how) for name, (how, _) in _FIGURES.items()])
+        parts = summed.select([*_DELIVERY_FIELD, *[f"{name}_{how}" for name, (how, _) in _FIGURES.items()]])
+        yield from parts.rename_columns([*_DELIVERY_FIELD, *_FIGURES]).to_batches()
+
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """What each field position of a delivery holds, to find columns that shifted or broke.
 
     One row per delivery and position that a line of it has: how many lines have the field
     (``present``), with more than white space in it (``filled``), and with a plain number in
-    it (``numbers``); lengths and first and last value of the filled ones. Lines are split
-    once and summed up inside tasks before one row per task and position is shuffled.
+    it (``numbers``); lengths and first and last value of the filled ones.
+
+    Spark finds the first and last of texts by sorting, and a line has dozens of fields.
+    Each batch of lines is therefore summed up before, so that tasks sort one row per
+    batch, delivery and position instead of every field.
     """
-    # Splitting an empty line would give one empty field.
-    filled = lines.filter(F.rtrim("value", F.lit(TAB)) != "")
-    placed = filled.select("file_name", "arrived_at", F.posexplode(split_fields(F.col("value"))).alias("position", "_field"))
-    texts = placed.select("file_name", "arrived_at", "position", trim_field(F.col("_field")).alias("_text"))
-    text = F.when(F.col("_text") != "", F.col("_text"))
-    return texts.groupBy("file_name", "arrived_at", "position").agg(
-        F.count(F.lit(1)).alias("present"),
-        F.count(text).alias("filled"),
-        F.count_if(text.rlike(NUMBER_PATTERN)).alias("numbers"),
-        F.min(F.char_length(text)).alias("shortest"),
-        F.max(F.char_length(text)).alias("longest"),
-        F.min(text).alias("lowest"),
-        F.max(text).alias("highest"),
+    arrived = lines.schema["arrived_at"].dataType.simpleString()
+    columns = ", ".join(f"{name} {kind}" for name, (_, kind) in _FIGURES.items())
+    parts = lines.select("file_name", "arrived_at", "value").mapInArrow(
+        _batch_profiles, f"file_name string, arrived_at {arrived}, position int, {columns}"
     )
+    whole = [getattr(F, how)(name).alias(name) for name, (how, _) in _FIGURES.items()]
+    # Dealt first: where deliveries lie mixed, no task sorts all that it has read.
+    return parts.repartition(*_DELIVERY_FIELD).groupBy(*_DELIVERY_FIELD).agg(*whole)
 
 
 FIELD_PROFILE_SQL = f"""

@@ -135,3 +135,19 @@ def test_redeliveries_match_brute_force(spark, rows):
             same = all(s == union for s in by_day.values())
             expected.append((f, len(by_day), len(union), same))
     assert got == sorted(expected)
+
+
+def test_fields_are_summed_up_before_they_are_sorted(spark):
+    """A thousand lines of 20 fields reach the sort as a few rows for each field, whatever the order of deliveries."""
+    rows = [(f"f{i % 2}", 0, i, "\t".join([f" {i}\x00", "", "\u00e9" * (i % 7), *["x"] * 17, "\t"])) for i in range(1000)]
+    parts = []
+    lines = _lines(spark, rows).coalesce(1)
+    batches = lines.select("file_name", "arrived_at", "value").toArrow().to_batches()
+    for part in deliveries._batch_profiles(iter(batches)):
+        parts.append(part.num_rows)
+    assert sum(parts) == 2 * 20 * len(batches)
+    found = {(r.file_name, r.position): r[3:] for r in deliveries.field_profile(lines).collect()}
+    assert len(found) == 40
+    assert found["f0", 0] == (500, 500, 500, 1, 3, "0", "998")
+    assert found["f1", 1] == (500, 0, 0, None, None, None, None)
+    assert found["f1", 2] == (500, 429, 0, 1, 6, "\u00e9", "\u00e9" * 6)
