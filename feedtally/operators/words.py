@@ -19,6 +19,8 @@ DISTINCT_WORDS_LG_K = 16
 # Sketches are merged in two steps; the last one merges at most this many.
 SKETCH_GROUPS = 256
 PROVENANCE = ["file_name", "arrived_at", "line_no"]
+# Possible starts of phrases that one task of a search counts.
+STARTS_PER_TASK = 500_000
 
 
 def word_occurrences(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -63,8 +65,12 @@ def find_phrases(places: DataFrame, phrases: Sequence[str]) -> DataFrame:
     wanted = {row["word"] for row in parts.select("word").distinct().collect()}
     # The list reaches the scan of an index sorted by word; the join is with the caller's own few phrases.
     found = places.filter(F.col("word").isin(*wanted)).join(F.broadcast(parts), "word")
-    starts = found.groupBy("phrase", "_size", "line", *PROVENANCE, (F.col("position") - F.col("_at")).alias("position")).count()
-    return starts.filter((F.col("count") == F.col("_size")) & (F.col("position") > 0)).select("phrase", *PROVENANCE, "position")
+    starts = found.select("phrase", "_size", "line", *PROVENANCE, (F.col("position") - F.col("_at")).alias("position"))
+    # Nearly every start is a group of its own, which summing up before the shuffle would only
+    # gather in memory. The number of tasks follows the number of starts.
+    dealt = starts.repartition(starts.count() // STARTS_PER_TASK + 1, "phrase", "line", "position")
+    counted = dealt.groupBy(*dealt.columns).count()
+    return counted.filter((F.col("count") == F.col("_size")) & (F.col("position") > 0)).select("phrase", *PROVENANCE, "position")
 
 
 #: A token whose letters, of any script, stand together.

@@ -26,6 +26,7 @@ from feedtally.sources.landing import (
 )
 
 DEFAULT_OUTPUT_FILES = 8
+PLACES_PER_TASK = 2_000_000
 
 # Outcome folders of an ingest run, written in one job: the typed table and the quarantine.
 TYPED = "typed"
@@ -300,13 +301,19 @@ def place_index_job(lines: DataFrame, out_path: str) -> None:
     """Write every place of every token, arranged by token, to be searched with ``search_phrases``.
 
     The files are ranges of tokens and lines, so a frequent token spreads over several.
+    Tasks sort at most about ``PLACES_PER_TASK`` places each: their number follows the text.
     """
+    spark = lines.sparkSession
+    n_places = lines.agg(F.sum(F.size(tokens(F.col("value"))).cast("long"))).first()[0] or 0
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_places // PLACES_PER_TASK + 1)
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     places = numbered.select("line", *words.PROVENANCE, F.posexplode(tokens(F.col("value"))).alias("_at", "word")).select(
         "word", "line", *words.PROVENANCE, (F.col("_at") + 1).alias("position")
     )
     # Line numbers follow the scan; saving them with the index fixes them.
-    places.repartitionByRange("word", "line").sortWithinPartitions("word", "line", "position").write.mode("errorifexists").parquet(out_path)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+        ranges = places.repartitionByRange("word", "line").sortWithinPartitions("word", "line", "position")
+        ranges.write.mode("errorifexists").parquet(out_path)
 
 
 def search_phrases(spark: SparkSession, index_path: str, phrases: Iterable[str] = words.DEFAULT_PHRASES) -> DataFrame:

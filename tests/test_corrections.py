@@ -121,6 +121,19 @@ def test_odd_phrases(spark, scratch):
     assert jobs.search_phrases(spark, f"{scratch}/index", []).count() == 0
 
 
+def test_tasks_of_a_phrase_search_hold_bounded_places(spark, scratch, monkeypatch):
+    """More text is sorted and counted by more tasks, not by larger ones."""
+    monkeypatch.setattr(jobs, "PLACES_PER_TASK", 100)
+    monkeypatch.setattr(words, "STARTS_PER_TASK", 100)
+    lines = as_lines(spark, [("a", 1, i, "the end of the day") for i in range(1000)])
+    with jobs.session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        jobs.place_index_job(lines, f"{scratch}/index")
+    assert len(glob.glob(f"{scratch}/index/*.parquet")) > 40
+    found = jobs.search_phrases(spark, f"{scratch}/index", ["of the"])
+    assert found.rdd.getNumPartitions() == 31
+    assert sorted((row["line_no"], row["position"]) for row in found.collect()) == [(i, 3) for i in range(1000)]
+
+
 def test_spelling_variants_equal_comparing_all_pairs(spark):
     draw = random.Random(2)
     vocabulary = {"".join(draw.choices("ab\u00e9\U00010400", k=draw.randrange(1, 6))) for _ in range(150)} | {"x" * 3000, "x" * 3001}
