@@ -170,8 +170,8 @@ def near_duplicates(
 
     Counting links takes a comparison of all pairs in a bucket. With ``count_links`` off
     there is no ``n_links``, the groups are the same, and texts already known to hang
-    together are not compared again: a large group of near copies then costs in
-    proportion to its size.
+    together are neither compared again nor split further: a large group of near copies
+    then costs in proportion to its size.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -196,29 +196,6 @@ def near_duplicates(
     key = F.xxhash64(F.col("run"), F.lit(threshold))
     for _ in range(FIRST_STEPS):
         key = _next_key(key, F.col("tokens"))
-    branches = F.sequence(F.lit(0), F.lit(BRANCHES - 1))
-    open_paths = classes.select("class_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
-        "class_id", (F.col("run") * BRANCHES**FURTHER_STEPS).alias("run"), key.alias("key")
-    )
-    settled = None
-    for step in range(FURTHER_STEPS + 1):
-        # Saved, so that Spark can split the join where very many sets share a path.
-        met = saved(open_paths.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1"), "met-paths")
-        shared = saved(open_paths.join(met, "key"), "shared-paths")
-        large = F.col("met") > (bucket if step < FURTHER_STEPS else math.inf)
-        settled = shared.filter(~large) if settled is None else settled.unionByName(shared.filter(~large))
-        if shared.filter(large).isEmpty():
-            break
-        open_paths = (
-            shared.filter(large)
-            .join(classes.select("class_id", "tokens"), "class_id")
-            .select("class_id", "tokens", "run", "key", F.explode(branches).alias("branch"))
-            .select(
-                "class_id",
-                (F.col("run") + F.col("branch") * BRANCHES ** (FURTHER_STEPS - 1 - step)).alias("run"),
-                _next_key(F.xxhash64("key", "branch"), F.col("tokens")).alias("key"),
-            )
-        )
 
     def with_sets(paths: DataFrame) -> DataFrame:
         """One row for each path of a class, with the class's set and all its paths."""
@@ -245,13 +222,49 @@ def near_duplicates(
             .applyInArrow(_compare(threshold, runs * BRANCHES**FURTHER_STEPS), LINK_SCHEMA)
         )
 
-    links = links_among(in_blocks(with_sets(settled), bucket, every=count_links))
-    crowded = settled.filter(F.col("met") > bucket)
-    if not count_links and not crowded.isEmpty():
-        links = saved(links, "first-links")
-        apart = left_apart(crowded, links)
-        if not apart.isEmpty():
-            links = links.unionByName(links_among(outside_blocks(with_sets(apart), bucket)))
+    branches = F.sequence(F.lit(0), F.lit(BRANCHES - 1))
+    open_paths = classes.select("class_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select(
+        "class_id", (F.col("run") * BRANCHES**FURTHER_STEPS).alias("run"), key.alias("key")
+    )
+    settled = links = None
+    for step in range(FURTHER_STEPS + 1):
+        last = step == FURTHER_STEPS
+        # Saved, so that Spark can split the join where very many sets share a path.
+        met = saved(open_paths.groupBy("key").agg(F.count(F.lit(1)).alias("met")).filter("met > 1"), "met-paths")
+        shared = saved(open_paths.join(met, "key"), "shared-paths")
+        large = shared.filter(F.col("met") > bucket)
+        if count_links:
+            small = shared if last else shared.filter(F.col("met") <= bucket)
+            settled = small if settled is None else settled.unionByName(small)
+        else:
+            found = links_among(in_blocks(with_sets(shared), bucket, every=False))
+            links = found if links is None else links.unionByName(found)
+        if (count_links and last) or large.isEmpty():
+            break
+        if not count_links:
+            # Paths whose rows all hang together are done. On others, few rows outside the
+            # largest group meet all rows now; with many outside, the path is split further.
+            links = saved(links, "links-so-far")
+            apart = left_apart(large, links)
+            few = apart if last else apart.filter(F.col("n_outside") <= bucket)
+            if not few.isEmpty():
+                links = links.unionByName(links_among(outside_blocks(with_sets(few), bucket)))
+            large = apart.filter(F.col("n_outside") > bucket)
+            if last or large.isEmpty():
+                break
+        open_paths = (
+            large.join(classes.select("class_id", "tokens"), "class_id")
+            .select("class_id", "tokens", "run", "key", F.explode(branches).alias("branch"))
+            .select(
+                "class_id",
+                (F.col("run") + F.col("branch") * BRANCHES ** (FURTHER_STEPS - 1 - step)).alias("run"),
+                _next_key(F.xxhash64("key", "branch"), F.col("tokens")).alias("key"),
+            )
+        )
+    if count_links:
+        # All at once: a pair that met before must not count again.
+        links = links_among(in_blocks(with_sets(settled), bucket))
+
     rows = sets.withColumnRenamed("doc_id", "id")
     found = groups_of_rows(rows, classes, links).withColumnRenamed("id", "doc_id")
     return found if count_links else found.drop("n_links")

@@ -88,6 +88,24 @@ def test_near_copies_are_dealt_in_proportion(spark):
     assert dealt(4000, True) == 4 * dealt(2000, True)
 
 
+def test_large_groups_of_near_copies_are_not_split(spark, monkeypatch):
+    """Texts made up for the test: near copies hang together after the first step, so no path is split further."""
+    written = []
+
+    def saved(df, name):
+        kept = near_groups.saved(df, name)
+        written.append((name, kept.count() if name == "shared-paths" else None))
+        return kept
+
+    monkeypatch.setattr(jaccard_join, "saved", saved)
+    words = [f"w{i}" for i in range(200)]
+    docs = spark.createDataFrame([(i, " ".join([*words, f"end{i}"])) for i in range(60)], "doc_id long, text string")
+    found = jaccard_join.near_duplicates(docs, bucket=8, count_links=False)
+    assert {(r.group_id, r.kept == (r.doc_id == 0)) for r in found.collect()} == {(0, True)}
+    steps = [rows for name, rows in written if name == "shared-paths"]
+    assert len(steps) == 1 and steps[0] <= 60 * 12
+
+
 def test_hashed_runs_are_the_word_runs(odd_texts):
     data, bounds = jaccard_join.text_bytes(jaccard_join.pa.array(odd_texts))
     runs, ends = jaccard_join.shingles(data, bounds)
