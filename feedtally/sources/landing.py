@@ -27,6 +27,11 @@ from feedtally.session import checkpoint_root
 # Declared schema of a landing folder, folder levels included.
 TEXT_LANDING_SCHEMA = "value STRING, arrived_us BIGINT, file_name STRING"
 
+# Spark lists every delivery's folder in a task of its own, up to 10,000 of them, each with its
+# own report to the driver. So many tasks share the folders instead.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+MAX_LISTING_TASKS = 64
+
 # Longer than any file has existed: a stream takes every file it has not yet seen.
 ANY_AGE = "36500d"
 
@@ -190,7 +195,12 @@ def _stream_reader(
     remembers every file it has read instead, one path each on the driver. Where that
     grows too long, ``processed_dir`` moves files there once they are processed; it
     must lie outside the landing folder.
+
+    Files are listed again for every micro-batch, with the session's settings of that time.
+    The number of listing tasks therefore stays set, unless the session has its own.
     """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, str(MAX_LISTING_TASKS))
     reader = spark.readStream.schema(TEXT_LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -19,6 +19,7 @@ from feedtally.sinks.count_table import (
     pending_batches,
     read_count_table,
 )
+from feedtally.sources import landing
 from feedtally.streaming import jobs as streams
 from tests.test_parsing_rows import FEED_CASES, _feed_line
 
@@ -296,3 +297,16 @@ def test_donation_archives_are_merged(spark, scratch):
     assert sorted(r["key"] for r in streams.read_ingested_donations(spark, root).collect()) == [f"d{i}" for i in range(9)]
     assert tuple(streams.donation_ingest_totals(spark, root).first()) == (18, 9, 9)
     assert len(streams._live_archives(streams._archive_commits(spark, root))) == 2
+
+
+def test_listing_tasks_do_not_grow_with_the_deliveries(spark, scratch):
+    for i in range(90):
+        folder = f"{scratch}/arrived_us={i}/file_name=f{i}"
+        os.makedirs(folder)
+        with open(f"{folder}/part.txt", "w") as file:
+            file.write("line\n")
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    landing.stream_landed_text(spark, scratch)
+    stages = [stage for job in set(tracker.getJobIdsForGroup()) - before for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= landing.MAX_LISTING_TASKS
