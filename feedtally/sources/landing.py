@@ -18,20 +18,28 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedtally.session import checkpoint_root
 
-# Declared schema of a landing folder, folder levels included.
-TEXT_LANDING_SCHEMA = "value STRING, arrived_us BIGINT, file_name STRING"
+# Declared schema of the landed files.
+TEXT_LANDING_SCHEMA = "value STRING"
+
+# Spark would work out partition columns from the folder names, and the time it takes for that
+# grows with the square of the deliveries. The delivery is taken from each file's path instead.
+PLAIN_FOLDERS = {"recursiveFileLookup": "true"}
 
 # Spark lists every delivery's folder in a task of its own, up to 10,000 of them, each with its
 # own report to the driver. So many tasks share the folders instead.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_LISTING_TASKS = 64
 
+# How Spark names the folder of a missing value, and more characters than any folder name has.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+LONGEST_NAME = 1 << 16
+
 # Longer than any file has existed: a stream takes every file it has not yet seen.
 ANY_AGE = "36500d"
 
@@ -56,15 +64,54 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(decoded(F.col("value")).alias("value"))
 
 
+def _unescaped(name: Column) -> Column:
+    """A folder's value as it was before it became part of a path.
+
+    Characters that a folder name can't hold are written there as ``%`` and two hex digits,
+    and the path, a URI, encodes the name once more. Most names need no decoding.
+    """
+    parts = F.split(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), "%")
+
+    def plain(part: Column) -> Column:
+        char = F.char(F.conv(F.substring(part, 1, 2), 16, 10).cast("int"))
+        rest = F.substring(part, 3, LONGEST_NAME)
+        return F.when(part.rlike("^[0-9A-Fa-f]{2}"), F.concat(char, rest)).otherwise(F.concat(F.lit("%"), part))
+
+    escaped = F.array_join(F.transform(F.slice(parts, 2, LONGEST_NAME), plain), "")
+    return F.when(name.contains("%"), F.concat(parts[0], escaped)).when(name != NO_VALUE, name)
+
+
+def _with_folders(files: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``arrived_us`` from the folders in ``_path``; NULL where there are none."""
+
+    def value(level: str) -> Column:
+        named = F.substring_index(F.substring_index("_path", level, -1), "/", 1)
+        return F.when(F.col("_path").contains(level), named)
+
+    # In two steps, so that each path is searched once.
+    found = files.withColumns({"file_name": value("/file_name="), "arrived_us": value("/arrived_us=")})
+    arrived = F.when(F.col("arrived_us") != NO_VALUE, F.col("arrived_us")).cast("bigint")
+    return found.withColumns({"file_name": _unescaped(F.col("file_name")), "arrived_us": arrived})
+
+
+def _landed(files: DataFrame) -> DataFrame:
+    """Lines of landed files with the delivery that their folders name."""
+    return _with_folders(files.select("value", F.col("_metadata.file_path").alias("_path")))
+
+
 def _with_delivery(landed: DataFrame, *columns: str | Column) -> DataFrame:
     return landed.select(
         "file_name", F.timestamp_micros("arrived_us").alias("arrived_at"), *columns
     )
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.schema(TEXT_LANDING_SCHEMA).options(**PLAIN_FOLDERS)
+
+
 def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a text landing folder with their delivery: ``file_name, arrived_at, value``."""
-    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
+    landed = _landed(_reader(spark).text(root))
     return _with_delivery(landed, decoded(F.col("value")).alias("value"))
 
 
@@ -75,11 +122,9 @@ def read_landed_text(spark: SparkSession, root: str) -> DataFrame:
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def _located(landed: DataFrame) -> DataFrame:
+def _located(files: DataFrame) -> DataFrame:
     """Landed text lines with their file and the start of their read split."""
-    return landed.select(
-        "file_name",
-        "arrived_us",
+    return files.select(
         decoded(F.col("value")).alias("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -89,9 +134,8 @@ def _located(landed: DataFrame) -> DataFrame:
 def number_located_lines(located: DataFrame, max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Number the lines of whole text files: ``file_name, arrived_at, line_no, value``.
 
-    ``located`` holds ``file_name``, ``arrived_us``, ``value``, ``_path`` and
-    ``_split`` (the start of the line's read split) for every line of some
-    files, as read from storage. A large file is read as several splits by
+    ``located`` holds ``value``, ``_path`` and ``_split`` (the start of the
+    line's read split) for every line of some files, as read from storage. A large file is read as several splits by
     different tasks, and no task sees all of a file, so the numbers are
     assembled on the cluster:
 
@@ -101,7 +145,7 @@ def number_located_lines(located: DataFrame, max_broadcast_splits: int = MAX_BRO
        aggregated, and a running sum over the splits of each file gives the
        number of lines before the split. That table is checkpointed to the
        shared checkpoint folder, so both passes number from the same layout.
-    3. The split table is joined back: broadcast while it has at most
+    3. The split table, which also names each file's delivery, is joined back: broadcast while it has at most
        ``max_broadcast_splits`` rows, joined by a shuffle beyond that.
 
     The input is read twice (the split table, then the lines), never gathered
@@ -115,7 +159,8 @@ def number_located_lines(located: DataFrame, max_broadcast_splits: int = MAX_BRO
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_split", "_first", "_lines", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")
-    ).checkpoint(eager=True)
+    )
+    offsets = _with_folders(offsets).checkpoint(eager=True)
     small = offsets.count() <= max_broadcast_splits
     numbered = lines.join(F.broadcast(offsets) if small else offsets, ["_path", "_split"], "left")
     # Both passes must cut the files into the same read splits. A line whose
@@ -165,13 +210,12 @@ def read_landed_text_numbered(
     ``number_located_lines``. Both of its reads use the file listing taken when
     this function runs; call it, and run its result, under ``pinned_splits``.
     """
-    landed = spark.read.schema(TEXT_LANDING_SCHEMA).text(root)
-    return number_located_lines(_located(landed), max_broadcast_splits)
+    return number_located_lines(_located(_reader(spark).text(root)), max_broadcast_splits)
 
 
 def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
     """Lines of a record landing folder: ``file_name, arrived_at, line_no, value``."""
-    return _records(spark.read.schema(TEXT_LANDING_SCHEMA).option("lineSep", "\n").text(root))
+    return _records(_landed(_reader(spark).option("lineSep", "\n").text(root)))
 
 
 def _records(landed: DataFrame) -> DataFrame:
@@ -201,7 +245,7 @@ def _stream_reader(
     """
     if spark.conf.get(LISTING_TASKS, None) is None:
         spark.conf.set(LISTING_TASKS, str(MAX_LISTING_TASKS))
-    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(TEXT_LANDING_SCHEMA).options(**PLAIN_FOLDERS).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if processed_dir:
@@ -214,7 +258,7 @@ def stream_landed_text(
 ) -> DataFrame:
     """Streaming read of a text landing folder, oldest files first."""
     reader = _stream_reader(spark, max_files_per_trigger, processed_dir)
-    return _with_delivery(reader.text(root), decoded(F.col("value")).alias("value"))
+    return _with_delivery(_landed(reader.text(root)), decoded(F.col("value")).alias("value"))
 
 
 def stream_landed_text_located(
@@ -232,4 +276,5 @@ def stream_landed_records(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None, processed_dir: str | None = None
 ) -> DataFrame:
     """Streaming read of a record landing folder, oldest files first."""
-    return _records(_stream_reader(spark, max_files_per_trigger, processed_dir).option("lineSep", "\n").text(root))
+    reader = _stream_reader(spark, max_files_per_trigger, processed_dir)
+    return _records(_landed(reader.option("lineSep", "\n").text(root)))

@@ -310,3 +310,16 @@ def test_listing_tasks_do_not_grow_with_the_deliveries(spark, scratch):
     landing.stream_landed_text(spark, scratch)
     stages = [stage for job in set(tracker.getJobIdsForGroup()) - before for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= landing.MAX_LISTING_TASKS
+
+
+def test_deliveries_are_named_by_paths_not_by_partitions(spark, scratch):
+    """Working out partitions takes the square of the deliveries; odd made-up names stay as they were."""
+    names = ["a b.tsv", "50%.x", "%41", "100%25", "a:b=c/d", "ü+é #?", "%%41"]
+    rows = [(i, name, f"{i}") for i, name in enumerate(names)]
+    delivered = spark.createDataFrame(rows, "arrived_us LONG, file_name STRING, value STRING")
+    delivered.write.partitionBy("arrived_us", "file_name").text(f"{scratch}/landing")
+    lines = landing.read_landed_text(spark, f"{scratch}/landing")
+    found = lines.select(F.unix_micros("arrived_at"), "file_name", "value").collect()
+    assert sorted(map(tuple, found)) == rows
+    for landed in (lines, landing.stream_landed_text(spark, f"{scratch}/landing")):
+        assert "file_name#" not in landed._jdf.queryExecution().analyzed().collectLeaves().mkString()
